@@ -42,6 +42,17 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])
 
 
+def scoped_name(name: str, source: str) -> str:
+    """A table name unique to one source folder.
+
+    Jobs that keep state between runs (load-once tables, refreshed tables)
+    must not mix rows of different source folders under one name.
+    """
+    import hashlib
+
+    return f"{name}_{hashlib.md5(source.encode()).hexdigest()[:8]}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once and cut its lineage with a reliable checkpoint.
 

@@ -19,6 +19,7 @@ from quarry.plans import cards as c
     (c.transactions_random_split, c.RANDOM_SPLIT_SQL, 1),
     (c.transactions_fraction_sample, c.FRACTION_SAMPLE_SQL, None),
     (c.transactions_interval_join, c.INTERVAL_JOIN_SQL, None),
+    (c.card_transactions_load_once, c.LOADED_TRANSACTIONS_SQL, None),
 ])
 def test_against_sql(spark, sf01, query, sql, keys):
     check_against_sql(spark, sf01, query, sql, keys, tol=1e-9)
