@@ -237,9 +237,11 @@ class VocabularyOneHotEncoder(Estimator, HasInputCols, _ColumnsStage,
                       TypeConverters.toBoolean)
     dropInput = Param(Params._dummy(), "dropInput", "drop the input columns",
                       TypeConverters.toBoolean)
+    vectorCol = Param(Params._dummy(), "vectorCol", "also gather the dummies in this vector column",
+                      TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, dropFirst=False, dropInput=True):
+    def __init__(self, *, inputCols=None, dropFirst=False, dropInput=True, vectorCol=None):
         super().__init__()
         self._setDefault(dropFirst=False, dropInput=True)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
@@ -253,8 +255,11 @@ class VocabularyOneHotEncoder(Estimator, HasInputCols, _ColumnsStage,
             vocab[r["c"]].append(r["v"])
         if self.getOrDefault("dropFirst"):
             vocab = {c: v[1:] for c, v in vocab.items()}
-        return VocabularyOneHotModel(inputCols=cols, vocabulary=json.dumps(vocab),
-                                     dropInput=self.getOrDefault("dropInput"))
+        model = VocabularyOneHotModel(inputCols=cols, vocabulary=json.dumps(vocab),
+                                      dropInput=self.getOrDefault("dropInput"))
+        if self.isDefined("vectorCol"):
+            model._set(vectorCol=self.getOrDefault("vectorCol"))
+        return model
 
 
 class VocabularyOneHotModel(Model, HasInputCols, _ColumnsStage,
@@ -263,9 +268,11 @@ class VocabularyOneHotModel(Model, HasInputCols, _ColumnsStage,
                        TypeConverters.toString)
     dropInput = Param(Params._dummy(), "dropInput", "drop the input columns",
                       TypeConverters.toBoolean)
+    vectorCol = Param(Params._dummy(), "vectorCol", "also gather the dummies in this vector column",
+                      TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, inputCols=None, vocabulary=None, dropInput=True):
+    def __init__(self, *, inputCols=None, vocabulary=None, dropInput=True, vectorCol=None):
         super().__init__()
         self._setDefault(dropInput=True)
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
@@ -292,6 +299,11 @@ class VocabularyOneHotModel(Model, HasInputCols, _ColumnsStage,
                 exprs[next(names)] = F.coalesce(
                     (F.col(c).cast("string") == F.lit(v)).cast("int"), F.lit(0))
         out = _replace(dataset, exprs)
+        if self.isDefined("vectorCol"):
+            from pyspark.ml.feature import VectorAssembler
+
+            out = VectorAssembler(inputCols=self.output_columns(),
+                                  outputCol=self.getOrDefault("vectorCol")).transform(out)
         if self.getOrDefault("dropInput"):
             out = out.drop(*self.vocab().keys())
         return out

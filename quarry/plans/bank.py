@@ -126,35 +126,22 @@ def bank_stratified_split(spark: SparkSession, root: str, test_share: float = 0.
 
 
 def preprocessing_pipeline() -> Pipeline:
-    """Scale measures, one-hot the categories, encode the label, assemble ``features``."""
+    """Scale the measures, one-hot the categories, encode the label, assemble ``features``.
+
+    The feature order is the scaled measures, then every dummy column in
+    vocabulary order; it is fixed when the pipeline is fitted.
+    """
     from pyspark.ml.feature import VectorAssembler
 
     return Pipeline(stages=[
         fe.PopulationStandardScaler(inputCols=MEASURES, outputCols=[f"{c}_scaled" for c in MEASURES]),
-        fe.VocabularyOneHotEncoder(inputCols=CATEGORIES),
+        fe.VocabularyOneHotEncoder(inputCols=CATEGORIES, vectorCol="category_vector"),
         fe.LabelEncoder(inputCols=["y"], outputCols=["label"], positive="yes"),
-        _AssembleAll(),
+        VectorAssembler(inputCols=[f"{c}_scaled" for c in MEASURES] + ["category_vector"],
+                        outputCol="features", handleInvalid="keep"),
     ])
 
 
-class _AssembleAll(fe.Transformer, fe.DefaultParamsReadable, fe.DefaultParamsWritable):
-    """Assembles the scaled measures and every dummy column into ``features``.
-
-    The dummy columns are known only after fitting, so they are found by name
-    at transform time: every int column named ``<category>_<VALUE>``.
-    """
-
-    def _transform(self, dataset: DataFrame) -> DataFrame:
-        from pyspark.ml.feature import VectorAssembler
-
-        dummies = [c for c in dataset.columns
-                   if any(c.startswith(f"{k}_") for k in CATEGORIES)
-                   and c not in {f"{m}_scaled" for m in MEASURES}]
-        cols = [f"{c}_scaled" for c in MEASURES] + dummies
-        return VectorAssembler(inputCols=cols, outputCol="features",
-                               handleInvalid="keep").transform(dataset)
-
-
 def bank_preprocess_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     """Fit the preprocessing pipeline, save and reload it, and check the reload agrees.
 
