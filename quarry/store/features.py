@@ -118,7 +118,7 @@ class FeatureStore:
         resolved = []
         for vname, vversion in views:
             row = self._latest("view", vname, vversion)
-            resolved.append(f"{vname}:{row['version']}")
+            resolved.append(f"view:{vname}:{row['version']}")
         df = self.retrieve(spine, views)
         location = f"{self.root}/datasets/{name}/{version}"
         df.write.mode("errorifexists").parquet(location)
