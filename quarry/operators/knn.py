@@ -59,82 +59,111 @@ def _candidates(recip: DataFrame, donors: DataFrame, shared: Sequence[str], n_co
                     F.lit(scale * t * cell).alias("_bound"))
 
 
-def knn_impute_column(df: DataFrame, id_col: str, coords: Sequence[str], target: str, k: int = 5,
-                      cell: float | None = None, per_cell: float = 8.0) -> DataFrame:
-    """Fill nulls of ``target`` (one of ``coords``) from its k nearest donors.
-
-    Returns ``(id_col, <target>_filled)`` for the rows where ``target`` is null.
-    Donor classes: rows sharing every other coordinate, and rows missing one
-    of them.  The column mean is used when there is no donor at all.
-    """
+def _plan(df: DataFrame, id_col: str, coords: Sequence[str], target: str,
+          per_cell: float, cell: float | None):
+    """Recipients, donor classes, cell size, last ring and fallback mean for one target."""
     others = [c for c in coords if c != target]
-    n = len(coords)
-    recip = df.filter(F.col(target).isNull() & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in others)))
+    recip = df.filter(F.col(target).isNull()
+                      & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in others)))
     donors = df.filter(F.col(target).isNotNull())
     classes = [others] + [[c for c in others if c != miss] for miss in others]
-    classes = [s for s in classes if s]
     donor_sets = []
-    for shared in classes:
+    for shared in [s for s in classes if s]:
         cond = F.lit(True)
         for c in others:
             cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
         donor_sets.append((shared, donors.filter(cond)))
-
     stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in others],
                    *[F.max(c).alias(f"hi_{c}") for c in others],
                    F.count(F.col(target)).alias("n_donors"), F.avg(target).alias("mean")).first()
-    mean = stats["mean"]
     spans = [max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0), 1e-12) for c in others]
     if cell is None:
-        n_donors = max(stats["n_donors"], 1)
-        area = math.prod(spans)
-        cell = (area * per_cell / n_donors) ** (1.0 / len(others))
+        cell = (math.prod(spans) * per_cell / max(stats["n_donors"], 1)) ** (1.0 / len(others))
         cell = max(cell, max(spans) / 1e6)
     full_t = int(math.ceil(max(spans) / cell)) + 1
+    return others, recip.select(id_col, *others), donor_sets, cell, full_t, stats["mean"]
 
-    pending = recip.select(id_col, *others)
-    results = []
+
+def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5,
+                    cell: float | None = None, per_cell: float = 8.0) -> DataFrame:
+    """``(id_col, target, fill)`` for every null of every coordinate.
+
+    Each round searches every target's unsettled recipients at once, so the
+    number of Spark jobs grows with the number of rounds, not the number of
+    coordinates.  Donor classes: rows sharing every other coordinate, and
+    rows missing one of them.  The column mean fills a value with no donor.
+    """
+    n = len(coords)
+    plans = {t: _plan(df, id_col, coords, t, per_cell, cell) for t in coords}
+    pending = {t: p[1] for t, p in plans.items()}
+    done_parts = []
     t = 1
-    while True:
-        final = t >= full_t
-        parts = [_candidates(pending, dset, shared, n, cell, t, id_col, target)
-                 for shared, dset in donor_sets]
-        cand = parts[0]
-        for p in parts[1:]:
-            cand = cand.unionByName(p)
-        # Bound per recipient: nearest unexamined donor over all classes.
-        bound = min(math.sqrt(n / len(s)) * t * cell for s, _ in donor_sets)
-        w = Window.partitionBy("_rid").orderBy("_dist", "_did")
+    while pending:
+        cands = []
+        bounds = {}
+        for target, (others, _, donor_sets, cl, full_t, _) in plans.items():
+            if target not in pending:
+                continue
+            tt = min(t, full_t)
+            for shared, dset in donor_sets:
+                cands.append(_candidates(pending[target], dset, shared, n, cl, tt, id_col, target)
+                             .withColumn("_target", F.lit(target)))
+            final = tt >= full_t
+            bounds[target] = (float("inf") if final
+                              else min(math.sqrt(n / len(sh)) * tt * cl for sh, _ in donor_sets))
+        cand = cands[0]
+        for c in cands[1:]:
+            cand = cand.unionByName(c)
+        w = Window.partitionBy("_target", "_rid").orderBy("_dist", "_did")
         top = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-        agg = top.groupBy("_rid").agg(F.avg("_val").alias("_fill"), F.count(F.lit(1)).alias("_n"),
-                                      F.max("_dist").alias("_kth"))
-        if final:
-            done = agg
-        else:
-            done = agg.filter((F.col("_n") >= k) & (F.col("_kth") < F.lit(bound)))
-        done = done.select(F.col("_rid").alias(id_col), F.col("_fill").alias(f"{target}_filled"))
-        done = done.checkpoint(eager=True)
-        results.append(done)
-        if final:
-            break
-        pending = pending.join(done.select(id_col), id_col, "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        t = min(t * 2, full_t)
-    out = results[0]
-    for r in results[1:]:
-        out = out.unionByName(r)
-    # Recipients with no donor at all get the column mean.
-    missing = recip.select(id_col).join(out.select(id_col), id_col, "left_anti").select(
-        id_col, F.lit(mean).cast("double").alias(f"{target}_filled"))
-    return out.unionByName(missing)
+        agg = top.groupBy("_target", "_rid").agg(F.avg("_val").alias("_fill"),
+                                                 F.count(F.lit(1)).alias("_n"),
+                                                 F.max("_dist").alias("_kth"))
+        bound = F.lit(None).cast("double")
+        for target, b in bounds.items():
+            if b != float("inf"):
+                bound = F.when(F.col("_target") == target, F.lit(b)).otherwise(bound)
+        finals = [tg for tg, b in bounds.items() if b == float("inf")]
+        settled = agg.filter(((F.col("_n") >= k) & (F.col("_kth") < bound))
+                             | F.col("_target").isin(finals))
+        settled = settled.select(F.col("_rid").alias(id_col), F.col("_target").alias("target"),
+                                 F.col("_fill").alias("fill")).checkpoint(eager=True)
+        done_parts.append(settled)
+        nxt = {}
+        for target in pending:
+            if bounds[target] == float("inf"):
+                continue
+            left = pending[target].join(settled.filter(F.col("target") == target).select(id_col),
+                                        id_col, "left_anti")
+            nxt[target] = left
+        if nxt:
+            union = None
+            for target, left in nxt.items():
+                tagged = left.select(id_col, F.lit(target).alias("_t"))
+                union = tagged if union is None else union.unionByName(tagged)
+            remaining = {r["_t"] for r in union.groupBy("_t").count().collect()}
+            nxt = {tg: left.checkpoint(eager=True) for tg, left in nxt.items() if tg in remaining}
+        pending = nxt
+        t *= 2
+    out = done_parts[0]
+    for d in done_parts[1:]:
+        out = out.unionByName(d)
+    fallbacks = []
+    for target, (_, recip, _, _, _, mean) in plans.items():
+        miss = recip.select(id_col).join(out.filter(F.col("target") == target).select(id_col),
+                                         id_col, "left_anti")
+        fallbacks.append(miss.select(id_col, F.lit(target).alias("target"),
+                                     F.lit(mean).cast("double").alias("fill")))
+    for f in fallbacks:
+        out = out.unionByName(f)
+    return out
 
 
 def knn_impute(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5) -> DataFrame:
-    """``df`` with every null of ``coords`` filled by :func:`knn_impute_column`."""
-    out = df
-    for c in coords:
-        fills = knn_impute_column(df, id_col, coords, c, k)
-        out = out.join(fills, id_col, "left").withColumn(
-            c, F.coalesce(F.col(c), F.col(f"{c}_filled"))).drop(f"{c}_filled")
-    return out.select(*df.columns)
+    """``df`` with every null of ``coords`` filled from its k nearest donors."""
+    fills = knn_fill_values(df, id_col, coords, k)
+    wide = fills.groupBy(id_col).pivot("target", list(coords)).agg(F.first("fill"))
+    wide = wide.select(id_col, *[F.col(c).alias(f"_fill_{c}") for c in coords])
+    out = df.join(wide, id_col, "left")
+    return out.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) if c in coords
+                        else F.col(c) for c in df.columns])

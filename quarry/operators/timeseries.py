@@ -9,6 +9,7 @@ of the data.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -80,33 +81,41 @@ def drift_volatility(returns: DataFrame, closes: DataFrame, key: str = "ticker",
 
 
 def forecast_bands(params: DataFrame, n_days: int = 30, n_runs: int = 10_000,
-                   seed: int = 42, key: str = "ticker") -> DataFrame:
+                   seed: int = 42, key: str = "ticker", accuracy: int = 20_000) -> DataFrame:
     """Monte Carlo price bands per key from drift and volatility.
 
     Each run starts at ``last_close`` on day 0 and multiplies by
     ``exp(drift + volatility * z)`` each later day, ``z`` a standard normal
     drawn from a keyed uniform through the inverse normal CDF, so a seed
-    repeats every path exactly.  Paths compound in log space with a running
-    sum over at most ``n_days`` rows per (key, run).  Bands per (key, day) are
-    the minimum, mean, maximum and exact 5th and 95th percentiles over runs.
-
-    Rows are generated with ``sequence``/``explode`` from the parameter rows
-    and spread by (key, run) before the per-day expansion, so work grows with
-    keys times runs and is split over all tasks.
+    repeats every path exactly.  A run's path is built in one row: the daily
+    log steps are an array, compounded by a running sum inside ``aggregate``,
+    so no window sort or shuffle by run is needed.  Runs are spread over
+    partitions sized from the number of simulated prices.  Bands per (key,
+    day) are the minimum, mean, maximum, and the 5th and 95th percentiles from
+    a mergeable quantile sketch (rank error about 1 / ``accuracy``).
     """
     base = params.filter(F.col("volatility").isNotNull()).select(
         key, "drift", "volatility", "last_close")
+    spark = params.sparkSession
+    n_keys = base.count()
+    parts = max(spark.sparkContext.defaultParallelism,
+                math.ceil(n_keys * n_runs * n_days / 2_000_000))
     runs = base.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1))))
-    runs = runs.repartition(key, "run")
-    steps = runs.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(n_days))))
-    z = norm_ppf(uniform(seed, key, "run", "day"))
-    steps = steps.withColumn("step", F.col("drift") + F.col("volatility") * z)
-    w = Window.partitionBy(key, "run").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    paths = steps.withColumn("price", F.col("last_close") * F.exp(F.sum("step").over(w)))
+    runs = runs.repartition(parts, key, "run")
+    steps = F.transform(F.sequence(F.lit(1), F.lit(n_days)), lambda d: F.col("drift") + F.col(
+        "volatility") * norm_ppf(uniform(seed, key, "run", d)))
+    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("a"))
+    cum = F.aggregate(steps, start,
+                      lambda acc, x: F.struct((acc["s"] + x).alias("s"),
+                                              F.array_append(acc["a"], acc["s"] + x).alias("a")),
+                      lambda acc: acc["a"])
+    paths = runs.select(key, "last_close", F.posexplode(cum).alias("i", "c"))
+    paths = paths.select(key, (F.col("i") + 1).alias("day"),
+                         (F.col("last_close") * F.exp("c")).alias("price"))
     bands = paths.groupBy(key, "day").agg(
         F.min("price").alias("min_price"), F.avg("price").alias("mean_price"),
         F.max("price").alias("max_price"),
-        F.percentile("price", F.array(F.lit(0.05), F.lit(0.95))).alias("pq"))
+        F.percentile_approx("price", [0.05, 0.95], accuracy).alias("pq"))
     bands = bands.select(key, F.col("day").cast("int").alias("day"), "min_price", "mean_price",
                          "max_price", F.col("pq")[0].alias("p05"), F.col("pq")[1].alias("p95"))
     day0 = base.select(key, F.lit(0).alias("day"), *[F.col("last_close").alias(c) for c in

@@ -74,6 +74,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8,
         SparkSession.builder.master(f"local[{cores}]")
         .appName("quarry")
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
