@@ -58,24 +58,23 @@ def pct_change(df: DataFrame, key: str, order: str, value: str,
         F.when(F.col(f"{prefix}pct_change") > -1, F.log(F.lit(1.0) + F.col(f"{prefix}pct_change"))))
 
 
-def drift_volatility(returns: DataFrame, closes: DataFrame, key: str = "ticker",
-                     date: str = "trade_date", ret: str = "log_return",
-                     close: str = "closing_price") -> DataFrame:
+def drift_volatility(returns: DataFrame, key: str = "ticker", date: str = "trade_date",
+                     ret: str = "log_return", close: str = "closing_price") -> DataFrame:
     """Drift ``mean - variance / 2`` and volatility ``sqrt(variance)`` per key.
 
-    The variance is the sample variance of the non-null returns; with fewer
-    than two returns the variance, drift and volatility are null.  The last
-    close is the close on the key's latest date.
+    ``returns`` holds every close with its return (null on the first date).
+    One grouped aggregation computes everything: aggregates skip the null
+    returns, and the last close is the close of the latest date.  The
+    variance is the sample variance; with fewer than two returns the
+    variance, drift and volatility are null.
     """
-    stats = returns.filter(F.col(ret).isNotNull()).groupBy(key).agg(
+    stats = returns.groupBy(key).agg(
         F.count(ret).alias("n_returns"), F.avg(ret).alias("mean_return"),
-        F.var_samp(ret).alias("variance"))
-    last = closes.groupBy(key).agg(
-        F.max_by(close, date).alias("last_close"), F.max(date).alias("last_date"))
-    joined = last.join(stats, key, "left")
+        F.var_samp(ret).alias("variance"), F.max_by(close, date).alias("last_close"),
+        F.max(date).alias("last_date"))
     var = F.when(F.col("n_returns") >= 2, F.col("variance"))
-    return joined.select(
-        key, F.coalesce(F.col("n_returns"), F.lit(0)).cast("long").alias("n_returns"),
+    return stats.select(
+        key, F.col("n_returns").cast("long").alias("n_returns"),
         (F.col("mean_return") - var / 2).alias("drift"), F.sqrt(var).alias("volatility"),
         "last_close", "last_date")
 

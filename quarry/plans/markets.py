@@ -51,9 +51,7 @@ def close_log_returns(spark: SparkSession, root: str) -> DataFrame:
 
 def drift_volatility(spark: SparkSession, root: str) -> DataFrame:
     """Per ticker: number of returns, drift, volatility, last close and its date."""
-    closes = daily_closes(spark, root).select("ticker", "trade_date", "closing_price")
-    returns = ts.pct_change(closes, "ticker", "trade_date", "closing_price")
-    return ts.drift_volatility(returns, closes)
+    return ts.drift_volatility(close_returns(spark, root))
 
 
 def forecast_bands(spark: SparkSession, root: str, n_days: int = 30, n_runs: int = 10_000,
