@@ -44,6 +44,13 @@ def uniform_real(lo: float, hi: float, seed: int | str, *keys) -> Column:
     return F.lit(lo) + uniform(seed, *keys) * F.lit(hi - lo)
 
 
+def random_text(length: int, seed: int | str, *keys) -> Column:
+    """A keyed random string of lower-case hex digits (up to 32 characters)."""
+    if not 0 < length <= 32:
+        raise ValueError("length must be between 1 and 32")
+    return F.substring(F.md5(draw_key(seed, *keys)), 1, length)
+
+
 def duckdb_uniform(seed: int | str, *key_sql: str) -> str:
     """The same draw as DuckDB SQL text, for checking sampling jobs."""
     parts = ", ".join([f"'{seed}'"] + [f"CAST({k} AS VARCHAR)" for k in key_sql])

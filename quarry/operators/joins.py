@@ -18,6 +18,15 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 2_000_000
 
 
+def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
+                       lsuffix: str = "_l", rsuffix: str = "_r") -> DataFrame:
+    """Equi-join on ``on``; only the other column names found on both sides get suffixes."""
+    clash = (set(left.columns) & set(right.columns)) - set(on)
+    lft = left.select(*[F.col(c).alias(c + lsuffix if c in clash else c) for c in left.columns])
+    rgt = right.select(*[F.col(c).alias(c + rsuffix if c in clash else c) for c in right.columns])
+    return lft.join(rgt, on, how)
+
+
 def radius_join(left: DataFrame, right: DataFrame, left_xy: tuple[str, str],
                 right_xy: tuple[str, str], radius: float, distance: str = "distance",
                 replicate: str = "left") -> DataFrame:

@@ -120,3 +120,38 @@ def stratified_split(df: DataFrame, strata: str, id_cols: Sequence[str], test_sh
         df, [strata], uniform(seed, strata, *id_cols),
         lambda n: round_half_up(n * F.lit(test_share)), id_cols, flag="_test")
     return marked.withColumn(column, F.when(F.col("_test"), "test").otherwise("train")).drop("_test")
+
+
+def sample_rows(df: DataFrame, id_cols: Sequence[str], n: int, seed: int) -> DataFrame:
+    """Exactly ``min(n, rows)`` random rows: the n smallest keyed draws.
+
+    ``orderBy`` then ``limit`` keeps a top-n per task before one final merge,
+    so no task ever holds more than n rows per input partition.
+    """
+    from quarry.functions.random import uniform
+
+    return df.withColumn("_u", uniform(seed, *id_cols)).orderBy("_u", *id_cols).limit(n).drop("_u")
+
+
+def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "row_number",
+                      partitions: int | None = None) -> DataFrame:
+    """A 1-based sequence number in ``order_cols`` order over the whole table.
+
+    A window without a partition would sort everything in one task.  Instead
+    rows are range-partitioned and sorted within partitions; each row's
+    position inside its partition comes from ``monotonically_increasing_id``
+    (partition index in the upper bits), and per-partition counts -- one small
+    row per partition -- give the offsets.  Ties in ``order_cols`` are numbered
+    in an arbitrary order.
+    """
+    parts = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(parts, *order_cols).sortWithinPartitions(*order_cols)
+    ranged = ranged.withColumn("_p", F.spark_partition_id()).withColumn(
+        "_m", F.monotonically_increasing_id())
+    ranged = ranged.withColumn("_pos", F.col("_m") - F.shiftleft(F.col("_p").cast("long"), 33))
+    counts = ranged.groupBy("_p").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = counts.select("_p", (F.coalesce(F.sum("_n").over(
+        Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))).alias("_off"))
+    out = ranged.join(F.broadcast(offsets), "_p").withColumn(
+        name, F.col("_off") + F.col("_pos") + 1)
+    return out.drop("_p", "_m", "_pos", "_off")

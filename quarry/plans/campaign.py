@@ -96,6 +96,20 @@ def update_rows(df: DataFrame, assignments: dict, condition: F.Column) -> DataFr
     return df.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
 
 
+def update_from(df: DataFrame, source: DataFrame, keys: list[str], assignments: dict) -> DataFrame:
+    """Set columns of rows that match ``source`` on ``keys``; other rows are unchanged.
+
+    ``assignments`` maps a column to an expression over ``source`` columns
+    (prefixed ``src_``).  ``source`` must hold one row per key.
+    """
+    src = source.select(*keys, *[F.col(c).alias(f"src_{c}") for c in source.columns if c not in keys])
+    src = src.withColumn("_matched", F.lit(True))
+    joined = df.join(src, keys, "left")
+    hit = F.coalesce(F.col("_matched"), F.lit(False))
+    out = joined.withColumns({c: F.when(hit, v).otherwise(F.col(c)) for c, v in assignments.items()})
+    return out.select(*df.columns)
+
+
 def delete_rows(df: DataFrame, condition: F.Column) -> DataFrame:
     """Remove rows where ``condition`` is true; a null condition keeps the row."""
     return df.filter(~F.coalesce(condition, F.lit(False)))
