@@ -59,57 +59,62 @@ def _candidates(recip: DataFrame, donors: DataFrame, shared: Sequence[str], n_co
                     F.lit(scale * t * cell).alias("_bound"))
 
 
-def _plan(df: DataFrame, id_col: str, coords: Sequence[str], target: str,
-          per_cell: float, cell: float | None):
-    """Recipients, donor classes, cell size, last ring and fallback mean for one target."""
-    others = [c for c in coords if c != target]
-    recip = df.filter(F.col(target).isNull()
-                      & F.expr(" AND ".join(f"`{c}` IS NOT NULL" for c in others)))
-    donors = df.filter(F.col(target).isNotNull())
-    classes = [others] + [[c for c in others if c != miss] for miss in others]
-    donor_sets = []
-    for shared in [s for s in classes if s]:
-        cond = F.lit(True)
-        for c in others:
-            cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
-        donor_sets.append((shared, donors.filter(cond)))
-    stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in others],
-                   *[F.max(c).alias(f"hi_{c}") for c in others],
-                   F.count(F.col(target)).alias("n_donors"), F.avg(target).alias("mean")).first()
-    spans = [max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0), 1e-12) for c in others]
-    if cell is None:
-        cell = (math.prod(spans) * per_cell / max(stats["n_donors"], 1)) ** (1.0 / len(others))
-        cell = max(cell, max(spans) / 1e6)
-    full_t = int(math.ceil(max(spans) / cell)) + 1
-    return others, recip.select(id_col, *others), donor_sets, cell, full_t, stats["mean"]
-
-
 def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5,
                     cell: float | None = None, per_cell: float = 8.0) -> DataFrame:
     """``(id_col, target, fill)`` for every null of every coordinate.
 
     Each round searches every target's unsettled recipients at once, so the
     number of Spark jobs grows with the number of rounds, not the number of
-    coordinates.  Donor classes: rows sharing every other coordinate, and
-    rows missing one of them.  The column mean fills a value with no donor.
+    coordinates: one checkpoint of the settled rows and one small count per
+    round.  Donor classes: rows sharing every other coordinate, and rows
+    missing one of them.  The column mean fills a value with no donor at all.
     """
     n = len(coords)
-    plans = {t: _plan(df, id_col, coords, t, per_cell, cell) for t in coords}
-    pending = {t: p[1] for t, p in plans.items()}
+    others_of = {t: [c for c in coords if c != t] for t in coords}
+
+    def is_recipient(t):
+        cond = F.col(t).isNull()
+        for c in others_of[t]:
+            cond = cond & F.col(c).isNotNull()
+        return cond
+
+    stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in coords],
+                   *[F.max(c).alias(f"hi_{c}") for c in coords],
+                   *[F.count(c).alias(f"n_{c}") for c in coords],
+                   *[F.avg(c).alias(f"mean_{c}") for c in coords],
+                   *[F.count_if(is_recipient(c)).alias(f"r_{c}") for c in coords]).first()
+    plans, pending, left = {}, {}, {}
+    for t in coords:
+        others = others_of[t]
+        donors = df.filter(F.col(t).isNotNull())
+        classes = [others] + [[c for c in others if c != miss] for miss in others]
+        donor_sets = []
+        for shared in [s for s in classes if s]:
+            cond = F.lit(True)
+            for c in others:
+                cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
+            donor_sets.append((shared, donors.filter(cond)))
+        spans = [max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0), 1e-12) for c in others]
+        cl = cell
+        if cl is None:
+            cl = (math.prod(spans) * per_cell / max(stats[f"n_{t}"], 1)) ** (1.0 / len(others))
+            cl = max(cl, max(spans) / 1e6)
+        full_t = int(math.ceil(max(spans) / cl)) + 1
+        plans[t] = (donor_sets, cl, full_t)
+        if stats[f"r_{t}"] and stats[f"n_{t}"]:
+            pending[t] = df.filter(is_recipient(t)).select(id_col, *others)
+            left[t] = stats[f"r_{t}"]
     done_parts = []
     t = 1
     while pending:
-        cands = []
-        bounds = {}
-        for target, (others, _, donor_sets, cl, full_t, _) in plans.items():
-            if target not in pending:
-                continue
+        cands, bounds = [], {}
+        for target in pending:
+            donor_sets, cl, full_t = plans[target]
             tt = min(t, full_t)
             for shared, dset in donor_sets:
                 cands.append(_candidates(pending[target], dset, shared, n, cl, tt, id_col, target)
                              .withColumn("_target", F.lit(target)))
-            final = tt >= full_t
-            bounds[target] = (float("inf") if final
+            bounds[target] = (float("inf") if tt >= full_t
                               else min(math.sqrt(n / len(sh)) * tt * cl for sh, _ in donor_sets))
         cand = cands[0]
         for c in cands[1:]:
@@ -129,33 +134,25 @@ def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int =
         settled = settled.select(F.col("_rid").alias(id_col), F.col("_target").alias("target"),
                                  F.col("_fill").alias("fill")).checkpoint(eager=True)
         done_parts.append(settled)
+        got = {r["target"]: r["count"] for r in settled.groupBy("target").count().collect()}
         nxt = {}
-        for target in pending:
-            if bounds[target] == float("inf"):
+        for target, rows in pending.items():
+            left[target] -= got.get(target, 0)
+            if target in finals or left[target] <= 0:
                 continue
-            left = pending[target].join(settled.filter(F.col("target") == target).select(id_col),
-                                        id_col, "left_anti")
-            nxt[target] = left
-        if nxt:
-            union = None
-            for target, left in nxt.items():
-                tagged = left.select(id_col, F.lit(target).alias("_t"))
-                union = tagged if union is None else union.unionByName(tagged)
-            remaining = {r["_t"] for r in union.groupBy("_t").count().collect()}
-            nxt = {tg: left.checkpoint(eager=True) for tg, left in nxt.items() if tg in remaining}
+            nxt[target] = rows.join(settled.filter(F.col("target") == target).select(id_col),
+                                    id_col, "left_anti")
         pending = nxt
         t *= 2
-    out = done_parts[0]
+    out = done_parts[0] if done_parts else df.sparkSession.createDataFrame(
+        [], f"{id_col} {df.schema[id_col].dataType.simpleString()}, target string, fill double")
     for d in done_parts[1:]:
         out = out.unionByName(d)
-    fallbacks = []
-    for target, (_, recip, _, _, _, mean) in plans.items():
-        miss = recip.select(id_col).join(out.filter(F.col("target") == target).select(id_col),
-                                         id_col, "left_anti")
-        fallbacks.append(miss.select(id_col, F.lit(target).alias("target"),
-                                     F.lit(mean).cast("double").alias("fill")))
-    for f in fallbacks:
-        out = out.unionByName(f)
+    for target in coords:
+        if stats[f"r_{target}"] and not stats[f"n_{target}"]:
+            out = out.unionByName(df.filter(is_recipient(target)).select(
+                id_col, F.lit(target).alias("target"),
+                F.lit(stats[f"mean_{target}"]).cast("double").alias("fill")))
     return out
 
 

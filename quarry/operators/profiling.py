@@ -89,10 +89,13 @@ def frequency_table(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per (column, value): row count ``n``, ``pct`` of all rows and the column's
     number of distinct non-null values, largest first."""
     counts = _long(df, columns).groupBy("column", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column")
-    out = counts.select(
-        "column", "value", "n", (F.lit(100.0) * F.col("n") / F.sum("n").over(w)).alias("pct"),
-        F.count("value").over(w).alias("n_distinct"))
+    # One row per column: a grouped total, broadcast back, so no column's values
+    # ever have to sit in a single task.
+    totals = counts.groupBy("column").agg(F.sum("n").alias("_rows"),
+                                          F.count("value").alias("n_distinct"))
+    out = counts.join(F.broadcast(totals), "column").select(
+        "column", "value", "n", (F.lit(100.0) * F.col("n") / F.col("_rows")).alias("pct"),
+        "n_distinct")
     return out.orderBy("column", F.desc("n"), "value")
 
 

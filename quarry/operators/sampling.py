@@ -22,17 +22,26 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Rows per draw bucket the sampler aims at; the ranking sort of a bucket runs in one task.
+ROWS_PER_BUCKET = 100_000
+
+
 def mark_smallest_per_group(df: DataFrame, group_cols: Sequence[str], draw: Column,
                             k_of_n, tie_cols: Sequence[str], flag: str = "_selected",
-                            buckets: int = 1024, keep_unselected: bool = True) -> DataFrame:
+                            buckets: int | None = None, keep_unselected: bool = True) -> DataFrame:
     """Flag the ``k_of_n(n)`` rows with the smallest draws in each group.
 
     ``k_of_n`` maps the group size column to the number to keep (a Column
     expression).  Ties in the draw are broken by ``tie_cols``.  With
     ``keep_unselected=False`` only the selected rows are returned, and rows in
     buckets that contribute nothing are dropped before the ranking sort.
+    The number of draw buckets grows with the row count (at least 1024), so a
+    group holding a third of all rows still ranks in buckets of about
+    ``ROWS_PER_BUCKET`` rows.
     """
     g = list(group_cols)
+    if buckets is None:
+        buckets = max(1024, -(-df.count() // ROWS_PER_BUCKET))
     d = df.withColumn("_u", draw).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     counts = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
@@ -60,7 +69,7 @@ def round_half_up(x: Column) -> Column:
 
 
 def sample_fraction_per_group(df: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str],
-                              fraction: float, seed: int, buckets: int = 1024) -> DataFrame:
+                              fraction: float, seed: int, buckets: int | None = None) -> DataFrame:
     """Exactly ``round(n * fraction)`` random rows of each group of n rows."""
     from quarry.functions.random import uniform
 

@@ -86,12 +86,11 @@ def forecast_bands(params: DataFrame, n_days: int = 30, n_runs: int = 10_000,
     Each run starts at ``last_close`` on day 0 and multiplies by
     ``exp(drift + volatility * z)`` each later day, ``z`` a standard normal
     drawn from a keyed uniform through the inverse normal CDF, so a seed
-    repeats every path exactly.  A run's path is built in one row: the daily
-    log steps are an array, compounded by a running sum inside ``aggregate``,
-    so no window sort or shuffle by run is needed.  Runs are spread over
-    partitions sized from the number of simulated prices.  Bands per (key,
-    day) are the minimum, mean, maximum, and the 5th and 95th percentiles from
-    a mergeable quantile sketch (rank error about 1 / ``accuracy``).
+    repeats every path exactly.  Runs are spread over partitions sized from
+    the number of simulated prices; paths compound in log space with a
+    running sum over the run's days.  Bands per (key, day) are the minimum,
+    mean, maximum, and the 5th and 95th percentiles from a mergeable quantile
+    sketch (rank error about 1 / ``accuracy``), combined on the map side.
     """
     base = params.filter(F.col("volatility").isNotNull()).select(
         key, "drift", "volatility", "last_close")
@@ -101,16 +100,14 @@ def forecast_bands(params: DataFrame, n_days: int = 30, n_runs: int = 10_000,
                 math.ceil(n_keys * n_runs * n_days / 2_000_000))
     runs = base.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(n_runs - 1))))
     runs = runs.repartition(parts, key, "run")
-    steps = F.transform(F.sequence(F.lit(1), F.lit(n_days)), lambda d: F.col("drift") + F.col(
-        "volatility") * norm_ppf(uniform(seed, key, "run", d)))
-    start = F.struct(F.lit(0.0).alias("s"), F.array().cast("array<double>").alias("a"))
-    cum = F.aggregate(steps, start,
-                      lambda acc, x: F.struct((acc["s"] + x).alias("s"),
-                                              F.array_append(acc["a"], acc["s"] + x).alias("a")),
-                      lambda acc: acc["a"])
-    paths = runs.select(key, "last_close", F.posexplode(cum).alias("i", "c"))
-    paths = paths.select(key, (F.col("i") + 1).alias("day"),
-                         (F.col("last_close") * F.exp("c")).alias("price"))
+    # Flat rows keep the inverse-normal expression inside generated code; the
+    # running sum then only needs a sort within each partition, which is
+    # already partitioned by (key, run).
+    steps = runs.withColumn("day", F.explode(F.sequence(F.lit(1), F.lit(n_days))))
+    steps = steps.withColumn(
+        "step", F.col("drift") + F.col("volatility") * norm_ppf(uniform(seed, key, "run", "day")))
+    w = Window.partitionBy(key, "run").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    paths = steps.select(key, "day", (F.col("last_close") * F.exp(F.sum("step").over(w))).alias("price"))
     bands = paths.groupBy(key, "day").agg(
         F.min("price").alias("min_price"), F.avg("price").alias("mean_price"),
         F.max("price").alias("max_price"),
