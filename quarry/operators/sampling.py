@@ -39,10 +39,14 @@ def mark_smallest_per_group(df: DataFrame, group_cols: Sequence[str], draw: Colu
     group holding a third of all rows still ranks in buckets of about
     ``ROWS_PER_BUCKET`` rows.
     """
+    from quarry.session import materialize
+
     g = list(group_cols)
+    # The draws feed three branches (size, bucket counts, ranking): computed once.
+    d = materialize(df.withColumn("_u", draw))
     if buckets is None:
-        buckets = max(1024, -(-df.count() // ROWS_PER_BUCKET))
-    d = df.withColumn("_u", draw).withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
+        buckets = max(1024, -(-d.count() // ROWS_PER_BUCKET))
+    d = d.withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
     counts = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
