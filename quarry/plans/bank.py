@@ -165,7 +165,7 @@ def bank_preprocess_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     return b
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------- the same results stated in SQL
 
 
 def _summary_sql() -> str:

@@ -202,7 +202,7 @@ def campaign_channel_lists(spark: SparkSession, root: str) -> DataFrame:
         F.count_distinct("date").alias("n_days"))
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------- the same results stated in SQL
 
 _C = "round((avg_temperature_air_2m_f - 32) * 5 / 9, 2)"
 

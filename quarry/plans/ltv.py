@@ -262,11 +262,13 @@ def score_members(spark: SparkSession, root: str, rows: DataFrame, version: str
 
 
 def ltv_batch_scoring(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
-    """Predict customer value for every member of the value spine, with a saved version."""
+    """Predict customer value for every member of the value spine, with a saved version.
+
+    The input rows keep their columns; the prediction and its time are added.
+    """
     ensure_model(spark, root, "rf")
     rows = member_feature_lookup(spark, root)
-    return score_members(spark, root, rows, version).select(
-        "email", "life_time_value_prediction", "prediction_timestamp")
+    return score_members(spark, root, rows, version)
 
 
 def baseline_mae(baseline: DataFrame, actuals: DataFrame) -> float | None:

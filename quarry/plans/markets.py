@@ -168,7 +168,7 @@ def price_long_format(spark: SparkSession, root: str) -> DataFrame:
     return wide.unpivot(["date"], cols, "variable", "value")
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------- the same results stated in SQL
 
 DAILY_CLOSE_SQL = """
 SELECT ticker, trade_date, last_price AS closing_price

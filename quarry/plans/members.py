@@ -159,7 +159,7 @@ def ltv_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     return feature_drift(ds, "_current", numeric, ["gender", "membership_status"], 0.1)
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------- the same results stated in SQL
 
 MEMBER_NULL_COUNTS_SQL = """
 SELECT 'members' AS table_name, c.column_name AS "column",

@@ -116,7 +116,7 @@ def posts_json_load(spark: SparkSession, root: str, pattern: str = "posts*.parqu
         "post_id", "user_id", "created_at", "lang", "n_hashtags", "place_name")
 
 
-# ------------------------------------------------------------ reference SQL
+# ----------------------------------------------- the same results stated in SQL
 
 _VALID = """SELECT DISTINCT raw FROM posts
             WHERE json_valid(raw) AND json_type(raw::JSON) = 'OBJECT'"""

@@ -13,7 +13,7 @@ from quarry.store.models import SignatureError
 
 
 def coordinate_descent(x, y, alpha, l1_ratio, iters=20000):
-    """Reference elastic net: (1/2n)|y - b0 - xb|^2 + a(l1|b|_1 + (1-l1)/2|b|^2)."""
+    """Coordinate-descent elastic net: (1/2n)|y - b0 - xb|^2 + a(l1|b|_1 + (1-l1)/2|b|^2)."""
     n, p = x.shape
     xm, ym = x.mean(0), y.mean()
     xc, yc = x - xm, y - ym

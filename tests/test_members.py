@@ -23,7 +23,7 @@ def test_against_sql(spark, sf01, query, sql, keys):
 
 
 def brute_force_knn(rows, k=5):
-    """Reference nan-euclidean kNN imputation over all pairs (small input only)."""
+    """Brute-force nan-euclidean kNN imputation over all pairs (small input only)."""
     out = {}
     for e, *v in rows:
         v = list(v)
