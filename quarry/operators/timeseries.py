@@ -265,3 +265,14 @@ def running_product(df: DataFrame, key: str, order: str, factor: str, start: Col
     start = F.col(start) if isinstance(start, str) else start
     w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     return df.withColumn(name, start * F.product(factor).over(w))
+
+
+def running_list(df: DataFrame, key: str, order: str, value: str, name: str = "values") -> DataFrame:
+    """The key's values from its first row up to this one, in order, nulls kept.
+
+    ``collect_list`` skips nulls, so each value is wrapped in a struct first
+    and unwrapped afterwards.
+    """
+    w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    wrapped = F.collect_list(F.struct(F.col(value).alias("v"))).over(w)
+    return df.withColumn(name, F.transform(wrapped, lambda s: s["v"]))

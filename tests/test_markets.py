@@ -100,3 +100,10 @@ def test_running_product(spark):
                                "k string, t int, f double")
     out = ts.running_product(df, "k", "t", "f", F.lit(100.0)).orderBy("t").collect()
     assert np.allclose([r["value"] for r in out], [100.0, 110.0, 55.0])
+
+
+def test_running_list_keeps_nulls(spark):
+    df = spark.createDataFrame([("a", 1, 1.0), ("a", 2, None), ("a", 3, 3.0), ("b", 1, 5.0)],
+                               "k string, t int, v double")
+    out = {(r["k"], r["t"]): r["values"] for r in ts.running_list(df, "k", "t", "v").collect()}
+    assert out[("a", 3)] == [1.0, None, 3.0] and out[("b", 1)] == [5.0]
