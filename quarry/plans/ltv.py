@@ -251,10 +251,9 @@ def score_members(spark: SparkSession, root: str, rows: DataFrame, version: str
     reg = registry_for(spark, root)
     model, sig = reg.load(MODEL_NAME, version)
     reg.check_signature(rows, sig)
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None, microsecond=0)
     scored = model.transform(rows).select(
         *rows.columns, F.col("prediction").alias("life_time_value_prediction"),
-        F.lit(now).cast("timestamp").alias("prediction_timestamp"))
+        F.current_timestamp().alias("prediction_timestamp"))
     path = predictions_path or work_dir(spark, "tables", scoped_name("ltv_predictions", root))
     scored.select("email", "prediction_timestamp", "life_time_value_prediction").write.mode(
         "append").parquet(path)

@@ -174,7 +174,9 @@ def monitor_sums(predictions: DataFrame, actuals: DataFrame, label: str) -> Data
     y, yhat = F.col(label), F.col("life_time_value_prediction")
     both = y.isNotNull() & yhat.isNotNull()
     err = F.when(both, y - yhat)
-    return p.groupBy(F.to_date("prediction_timestamp").alias("day")).agg(
+    # The UTC day from Unix seconds, whatever the session time zone.
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("prediction_timestamp") / 86400).cast("int"))
+    return p.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("n"), F.count_if(yhat.isNull()).alias("n_null_pred"),
         F.count_if(both).alias("n_both"), F.sum(err * err).alias("sse"),
         F.sum(F.abs(err)).alias("sae"),
