@@ -8,17 +8,21 @@ distance go to the smaller id.
 Rows have at most one missing coordinate in the use this is built for, so a
 recipient has every coordinate but the missing one, and a donor shares either
 all of them or all but one.  Each sharing pattern is a plain Euclidean space
-(of 1 or more dimensions) with a fixed scale, searched on a grid:
+(of 1 or more dimensions) with a fixed scale, searched on a grid of levels:
 
-* the recipient is copied to the cells within ``t`` cells of its own, and
-  equi-joined with the donors of those cells;
-* any donor outside that block is at least ``t * cell`` away, so once the
+* at level L the cells have side ``base * 2**L``; the recipient is copied to
+  the 3 x 3 (x 3...) block of cells around its own and equi-joined with the
+  donors of those cells;
+* any donor outside that block is more than one cell side away, so once the
   k-th best candidate is strictly nearer than that bound the answer is exact;
-* recipients not yet settled repeat with ``t`` doubled, until the block
-  covers the whole range.
-
-Work per recipient grows with the local density of donors, never with the
-table size, and no pair outside the neighbouring cells is ever formed.
+* recipients not yet settled move one level up, until a cell spans the whole
+  range and every donor is in the block.
+
+The base side comes from the 1st-99th percentile range of each coordinate,
+so a few far outliers add levels instead of coarsening the grid for all
+rows.  Each level copies a recipient a constant number of times; work per
+recipient grows with the local density of donors, never with the table size,
+and no pair outside neighbouring cells is ever formed.
 """
 
 from __future__ import annotations
@@ -31,43 +35,47 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _offsets(dims: int, t: int):
-    return [o for o in itertools.product(range(-t, t + 1), repeat=dims)]
-
-
 def _candidates(recip: DataFrame, donors: DataFrame, shared: Sequence[str], n_coords: int,
-                cell: float, t: int, id_col: str, target: str) -> DataFrame:
-    """Candidate (recipient, donor, distance) rows within ``t`` cells, with the bound."""
+                cell: float, id_col: str, target: str) -> DataFrame:
+    """Candidate (recipient, donor, value, distance) rows from the block of cells around
+    each recipient."""
     scale = math.sqrt(n_coords / len(shared))
     r = recip.select(F.col(id_col).alias("_rid"),
                      *[F.col(c).alias(f"_r_{c}") for c in shared])
-    for c in shared:
-        r = r.withColumn(f"_g_{c}", F.floor(F.col(f"_r_{c}") / cell).cast("long"))
-    offs = F.array(*[F.array(*[F.lit(x) for x in o]) for o in _offsets(len(shared), t)])
-    r = r.withColumn("_o", F.explode(offs))
+    offsets = list(itertools.product((-1, 0, 1), repeat=len(shared)))
+    r = r.withColumn("_o", F.explode(F.array(*[F.array(*[F.lit(x) for x in o]) for o in offsets])))
     for i, c in enumerate(shared):
-        r = r.withColumn(f"_g_{c}", F.col(f"_g_{c}") + F.col("_o")[i])
+        r = r.withColumn(f"_g_{c}", F.floor(F.col(f"_r_{c}") / cell).cast("long") + F.col("_o")[i])
     d = donors.select(F.col(id_col).alias("_did"), F.col(target).alias("_val"),
                       *[F.col(c).alias(f"_d_{c}") for c in shared])
     for c in shared:
         d = d.withColumn(f"_g_{c}", F.floor(F.col(f"_d_{c}") / cell).cast("long"))
-    keys = [f"_g_{c}" for c in shared]
-    j = r.join(d, keys)
+    j = r.join(d, [f"_g_{c}" for c in shared])
     sq = sum((F.col(f"_r_{c}") - F.col(f"_d_{c}")) * (F.col(f"_r_{c}") - F.col(f"_d_{c}"))
              for c in shared)
-    return j.select("_rid", "_did", "_val", (F.lit(scale) * F.sqrt(sq)).alias("_dist"),
-                    F.lit(scale * t * cell).alias("_bound"))
+    return j.select("_rid", "_did", "_val", (F.lit(scale) * F.sqrt(sq)).alias("_dist"))
+
+
+def _donor_classes(df: DataFrame, target: str, others: Sequence[str]):
+    donors = df.filter(F.col(target).isNotNull())
+    classes = [list(others)] + [[c for c in others if c != miss] for miss in others]
+    out = []
+    for shared in [s for s in classes if s]:
+        cond = F.lit(True)
+        for c in others:
+            cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
+        out.append((shared, donors.filter(cond)))
+    return out
 
 
 def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5,
-                    cell: float | None = None, per_cell: float = 8.0) -> DataFrame:
+                    per_cell: float = 32.0) -> DataFrame:
     """``(id_col, target, fill)`` for every null of every coordinate.
 
-    Each round searches every target's unsettled recipients at once, so the
-    number of Spark jobs grows with the number of rounds, not the number of
+    Each level searches every target's unsettled recipients at once, so the
+    number of Spark jobs grows with the number of levels, not the number of
     coordinates: one checkpoint of the settled rows and one small count per
-    round.  Donor classes: rows sharing every other coordinate, and rows
-    missing one of them.  The column mean fills a value with no donor at all.
+    level.  The column mean fills a value that has no donor at all.
     """
     n = len(coords)
     others_of = {t: [c for c in coords if c != t] for t in coords}
@@ -78,57 +86,64 @@ def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int =
             cond = cond & F.col(c).isNotNull()
         return cond
 
+    probs = [0.01, 0.99]
     stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in coords],
                    *[F.max(c).alias(f"hi_{c}") for c in coords],
+                   *[F.percentile_approx(c, probs, 10_000).alias(f"q_{c}") for c in coords],
                    *[F.count(c).alias(f"n_{c}") for c in coords],
                    *[F.avg(c).alias(f"mean_{c}") for c in coords],
                    *[F.count_if(is_recipient(c)).alias(f"r_{c}") for c in coords]).first()
+
+    def spans(cols, robust):
+        out = []
+        for c in cols:
+            if robust and stats[f"q_{c}"] is not None:
+                lo, hi = stats[f"q_{c}"]
+            else:
+                lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
+            out.append(max((hi or 0.0) - (lo or 0.0), 0.0))
+        return out
+
     plans, pending, left = {}, {}, {}
     for t in coords:
         others = others_of[t]
-        donors = df.filter(F.col(t).isNotNull())
-        classes = [others] + [[c for c in others if c != miss] for miss in others]
-        donor_sets = []
-        for shared in [s for s in classes if s]:
-            cond = F.lit(True)
-            for c in others:
-                cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
-            donor_sets.append((shared, donors.filter(cond)))
-        spans = [max((stats[f"hi_{c}"] or 0.0) - (stats[f"lo_{c}"] or 0.0), 1e-12) for c in others]
-        cl = cell
-        if cl is None:
-            cl = (math.prod(spans) * per_cell / max(stats[f"n_{t}"], 1)) ** (1.0 / len(others))
-            cl = max(cl, max(spans) / 1e6)
-        full_t = int(math.ceil(max(spans) / cl)) + 1
-        plans[t] = (donor_sets, cl, full_t)
+        full = max(spans(others, False) + [0.0])
+        robust = spans(others, True)
+        floor = max(full, 1.0) * 1e-9
+        area = math.prod(max(s, floor) for s in robust)
+        base = (area * per_cell / max(stats[f"n_{t}"], 1)) ** (1.0 / len(others))
+        base = max(base, floor)
+        top = 0 if full <= base else int(math.ceil(math.log2(full / base)))
+        plans[t] = (_donor_classes(df, t, others), base, top)
         if stats[f"r_{t}"] and stats[f"n_{t}"]:
             pending[t] = df.filter(is_recipient(t)).select(id_col, *others)
             left[t] = stats[f"r_{t}"]
+
     done_parts = []
-    t = 1
+    level = 0
     while pending:
         cands, bounds = [], {}
         for target in pending:
-            donor_sets, cl, full_t = plans[target]
-            tt = min(t, full_t)
+            donor_sets, base, top = plans[target]
+            cell = base * 2 ** min(level, top)
             for shared, dset in donor_sets:
-                cands.append(_candidates(pending[target], dset, shared, n, cl, tt, id_col, target)
+                cands.append(_candidates(pending[target], dset, shared, n, cell, id_col, target)
                              .withColumn("_target", F.lit(target)))
-            bounds[target] = (float("inf") if tt >= full_t
-                              else min(math.sqrt(n / len(sh)) * tt * cl for sh, _ in donor_sets))
+            bounds[target] = (None if level >= top
+                              else min(math.sqrt(n / len(sh)) * cell for sh, _ in donor_sets))
         cand = cands[0]
         for c in cands[1:]:
             cand = cand.unionByName(c)
         w = Window.partitionBy("_target", "_rid").orderBy("_dist", "_did")
-        top = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-        agg = top.groupBy("_target", "_rid").agg(F.avg("_val").alias("_fill"),
-                                                 F.count(F.lit(1)).alias("_n"),
-                                                 F.max("_dist").alias("_kth"))
+        best = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
+        agg = best.groupBy("_target", "_rid").agg(F.avg("_val").alias("_fill"),
+                                                  F.count(F.lit(1)).alias("_n"),
+                                                  F.max("_dist").alias("_kth"))
         bound = F.lit(None).cast("double")
         for target, b in bounds.items():
-            if b != float("inf"):
+            if b is not None:
                 bound = F.when(F.col("_target") == target, F.lit(b)).otherwise(bound)
-        finals = [tg for tg, b in bounds.items() if b == float("inf")]
+        finals = [tg for tg, b in bounds.items() if b is None]
         settled = agg.filter(((F.col("_n") >= k) & (F.col("_kth") < bound))
                              | F.col("_target").isin(finals))
         settled = settled.select(F.col("_rid").alias(id_col), F.col("_target").alias("target"),
@@ -143,7 +158,8 @@ def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int =
             nxt[target] = rows.join(settled.filter(F.col("target") == target).select(id_col),
                                     id_col, "left_anti")
         pending = nxt
-        t *= 2
+        level += 1
+
     out = done_parts[0] if done_parts else df.sparkSession.createDataFrame(
         [], f"{id_col} {df.schema[id_col].dataType.simpleString()}, target string, fill double")
     for d in done_parts[1:]:

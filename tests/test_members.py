@@ -66,6 +66,7 @@ def test_knn_small_cells_still_exact(spark):
             v[i % 3] = None
         rows.append((f"m{i:03d}", *v))
     rows.append(("far", 1000.0, None, 1000.0))  # an outlier far from every donor
+    rows += [("huge1", 1e6, 3.0, None), ("huge2", -1e6, None, 2.0), ("huge3", 5e5, 1e6, 7.0)]
     df = spark.createDataFrame(rows, "email string, a double, b double, c double")
     got = {r[0]: tuple(r[1:]) for r in knn_impute(df, "email", ["a", "b", "c"]).collect()}
     want = brute_force_knn(rows)
