@@ -70,9 +70,11 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
     ``<base>/quarantine``.
 
     A file stream with an ``availableNow`` trigger remembers which files were
-    loaded.  Each micro-batch writes into folders named by its batch id and
-    skips a batch id already written, so a replayed batch adds nothing; a raw
-    value already in the table (by its hash) is not loaded twice.
+    loaded.  Raw values are deduplicated by their hash in the stream's state
+    store (a keyed lookup per record, kept with the checkpoint), so a value
+    delivered again in a later file is not loaded twice and no batch has to
+    scan the table.  Each micro-batch writes into folders named by its batch
+    id and skips a batch id already written, so a replayed batch adds nothing.
     """
     from pyspark.sql.utils import AnalysisException
 
@@ -81,27 +83,30 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         sess = batch.sparkSession
+
+        def written(path: str) -> bool:
+            try:
+                sess.read.parquet(path).limit(1).count()
+                return True
+            except AnalysisException:
+                return False
+
         target = f"{table_dir}/batch={batch_id}"
-        try:
-            sess.read.parquet(target).limit(1).count()
+        if written(target):
             return
-        except AnalysisException:
-            pass
-        parsed = jp.parse_records(batch.select("raw").distinct())
-        parsed = parsed.withColumn("raw_hash", F.sha2(F.col("raw"), 256))
-        good = parsed.filter("is_object")
-        try:
-            seen = sess.read.schema(LOADED_POST_SCHEMA).parquet(table_dir).select("raw_hash")
-            good = good.join(seen, "raw_hash", "left_anti")
-        except AnalysisException:
-            pass
-        parsed.filter(~F.col("is_object")).select("raw", "raw_hash").write.mode("append").parquet(
-            f"{quarantine_dir}/batch={batch_id}")
-        good.select(*jp.post_columns(), "raw_hash").write.mode("errorifexists").parquet(target)
+        parsed = jp.parse_records(batch).checkpoint(eager=True)
+        quarantine = f"{quarantine_dir}/batch={batch_id}"
+        if not written(quarantine):
+            parsed.filter(~F.col("is_object")).select("raw", "raw_hash").write.mode(
+                "errorifexists").parquet(quarantine)
+        parsed.filter("is_object").select(*jp.post_columns(), "raw_hash").write.mode(
+            "errorifexists").parquet(target)
 
     stream = (spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", pattern)
               .option("maxFilesPerTrigger", 1).load(source_dir))
-    q = (stream.writeStream.foreachBatch(write_batch)
+    unique = (stream.withColumn("raw_hash", F.sha2(F.col("raw"), 256))
+              .dropDuplicates(["raw_hash"]))
+    q = (unique.writeStream.foreachBatch(write_batch)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
