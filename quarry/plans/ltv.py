@@ -4,9 +4,7 @@ monitoring, run history and lineage."""
 
 from __future__ import annotations
 
-import datetime as dt
 import json
-import math
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -27,8 +25,6 @@ from quarry.operators.metrics import mape_term, regression_metrics
 from quarry.operators.sampling import random_split
 from quarry.plans.members import (
     FEATURES,
-    PROFILE_VIEW,
-    SESSION_VIEW,
     STATUS_ORDER,
     ltv_training_dataset,
     member_feature_lookup,

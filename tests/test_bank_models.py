@@ -2,7 +2,6 @@ import math
 
 import numpy as np
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from quarry.plans import bank as b
 from quarry.plans import bank_models as bm
