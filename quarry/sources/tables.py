@@ -32,3 +32,10 @@ def collapse_repeats(df: DataFrame, keys: Sequence[str] | None = None) -> DataFr
     if keys:
         return df.dropDuplicates(list(keys))
     return df.dropDuplicates()
+
+
+def records_as_variant(df: DataFrame, name: str = "record") -> DataFrame:
+    """Each row as one semi-structured value (column name to value), JVM-side."""
+    from pyspark.sql import functions as F
+
+    return df.select(F.to_variant_object(F.struct(*df.columns)).alias(name))

@@ -46,3 +46,11 @@ def test_global_row_number_and_sample_rows(spark):
 def test_random_text(spark):
     rows = spark.range(50).select(random_text(8, 1, "id").alias("t")).collect()
     assert all(len(r["t"]) == 8 for r in rows) and len({r["t"] for r in rows}) == 50
+
+
+def test_records_as_variant(spark, sf001):
+    from quarry.sources.tables import read_table, records_as_variant
+
+    v = records_as_variant(read_table(spark, sf001, "terminals"))
+    got = v.select(F.try_variant_get("record", "$.terminal_id", "bigint").alias("t")).collect()
+    assert len(got) == read_table(spark, sf001, "terminals").count() and got[0]["t"] is not None
