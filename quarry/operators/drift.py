@@ -63,10 +63,12 @@ def psi_statistics(df: DataFrame, is_current: str, features: Sequence[str],
                        for c in features]).unpivot(["_cur"], list(features), "feature", "value")
     counts = long.groupBy("feature", "value").agg(
         F.count_if(F.col("_cur") == 0).alias("nb"), F.count_if(F.col("_cur") == 1).alias("nc"))
-    w = Window.partitionBy("feature")
-    b = F.greatest(F.try_divide(F.col("nb"), F.sum("nb").over(w)), F.lit(floor))
-    c = F.greatest(F.try_divide(F.col("nc"), F.sum("nc").over(w)), F.lit(floor))
-    terms = counts.select("feature", ((c - b) * F.log(c / b)).alias("t"))
+    # Totals per feature are one row each, broadcast back to the categories.
+    totals = counts.groupBy("feature").agg(F.sum("nb").alias("tb"), F.sum("nc").alias("tc"))
+    shares = counts.join(F.broadcast(totals), "feature")
+    b = F.greatest(F.try_divide(F.col("nb"), F.col("tb")), F.lit(floor))
+    c = F.greatest(F.try_divide(F.col("nc"), F.col("tc")), F.lit(floor))
+    terms = shares.select("feature", ((c - b) * F.log(c / b)).alias("t"))
     return terms.groupBy("feature").agg(F.sum("t").alias("score"))
 
 
@@ -83,5 +85,6 @@ def feature_drift(df: DataFrame, is_current: str, numeric: Sequence[str],
         out = out.unionByName(p)
     out = out.select("feature", "score", "stattest", F.lit(threshold).alias("threshold"),
                      (F.col("score") > threshold).alias("detected"))
-    w = Window.partitionBy(F.lit(1))
-    return out.withColumn("drift_share", F.avg(F.col("detected").cast("double")).over(w))
+    out = out.checkpoint(eager=True)
+    share = out.agg(F.avg(F.col("detected").cast("double"))).first()[0]
+    return out.withColumn("drift_share", F.lit(share).cast("double"))
