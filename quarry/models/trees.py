@@ -199,11 +199,23 @@ def tree_shap(tree: Tree, x: np.ndarray, n_features: int) -> np.ndarray:
 
 
 def ensemble_shap(trees: list[Tree], weights: np.ndarray, x: np.ndarray, n_features: int) -> np.ndarray:
-    """Shapley values of a weighted tree ensemble for each row of ``x``."""
+    """Shapley values of a weighted tree ensemble for each row of ``x``.
+
+    A row's values for one tree depend only on the side it takes at each
+    split, so rows are grouped by that pattern and the recursion runs once
+    per distinct pattern (at most 2**splits, far fewer than rows).
+    """
     out = np.zeros((len(x), n_features))
     for t, w in zip(trees, weights):
-        for r in range(len(x)):
-            out[r] += w * tree_shap(t, x[r], n_features)
+        inner = np.flatnonzero(t.left >= 0)
+        if len(inner) == 0 or len(x) == 0:
+            continue
+        sides = x[:, t.feature[inner]] <= t.threshold[inner]
+        patterns, inverse = np.unique(sides, axis=0, return_inverse=True)
+        inverse = np.asarray(inverse).reshape(-1)
+        for p in range(len(patterns)):
+            rows = np.flatnonzero(inverse == p)
+            out[rows] += w * tree_shap(t, x[rows[0]], n_features)
     return out
 
 
