@@ -292,3 +292,7 @@ FROM (SELECT DISTINCT date FROM p) d
 CROSS JOIN (SELECT DISTINCT symbol FROM p) s
 LEFT JOIN p ON p.date = d.date AND p.symbol = s.symbol
 """
+
+PRICE_WIDE_SQL = f"""
+PIVOT ({_DISTINCT_PRICES}) ON symbol USING first(adjusted) GROUP BY date
+"""
