@@ -24,6 +24,7 @@ from quarry.plans import markets as m
     (m.pair_rolling_correlation, m.PAIR_ROLLING_CORRELATION_SQL, 3),
     (m.price_long_format, m.PRICE_LONG_SQL, 2),
     (m.price_wide_export, m.PRICE_WIDE_SQL, 1),
+    (m.rolling_custom_function, m.ROLLING_MARKET_LINE_SQL, 2),
 ])
 def test_against_sql(spark, sf01, query, sql, keys):
     check_against_sql(spark, sf01, query, sql, keys, tol=1e-7)
