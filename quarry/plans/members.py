@@ -234,3 +234,33 @@ SELECT v.email, v.life_time_value, v.year_month, membership_length_days, gender,
        avg_session_length_min, avg_time_on_app_min, avg_time_on_website_min, app_primary
 FROM member_value v LEFT JOIN p ON p.email = v.email LEFT JOIN b ON b.email = v.email
 """
+
+_DRIFT_NUMERIC = ["membership_length_days", "avg_session_length_min", "avg_time_on_app_min",
+                  "avg_time_on_website_min", "app_primary"]
+
+FEATURE_DRIFT_SQL = f"""
+WITH ds AS ({LTV_DATASET_SQL}),
+t AS (SELECT *, NOT starts_with(year_month, '2024') AS cur FROM ds),
+num AS ({" UNION ALL ".join(f"SELECT '{c}' AS feature, cur, CAST({c} AS DOUBLE) AS v FROM t"
+                            for c in _DRIFT_NUMERIC)}),
+cnt AS (SELECT feature, v, count(*) FILTER (WHERE NOT cur) AS nb, count(*) FILTER (WHERE cur) AS nc
+        FROM num WHERE v IS NOT NULL GROUP BY feature, v),
+tot AS (SELECT feature, sum(nb) AS tb, sum(nc) AS tc FROM cnt GROUP BY feature),
+cum AS (SELECT feature, sum(nb) OVER (PARTITION BY feature ORDER BY v) AS cb,
+               sum(nc) OVER (PARTITION BY feature ORDER BY v) AS cc FROM cnt),
+ks AS (SELECT feature, max(abs(cb / tb - cc / tc)) AS score, 'ks' AS stattest
+       FROM cum JOIN tot USING (feature) GROUP BY feature),
+cat AS (SELECT 'gender' AS feature, cur, coalesce(gender, '<null>') AS v FROM t
+        UNION ALL
+        SELECT 'membership_status', cur, coalesce(membership_status, '<null>') FROM t),
+ccnt AS (SELECT feature, v, count(*) FILTER (WHERE NOT cur) AS nb,
+                count(*) FILTER (WHERE cur) AS nc FROM cat GROUP BY feature, v),
+ctot AS (SELECT feature, sum(nb) AS tb, sum(nc) AS tc FROM ccnt GROUP BY feature),
+sh AS (SELECT feature, greatest(nb / tb, 0.0001) AS b, greatest(nc / tc, 0.0001) AS c
+       FROM ccnt JOIN ctot USING (feature)),
+psi AS (SELECT feature, sum((c - b) * ln(c / b)) AS score, 'psi' AS stattest FROM sh GROUP BY feature),
+f AS (SELECT * FROM ks UNION ALL SELECT * FROM psi)
+SELECT feature, score, stattest, 0.1 AS threshold, score > 0.1 AS detected,
+       avg(CASE WHEN score > 0.1 THEN 1.0 ELSE 0.0 END) OVER () AS drift_share
+FROM f
+"""

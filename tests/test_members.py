@@ -17,6 +17,7 @@ from quarry.plans import members as mb
     (mb.member_feature_table, mb.MEMBER_FEATURES_SQL, 1),
     (mb.member_feature_lookup, mb.MEMBER_LOOKUP_SQL, 1),
     (mb.ltv_training_dataset, mb.LTV_DATASET_SQL, 1),
+    (mb.ltv_feature_drift, mb.FEATURE_DRIFT_SQL, 1),
 ])
 def test_against_sql(spark, sf01, query, sql, keys):
     check_against_sql(spark, sf01, query, sql, keys, tol=1e-9)
