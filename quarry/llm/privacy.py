@@ -116,7 +116,7 @@ def revealing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosur
                      .where(F.col("contexts") >= min_contexts), "candidates")
 
     # a bitmap of term hashes lets each task skip nearly all other words
-    bit = F.pmod(F.crc32("term"), F.lit(_FILTER_BITS))
+    bit = F.pmod(F.crc32("term"), F.lit(_FILTER_BITS)) + 1  # Spark's bitmaps count from 1
     rows = together.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")) \
         .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
     bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
@@ -191,10 +191,11 @@ def redacted(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: floa
                 out.append("".join([*pieces, text[done:]]) if spans else text)
             yield pd.Series(out, dtype=object)
 
-    places = revealing_terms(docs, min_contexts, disclosure).groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set(F.struct("start", "end")).alias("_terms"))
-    text = F.pandas_udf(replace, "string")(F.col("text").cast("string"), F.col("_terms"))
-    return docs.join(places, docs["doc_id"] == places["_doc"], "left").withColumn("text", text).select(*docs.columns)
+    places = revealing_terms(docs, min_contexts, disclosure).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("terms"))
+    text = F.pandas_udf(replace, "string")(F.col("doc.text").cast("string"), F.col("found.terms")).alias("text")
+    return docs.alias("doc").join(places.alias("found"), F.col("doc.doc_id") == F.col("found.doc_id"), "left") \
+        .select(*(text if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))
 
 
 def _listed(spans: Column) -> Column:

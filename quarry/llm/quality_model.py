@@ -154,7 +154,7 @@ def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = _Shapes()
         for batch in batches:
-            rows = [(_votes(m[0]), xxhash.xxh64_intdigest(t) >> 1, *_features(m)) for t in batch.column(0).to_pylist()
+            rows = [(_votes(m[0]), xxhash.xxh64_intdigest(t) >> 2, *_features(m)) for t in batch.column(0).to_pylist()
                     if (m := _measure(t, shapes))]
             votes, draws, index, values = zip(*rows) if rows else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
@@ -170,7 +170,7 @@ def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
     n = np.array([r["count"] for r in patterns], dtype=float)
     good = fit_labellers(np.array([r.votes for r in patterns]), n)
     posterior = {tuple(r.votes): g for r, g in zip(patterns, good)}
-    limit = int(min(1.0, fit_documents / n.sum()) * (2 ** 63 - 1))
+    limit = int(min(1.0, fit_documents / n.sum()) * 2 ** 62)
     drawn = voted.where(F.col("draw") <= limit).dropDuplicates(["draw"]).orderBy("draw").collect()
     target = np.array([posterior[tuple(r.votes)] for r in drawn])
     weight = np.where(target < 0.5, 0.5 / max(1e-9, (target < 0.5).mean()), 1.0)  # few texts are bad

@@ -52,16 +52,17 @@ def _shrunk(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     """Posterior ``mean`` and ``strength`` of each child, with its parent's mean as prior.
 
     The prior's strength comes from the spread of the children's good shares around their
-    parents (method of moments, between 2 and 1000 pages).
+    parents (method of moments, between 2 and 1000 pages), but a prior weighs no more than the pages that
+    the parent itself rests on.
     """
-    joined = children.join(parents.select(on, F.col("mean").alias("prior")), on)
+    joined = children.join(parents.select(on, F.col("mean").alias("prior"), F.col("strength").alias("most")), on)
     p, n = F.col("prior"), F.col("n")
     binomial = p * (1 - p)
     spread = F.sum(n * (F.col("good") / n - p) ** 2 - binomial) / F.sum((n - 1) * binomial)
     within = joined.agg(F.greatest(F.lit(0.001), F.least(F.lit(0.33), F.coalesce(spread, F.lit(0.1)))).alias("rho"))
-    return joined.crossJoin(F.broadcast(within)).withColumn("k", 1 / F.col("rho") - 1) \
+    return joined.crossJoin(F.broadcast(within)).withColumn("k", F.least(1 / F.col("rho") - 1, "most")) \
         .withColumn("mean", (F.col("good") + F.col("k") * p) / (n + F.col("k"))) \
-        .withColumn("strength", n + F.col("k")).drop("prior", "rho", "k")
+        .withColumn("strength", n + F.col("k")).drop("prior", "most", "rho", "k")
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -75,7 +76,8 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = counted.withColumns({"domain": domain, "suffix": suffix})
     total = [F.sum("good").alias("good"), F.sum("n").alias("n")]
     domains, suffixes = hosts.groupBy("domain", "suffix").agg(*total), hosts.groupBy("suffix").agg(*total)
-    everything = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("mean"), F.lit("").alias("top"))
+    everything = suffixes.agg(((F.sum("good") + 1) / (F.sum("n") + 2)).alias("mean"), (F.sum("n") + 2).alias("strength"),
+                              F.lit("").alias("top"))
     by_suffix = _shrunk(suffixes.withColumn("top", F.lit("")), everything, "top")
     by_domain = _shrunk(domains, by_suffix, "suffix")
     return _shrunk(hosts.drop("suffix"), by_domain, "domain").select(
