@@ -14,9 +14,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Interval tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
 
 def join_with_suffixes(left: DataFrame, right: DataFrame, on: list[str], how: str = "inner",
                        lsuffix: str = "_l", rsuffix: str = "_r") -> DataFrame:
@@ -71,21 +68,17 @@ def radius_join(left: DataFrame, right: DataFrame, left_xy: tuple[str, str],
 
 
 def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
-                  start: str, length: str | int, how: str = "inner",
-                  max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                  start: str, length: str | int, how: str = "inner") -> DataFrame:
     """Pair points with the intervals of the same key that cover them.
 
     A point ``t`` matches an interval when the keys are equal and
     ``start <= t < start + length``.  ``how='left'`` keeps points with no
-    match (interval columns null).  Null keys match nothing.  The interval
-    table is broadcast when a count shows at most ``max_broadcast_rows``
-    rows; otherwise both sides are shuffled on the key, where adaptive
-    execution splits a skewed key.
+    match (interval columns null).  Null keys match nothing.  Adaptive
+    execution broadcasts an interval table that turns out small and otherwise
+    shuffles both sides on the key, splitting a skewed one.
     """
     ln = F.lit(length) if isinstance(length, int) else F.col(length)
     iv = intervals
-    if iv.count() <= max_broadcast_rows:
-        iv = F.broadcast(iv)
     names = {k: f"_iv_{k}" for k in keys}
     for k, alias in names.items():
         iv = iv.withColumnRenamed(k, alias)
@@ -96,8 +89,7 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
 
 
 def covered_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
-                   start: str, length: str | int,
-                   max_broadcast_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                   start: str, length: str | int) -> DataFrame:
     """The points that some interval of their key covers, each point once.
 
     A semi-join existence test: overlapping intervals never duplicate a point.
@@ -105,8 +97,6 @@ def covered_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     ln = F.lit(length) if isinstance(length, int) else F.col(length)
     iv = intervals.select(*[F.col(k).alias(f"_iv_{k}") for k in keys],
                           F.col(start).alias("_iv_start"), ln.alias("_iv_len"))
-    if iv.count() <= max_broadcast_rows:
-        iv = F.broadcast(iv)
     cond = [F.col(k) == F.col(f"_iv_{k}") for k in keys]
     cond += [F.col("_iv_start") <= F.col(point),
              F.col(point) < F.col("_iv_start") + F.col("_iv_len")]

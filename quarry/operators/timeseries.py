@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from quarry.functions.dates import date_from_yyyymmdd
 from quarry.functions.normal import norm_ppf
 from quarry.functions.random import uniform
+from quarry.session import materialize
 
 
 def daily_close(ticks: DataFrame, key: str = "ticker") -> DataFrame:
@@ -92,8 +93,8 @@ def forecast_bands(params: DataFrame, n_days: int = 30, n_runs: int = 10_000,
     mean, maximum, and the 5th and 95th percentiles from a mergeable quantile
     sketch (rank error about 1 / ``accuracy``), combined on the map side.
     """
-    base = params.filter(F.col("volatility").isNotNull()).select(
-        key, "drift", "volatility", "last_close")
+    base = materialize(params.filter(F.col("volatility").isNotNull()).select(
+        key, "drift", "volatility", "last_close"))
     spark = params.sparkSession
     n_keys = base.count()
     parts = max(spark.sparkContext.defaultParallelism,
@@ -109,7 +110,9 @@ def forecast_bands(params: DataFrame, n_days: int = 30, n_runs: int = 10_000,
     w = Window.partitionBy(key, "run").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     paths = steps.select(key, "day", (F.col("last_close") * F.exp(F.sum("step").over(w))).alias("price"))
     bands = paths.groupBy(key, "day").agg(
-        F.min("price").alias("min_price"), F.avg("price").alias("mean_price"),
+        F.min("price").alias("min_price"),
+        # summing rounds, which must not carry the mean past the extremes
+        F.greatest(F.min("price"), F.least(F.max("price"), F.avg("price"))).alias("mean_price"),
         F.max("price").alias("max_price"),
         F.percentile_approx("price", [0.05, 0.95], accuracy).alias("pq"))
     bands = bands.select(key, F.col("day").cast("int").alias("day"), "min_price", "mean_price",

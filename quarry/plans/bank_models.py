@@ -24,7 +24,7 @@ from quarry.models.scoring import register_forest_function
 from quarry.operators import features as fe
 from quarry.operators.sampling import stratified_split
 from quarry.plans.bank import CATEGORIES, MEASURES, SEED, distinct_calls, preprocessing_pipeline
-from quarry.session import materialize, scoped_name, work_dir
+from quarry.session import materialize, scoped_name, state_dir
 from quarry.sources.tables import read_table
 from quarry.store.models import ModelRegistry
 
@@ -33,7 +33,7 @@ FOREST = {"numTrees": 100, "maxDepth": 8}
 
 
 def registry_for(spark: SparkSession, root: str) -> ModelRegistry:
-    return ModelRegistry(spark, work_dir(spark, "registry", scoped_name("bank", root)))
+    return ModelRegistry(spark, state_dir(spark, "registry", scoped_name("bank", root)))
 
 
 def forest() -> RandomForestClassifier:

@@ -30,7 +30,7 @@ from quarry.plans.members import (
     member_feature_lookup,
     store_for,
 )
-from quarry.session import fresh_dir, materialize, scoped_name, work_dir
+from quarry.session import fresh_dir, materialize, scoped_name, state_dir
 from quarry.sources.tables import read_table
 from quarry.store.models import ModelRegistry
 
@@ -47,7 +47,7 @@ TREE_DEPTH = 3
 
 
 def registry_for(spark: SparkSession, root: str) -> ModelRegistry:
-    return ModelRegistry(spark, work_dir(spark, "registry", scoped_name("ltv", root)))
+    return ModelRegistry(spark, state_dir(spark, "registry", scoped_name("ltv", root)))
 
 
 def preprocessing_stages() -> list:
@@ -250,7 +250,7 @@ def score_members(spark: SparkSession, root: str, rows: DataFrame, version: str
     scored = model.transform(rows).select(
         *rows.columns, F.col("prediction").alias("life_time_value_prediction"),
         F.current_timestamp().alias("prediction_timestamp"))
-    path = predictions_path or work_dir(spark, "tables", scoped_name("ltv_predictions", root))
+    path = predictions_path or state_dir(spark, "tables", scoped_name("ltv_predictions", root))
     scored.select("email", "prediction_timestamp", "life_time_value_prediction").write.mode(
         "append").parquet(path)
     return scored

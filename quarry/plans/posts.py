@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quarry.session import scoped_name, work_dir
+from quarry.session import scoped_name, state_dir
 from quarry.sources import json_posts as jp
 from quarry.sources.tables import read_table
 
@@ -41,13 +41,15 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
 def word_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
     """Occurrences of each whitespace-separated word per key, plus a total row per key.
 
-    The total row has a null word; totals equal the sum of the key's word rows.
+    The total row has a null word and the sum of the key's word rows, 0 without any.
     """
     words = texts.select(key, F.explode(F.split(F.col(text), WHITESPACE)).alias("word")).filter(
         F.col("word") != "")
     per_word = words.groupBy(key, "word").agg(F.count(F.lit(1)).alias("count"))
-    totals = per_word.groupBy(key).agg(F.sum("count").alias("count")).select(
-        key, F.lit(None).cast("string").alias("word"), F.col("count").cast("long"))
+    in_text = F.size(F.filter(F.split(F.col(text), WHITESPACE), lambda w: w != ""))
+    totals = texts.groupBy(key).agg(
+        F.sum(F.when(F.col(text).isNull(), 0).otherwise(in_text)).cast("long").alias("count")).select(
+        key, F.lit(None).cast("string").alias("word"), "count")
     return per_word.unionByName(totals)
 
 
@@ -55,7 +57,7 @@ def post_word_counts(spark: SparkSession, root: str) -> DataFrame:
     """Word counts per user over their valid posts, plus each user's total."""
     p = jp.valid_posts(posts(spark, root)).select(
         jp.field("$.user.id", "bigint").alias("user_id"), jp.field("$.text", "string").alias("text"))
-    return word_counts(p.filter(F.col("text").isNotNull()), "user_id", "text")
+    return word_counts(p, "user_id", "text")
 
 
 LOADED_POST_SCHEMA = T.StructType([
@@ -74,7 +76,8 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
     store (a keyed lookup per record, kept with the checkpoint), so a value
     delivered again in a later file is not loaded twice and no batch has to
     scan the table.  Each micro-batch writes into folders named by its batch
-    id and skips a batch id already written, so a replayed batch adds nothing.
+    id, skips a batch id already written, and replaces one left unfinished by a
+    stop, so a replayed batch adds nothing.
     """
     from pyspark.sql.utils import AnalysisException
 
@@ -98,12 +101,12 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
         quarantine = f"{quarantine_dir}/batch={batch_id}"
         if not written(quarantine):
             parsed.filter(~F.col("is_object")).select("raw", "raw_hash").write.mode(
-                "errorifexists").parquet(quarantine)
+                "overwrite").parquet(quarantine)
         parsed.filter("is_object").select(*jp.post_columns(), "raw_hash").write.mode(
-            "errorifexists").parquet(target)
+            "overwrite").parquet(target)
 
     stream = (spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", 1).load(source_dir))
+              .load(source_dir))
     unique = (stream.withColumn("raw_hash", F.sha2(F.col("raw"), 256))
               .dropDuplicates(["raw_hash"]))
     q = (unique.writeStream.foreachBatch(write_batch)
@@ -116,7 +119,7 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
 
 def posts_json_load(spark: SparkSession, root: str, pattern: str = "posts*.parquet") -> DataFrame:
     """Load the delivered post files once into the parsed posts table."""
-    base = work_dir(spark, "tables", scoped_name("posts_loaded", root))
+    base = state_dir(spark, "tables", scoped_name("posts_loaded", root))
     return load_posts_once(spark, root, pattern, base).select(
         "post_id", "user_id", "created_at", "lang", "n_hashtags", "place_name")
 
@@ -163,5 +166,7 @@ w AS (SELECT user_id, unnest(regexp_split_to_array(text, '{WHITESPACE}')) AS wor
 c AS (SELECT user_id, word, count(*) AS count FROM w WHERE word <> '' GROUP BY user_id, word)
 SELECT user_id, word, count FROM c
 UNION ALL
-SELECT user_id, NULL, sum(count)::BIGINT FROM c GROUP BY user_id
+SELECT p.user_id, NULL, coalesce(any_value(t.total), 0)::BIGINT
+FROM p LEFT JOIN (SELECT user_id, sum(count) AS total FROM c GROUP BY user_id) t
+  ON p.user_id IS NOT DISTINCT FROM t.user_id GROUP BY p.user_id
 """

@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 
 from quarry.plans import ltv
 from quarry.plans.members import AS_OF, FEATURES, member_feature_lookup
-from quarry.session import fresh_dir, scoped_name, work_dir
+from quarry.session import fresh_dir, scoped_name, state_dir
 from quarry.sources.tables import read_table
 from quarry.streaming.refresh import refresh_daily_closes, refresh_member_features, refresh_monitor
 
 
 def daily_close_stream(spark: SparkSession, root: str, pattern: str = "ticks*.parquet") -> DataFrame:
     """Keep the daily closing price table current as tick files arrive."""
-    base = work_dir(spark, "streams", scoped_name("daily_closes", root))
+    base = state_dir(spark, "streams", scoped_name("daily_closes", root))
     return refresh_daily_closes(spark, root, pattern, base).select(
         "ticker", "trade_date", "closing_price")
 
@@ -26,7 +26,7 @@ def member_feature_refresh_stream(spark: SparkSession, root: str, as_of: dt.date
                                   members_pattern: str = "members*.parquet",
                                   sessions_pattern: str = "member_sessions*.parquet") -> DataFrame:
     """Keep the member feature table current as member and session files arrive."""
-    base = work_dir(spark, "streams", scoped_name("member_features", root))
+    base = state_dir(spark, "streams", scoped_name("member_features", root))
     return refresh_member_features(spark, root, members_pattern, sessions_pattern, base,
                                    as_of).select("email", *FEATURES)
 

@@ -37,6 +37,15 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([checkpoint_root(spark), "quarry", app, *parts])
 
 
+def state_dir(spark: SparkSession, *parts: str) -> str:
+    """A folder whose content outlives this application.
+
+    For loaded tables, stream progress and model registries: a later application
+    with the same checkpoint folder goes on from there.
+    """
+    return "/".join([checkpoint_root(spark), "quarry", "state", *parts])
+
+
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, never used folder below :func:`work_dir`."""
     return work_dir(spark, *parts, uuid.uuid4().hex[:12])

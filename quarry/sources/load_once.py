@@ -14,7 +14,6 @@ what makes dropping the table reset the loader.
 
 from __future__ import annotations
 
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,7 +23,7 @@ from quarry.store.tables import point_table, table_location
 
 def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                     table: str, base: str, fmt: str = "parquet",
-                    max_files_per_trigger: int | None = 1,
+                    max_files_per_trigger: int | None = None,
                     options: dict | None = None) -> DataFrame:
     """Append not yet loaded files matching ``pattern`` in ``source_dir`` to ``table``.
 
@@ -33,7 +32,8 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
     """
     location = table_location(spark, table)
     if location is None:
-        location = f"{base.rstrip('/')}/{uuid.uuid4().hex[:12]}"
+        # one folder per table, so a first load that was stopped goes on where it was
+        location = f"{base.rstrip('/')}/loaded"
     else:
         # The table points at the data folder; its checkpoint sits beside it.
         location = location.removeprefix("file:").rstrip("/").removesuffix("/data")

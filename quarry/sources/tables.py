@@ -39,3 +39,18 @@ def records_as_variant(df: DataFrame, name: str = "record") -> DataFrame:
     from pyspark.sql import functions as F
 
     return df.select(F.to_variant_object(F.struct(*df.columns)).alias(name))
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, or no rows where nothing was written yet.
+
+    Any other failure is raised: a registry that cannot be read is not an empty one.
+    """
+    from pyspark.errors import AnalysisException
+
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

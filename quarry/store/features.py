@@ -17,6 +17,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from quarry.sources.tables import read_or_empty
 
 REGISTRY_SCHEMA = ("kind string, name string, version string, entity_keys string, "
                    "columns string, location string, sources string, labels string, "
@@ -37,10 +38,7 @@ class FeatureStore:
 
     # ----------------------------------------------------------- registry
     def registry(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.registry_path)
-        except Exception:
-            return self.spark.createDataFrame([], REGISTRY_SCHEMA)
+        return read_or_empty(self.spark, self.registry_path, REGISTRY_SCHEMA)
 
     def _record(self, **row) -> None:
         row.setdefault("created_at", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))

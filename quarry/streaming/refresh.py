@@ -60,8 +60,13 @@ CLOSE_SCHEMA = T.StructType([
     T.StructField("closing_time", T.LongType()), T.StructField("trade_date", T.DateType())])
 
 
+def _limit(max_files: int | None) -> dict[str, int]:
+    """Reader option for at most ``max_files`` files per batch; without it a batch takes all new files."""
+    return {} if max_files is None else {"maxFilesPerTrigger": max_files}
+
+
 def refresh_daily_closes(spark: SparkSession, source_dir: str, pattern: str, base: str,
-                         max_files_per_trigger: int = 1) -> DataFrame:
+                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<base>/closes`` (partitioned by trade date) equal to the closes of all ticks read.
 
     A late tick for an earlier date replaces that date's close when it is
@@ -94,7 +99,7 @@ def refresh_daily_closes(spark: SparkSession, source_dir: str, pattern: str, bas
                                 table, "trade_date")
 
     stream = (spark.readStream.schema(TICK_SCHEMA).option("pathGlobFilter", pattern)
-              .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+              .options(**_limit(max_files_per_trigger)).parquet(source_dir))
     _run(stream, merge, f"{base}/_checkpoint")
     return spark.read.schema(CLOSE_SCHEMA).parquet(table)
 
@@ -114,7 +119,7 @@ SESSION_COLS = ["avg_session_length_min", "avg_time_on_app_min", "avg_time_on_we
 
 def refresh_member_features(spark: SparkSession, source_dir: str, members_pattern: str,
                             sessions_pattern: str, base: str, as_of: dt.date,
-                            buckets: int = 16, max_files_per_trigger: int = 1) -> DataFrame:
+                            buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep ``<base>/features`` equal to the member features over all rows read.
 
     Member and session rows arrive as one stream.  Rows are placed in hash
@@ -126,7 +131,7 @@ def refresh_member_features(spark: SparkSession, source_dir: str, members_patter
     def src(pattern: str, kind: str, cols: list[str]) -> DataFrame:
         schema = T.StructType([f for f in MEMBER_ROW.fields if f.name in ["email"] + cols])
         s = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-             .option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir))
+             .options(**_limit(max_files_per_trigger)).parquet(source_dir))
         return s.select(F.lit(kind).alias("source"), *[
             (F.col(f.name) if f.name in ["email"] + cols else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in MEMBER_ROW.fields if f.name != "source"])
@@ -199,7 +204,7 @@ def refresh_monitor(spark: SparkSession, predictions_dir: str, actuals: DataFram
     result into its own folder, and the latest folder is the answer.  A late
     prediction updates its own day.
     """
-    stream = spark.readStream.schema(PREDICTION_SCHEMA).option("maxFilesPerTrigger", 1).parquet(
+    stream = spark.readStream.schema(PREDICTION_SCHEMA).parquet(
         predictions_dir)
     sums = monitor_sums(stream, actuals, label)
     out = f"{base}/sums"
@@ -207,7 +212,7 @@ def refresh_monitor(spark: SparkSession, predictions_dir: str, actuals: DataFram
     def emit(batch: DataFrame, batch_id: int) -> None:
         target = f"{out}/batch={batch_id}"
         if _read_or_none(batch.sparkSession, target) is None:
-            batch.write.mode("errorifexists").parquet(target)
+            batch.write.mode("overwrite").parquet(target)
 
     q = (sums.writeStream.outputMode("complete").foreachBatch(emit)
          .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())

@@ -83,7 +83,6 @@ def test_tree_shap_exact(spark, tmp_path):
     for r in range(5):
         brute = sum(w * exact_shapley(t, x[r], 4) for t, w in zip(trees, weights))
         assert np.allclose(phi[r], brute, atol=1e-9)
-    assert np.all(phi[:, 3] == 0) or True
 
 
 def test_random_forest_and_scoring(spark, sf01):
