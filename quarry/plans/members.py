@@ -150,6 +150,35 @@ def ltv_training_dataset(spark: SparkSession, root: str, version: str = "v1") ->
     return ds.select("email", "life_time_value", "year_month", *FEATURES)
 
 
+def member_value_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly report of customer value: members, those who joined that month, value and its change.
+
+    ``year_month`` is a year and a month number with or without a leading zero; any other text
+    counts under a null month.  ``change`` compares the mean with the calendar month before.
+    """
+    digits = F.when(F.col("year_month").rlike(r"^[0-9]{4}(0?[1-9]|1[0-2])\z"), F.col("year_month"))
+    month = F.make_date(F.substring(digits, 1, 4).cast("int"), F.substring(digits, 5, 2).cast("int"), F.lit(1))
+    joined = members(spark, root).select("email", F.trunc("member_join_date", "month").alias("joined"))
+    months = read_table(spark, root, "member_value").withColumn("month", month).join(joined, "email", "left") \
+        .groupBy("month").agg(
+            F.count("*").alias("n_members"), F.count_if(F.col("joined") == F.col("month")).alias("n_new"),
+            F.sum("life_time_value").alias("total_value"), F.avg("life_time_value").alias("mean_value"))
+    before = months.select(F.add_months("month", 1).alias("month"), F.col("mean_value").alias("mean_before"))
+    return months.join(before, "month", "left") \
+        .withColumn("change", F.col("mean_value") - F.col("mean_before")).drop("mean_before")
+
+
+VALUE_BY_MONTH_SQL = r"""
+WITH v AS (SELECT email, life_time_value AS x, CASE WHEN regexp_full_match(year_month, '[0-9]{4}(0?[1-9]|1[0-2])')
+             THEN make_date(year_month[1:4]::INT, year_month[5:]::INT, 1) END AS month FROM member_value),
+m AS (SELECT email, any_value(date_trunc('month', member_join_date)) AS joined FROM members GROUP BY email),
+g AS (SELECT month, count(*) AS n, count(*) FILTER (joined = month) AS new, sum(x) AS total, avg(x) AS mean
+      FROM v LEFT JOIN m USING (email) GROUP BY month)
+SELECT g.month, g.n, g.new, g.total, g.mean, g.mean - b.mean
+FROM g LEFT JOIN g b ON b.month = g.month - INTERVAL 1 MONTH
+"""
+
+
 def ltv_feature_drift(spark: SparkSession, root: str) -> DataFrame:
     """Drift of each feature from the 2024 rows (baseline) to the other rows."""
     ds = ltv_training_dataset(spark, root).withColumn(

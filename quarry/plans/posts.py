@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.functions.dates import parse_post_time
 from quarry.session import scoped_name, state_dir
 from quarry.sources import json_posts as jp
 from quarry.sources.tables import read_table
@@ -38,6 +39,20 @@ def hashtag_counts(spark: SparkSession, root: str) -> DataFrame:
                                        F.count_distinct("user_id").alias("n_users"))
 
 
+def posts_by_hashtag(spark: SparkSession, root: str, hashtag: str = "nutrition") -> DataFrame:
+    """Posts that carry a hashtag, whatever its case, to follow a topic.
+
+    One row per distinct valid post, with author, time, text and all its hashtags in order.
+    """
+    tags = F.transform(jp.field("$.entities.hashtags", "array<variant>"),
+                       lambda tag: F.try_variant_get(tag, "$.text", "string"))
+    return jp.valid_posts(posts(spark, root)).select(
+        jp.field("$.id", "bigint").alias("post_id"), jp.field("$.user.id", "string").alias("user_id"),
+        parse_post_time(jp.field("$.created_at", "string")).alias("created_at"),
+        jp.field("$.text", "string").alias("text"), tags.alias("hashtags")) \
+        .where(F.exists("hashtags", lambda tag: F.lower(tag) == F.lower(F.lit(hashtag))))
+
+
 def word_counts(texts: DataFrame, key: str, text: str) -> DataFrame:
     """Occurrences of each whitespace-separated word per key, plus a total row per key.
 
@@ -152,6 +167,13 @@ WHERE i < coalesce(json_array_length(raw, '$.entities.hashtags'), 0)
 
 POST_HASHTAGS_SQL = _HASHTAGS
 
+NUTRITION_POSTS_SQL = f"""
+WITH t AS (SELECT post_id, user_id, list(hashtag_text ORDER BY position) AS hashtags
+           FROM ({_HASHTAGS}) h GROUP BY post_id, user_id)
+SELECT post_id, user_id, hashtags FROM t
+WHERE list_contains(list_transform(hashtags, lambda x: lower(x)), 'nutrition')
+"""
+
 HASHTAG_COUNTS_SQL = f"""
 SELECT lower(hashtag_text) AS hashtag, count(DISTINCT post_id) AS n_posts,
        count(DISTINCT user_id) AS n_users

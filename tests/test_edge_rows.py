@@ -3,11 +3,13 @@
 import datetime as dt
 
 import pytest
+from helpers import check_against_sql
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import timestamp_from_codes
 from quarry.operators.retrieval import top_k_cosine
 from quarry.operators.timeseries import forecast_bands
+from quarry.plans import members, posts
 from quarry.plans.posts import word_counts
 from quarry.session import fresh_dir
 from quarry.sources.load_once import load_files_once
@@ -61,3 +63,11 @@ def test_only_a_missing_registry_is_empty(spark, scratch):
         f.write("no table")
     with pytest.raises(Exception, match="broken"):
         read_or_empty(spark, f"{scratch}/broken", "id long").count()
+
+
+def test_posts_by_hashtag_and_value_by_month(spark, sf01):
+    def posts_with_tag(spark, root):
+        return posts.posts_by_hashtag(spark, root).select("post_id", "user_id", "hashtags")
+
+    assert check_against_sql(spark, sf01, posts_with_tag, posts.NUTRITION_POSTS_SQL, 1).count() > 0
+    check_against_sql(spark, sf01, members.member_value_by_month, members.VALUE_BY_MONTH_SQL, 1)
