@@ -4,7 +4,8 @@ Spherical k-means centres, fitted on a bounded sample, divide the vectors into c
 vector belongs to the cell of its nearest centre and visits every other cell that may hold
 a partner: if x belongs to centre c and lies within distance d of y, then for each centre b,
 y.b - y.c <= d |b - c|.  So every pair above the threshold meets in the home cell of each
-of its members, where blocks of vectors are multiplied.
+of its members, where blocks of vectors are multiplied.  Vectors without clear clusters visit
+most cells; the result stays exact, at a cost that then grows faster than their number.
 """
 
 from __future__ import annotations
@@ -17,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import connected_components, group_bounds, in_blocks, local_roots, saved, whole_groups
+from quarry.llm.shared import connected_components, group_bounds, local_roots, saved
 from quarry.sources.tables import read_table
 
 #: Most vectors used to fit the centres, and most centres; both are broadcast.
 FIT_VECTORS, MAX_CELLS = 20_000, 1024
-#: Vectors per cell aimed at.
-CELL_VECTORS = 2000
+#: Vectors per cell aimed at, and most that a task holds at home at once.
+CELL_VECTORS, HOME_VECTORS = 6000, 8192
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -65,34 +66,82 @@ def _cells(vectors: DataFrame, centres: np.ndarray, threshold: float) -> DataFra
         assign, "node long, embedding array<float>, copies long, cell long, home boolean")
 
 
-def _links(dealt: DataFrame, threshold: float) -> DataFrame:
-    """Per vector and group: linked vectors counted at home, and one link towards its component."""
-    group = ["cell", "left", "right"]
+class _HomeBlock:
+    """Vectors at home in one block of a cell, compared with each other and with passing visitors."""
+
+    def __init__(self, threshold: float):
+        self.threshold, self.parts, self.vectors = threshold, [], None
+
+    def seal(self) -> None:
+        """All home vectors are here: compare them with each other."""
+        if self.vectors is None:
+            table = pa.Table.from_batches(self.parts)
+            self.vectors = _matrix(table.column("embedding").combine_chunks())
+            self.node, self.copies = (table.column(c).to_numpy() for c in ("node", "copies"))
+            self.count, self.root = np.zeros(len(self.node), dtype=np.int64), np.arange(len(self.node))
+            for at in range(0, len(self.node), 512):
+                self._meet(self.vectors[at:at + 512], self.copies[at:at + 512], at)
+
+    def visit(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Visitors with a partner, and one such partner of each."""
+        self.seal()
+        hit, first = self._meet(_matrix(batch.column("embedding")), batch.column("copies").to_numpy())
+        return batch.column("node").to_numpy()[hit], self.node[first]
+
+    def _meet(self, others: np.ndarray, copies: np.ndarray, at: int | None = None) -> tuple[np.ndarray, np.ndarray]:
+        near = others @ self.vectors.T >= self.threshold
+        if at is not None:
+            near[np.arange(len(near)), np.arange(at, at + len(near))] = False
+        self.count += copies @ near
+        hit = np.flatnonzero(near.any(axis=1))
+        first = near[hit].argmax(axis=1)
+        other, home = np.nonzero(near[hit])
+        old = np.flatnonzero(self.root != np.arange(len(self.root)))
+        links = [(first[other], home), (old, self.root[old])] + ([(hit + at, first)] if at is not None else [])
+        self.root = local_roots(len(self.root), *map(np.concatenate, zip(*links)))
+        return hit, first
+
+
+def _links(visits: DataFrame, threshold: float) -> DataFrame:
+    """Per vector: linked vectors counted at home, and links that connect its component.
+
+    A cell's home vectors are cut into blocks of bounded size; everything else in the cell
+    streams past each block.  A pair is counted at both its homes, once for each member.
+    """
+    blocks = visits.where("home").groupBy("cell").agg(F.ceil(F.count("*") / HOME_VECTORS).cast("int").alias("blocks"))
+    own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    dealt = visits.join(F.broadcast(blocks), "cell") \
+        .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))) \
+        .select("cell", "block", (~(F.col("home") & (own == F.col("block")))).cast("int").alias("visitor"),
+                "node", "embedding", "copies")
+    order = ["cell", "block", "visitor"]
+
+    def rows(node: np.ndarray, links: np.ndarray, other: np.ndarray) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (node, links, other)],
+                                          names=["node", "links", "other"])
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in whole_groups(batches, group):
-            bounds = group_bounds(table, group)
+        key, home = None, None
+        for batch in batches:
+            bounds = group_bounds(pa.Table.from_batches([batch]), order)
             for start, stop in zip(bounds, bounds[1:]):
-                part = table.slice(start, stop - start)
-                vectors = _matrix(part.column("embedding").combine_chunks())
-                node, copies, home, block = (part.column(c).to_numpy() for c in ("node", "copies", "home", "block"))
-                crossing = part.column("left")[0].as_py() != part.column("right")[0].as_py()
-                count, root = np.zeros(len(node), dtype=np.int64), np.arange(len(node))
-                for at in range(0, len(node), 512):
-                    near = vectors[at:at + 512] @ vectors.T >= threshold
-                    near[np.arange(len(near)), np.arange(at, at + len(near))] = False
-                    if crossing:
-                        near &= block[at:at + 512, None] != block
-                    count[at:at + 512] = near @ copies
-                    a, b = np.nonzero(near)
-                    old = np.flatnonzero(root != np.arange(len(root)))
-                    root = local_roots(len(node), np.append(old, a + at), np.append(root[old], b))
-                hit = np.flatnonzero((count > 0) | (root != np.arange(len(root))))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(node[hit]), pa.array(np.where(home, count, 0)[hit]), pa.array(node[root[hit]])],
-                    names=["node", "links", "other"])
-
-    return dealt.repartition(*group).sortWithinPartitions(*group) \
+                cell, block, visitor = (batch.column(c)[int(start)].as_py() for c in order)
+                if (cell, block) != key:
+                    if home and home.parts:
+                        home.seal()
+                        yield rows(home.node, home.count, home.node[home.root])
+                    key, home = (cell, block), _HomeBlock(threshold)
+                if not visitor:
+                    home.parts.append(batch.slice(start, stop - start))
+                elif home.parts:
+                    for at in range(start, stop, 512):
+                        node, other = home.visit(batch.slice(at, min(512, stop - at)))
+                        yield rows(node, np.zeros(len(node)), other)
+        if home and home.parts:
+            home.seal()
+            yield rows(home.node, home.count, home.node[home.root])
+
+    return dealt.repartition("cell", "block").sortWithinPartitions(*order) \
         .mapInArrow(compare, "node long, links long, other long")
 
 
@@ -121,7 +170,7 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     sample = distinct.where(share).select("embedding").limit(2 * FIT_VECTORS).toArrow().column(0).combine_chunks()
     centres = fit_centres(_matrix(sample), min(MAX_CELLS, 1 + n // CELL_VECTORS)) if len(sample) \
         else np.eye(1, lengths.n)
-    found = saved(_links(in_blocks(_cells(distinct, centres, threshold), "cell", "node"), threshold), "vector_links")
+    found = saved(_links(_cells(distinct, centres, threshold), threshold), "vector_links")
     components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
     counts = found.groupBy("node").agg(F.sum("links").alias("links"))
     named = distinct.join(counts, "node", "left").join(components, "node", "left").select(

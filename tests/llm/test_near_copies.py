@@ -59,7 +59,7 @@ def test_components_of_a_long_chain(spark):
 
 def test_near_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_dedup, "CELL_VECTORS", 40)
-    monkeypatch.setattr(shared.in_blocks, "__defaults__", (32,))
+    monkeypatch.setattr(vector_dedup, "HOME_VECTORS", 16)
     draw = np.random.default_rng(0)
     centres = draw.normal(size=(5, 8))
     data = (centres[draw.integers(0, 5, 300)] + 0.25 * draw.normal(size=(300, 8))).astype(np.float32)
