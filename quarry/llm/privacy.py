@@ -71,7 +71,7 @@ def personal_data(text: str | None) -> list[tuple[int, int, int]]:
         return []
     found = [(a, b, 0) for a, b in _emails(text)] if "@" in text else []
     found += [(*m.span(), 1) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) < 4 and int(p) <= 255 for p in m[0].split("."))]
+              if all(len(d := p.lstrip("0")) < 4 and int(d or 0) <= 255 for p in m[0].split("."))]
     for m in _CARD.finditer(text):
         digits = _DIGITS.sub("", m[0]) if m.end() - m.start() >= 14 else ""
         if 14 <= len(digits) <= 19 and _luhn(digits):

@@ -24,8 +24,7 @@ TWO_LABEL_SUFFIXES = ("ac.uk", "co.uk", "gov.uk", "org.uk", "co.jp", "com.au", "
 
 def url_parts(url: Column) -> tuple[Column, Column]:
     """Host (lower case) and path of a URL; both empty for a null URL or one without ``://``."""
-    rest = F.when(F.instr(url, "://") > 0, F.substring_index(url, "#", 1)).otherwise("")
-    rest = F.regexp_extract(F.coalesce(rest, F.lit("")), r"(?s)^.*?://([^?]*)", 1)
+    rest = F.coalesce(F.regexp_extract(url, r"(?s)^.*?://([^?#]*)", 1), F.lit(""))
     host = F.substring_index(rest, "/", 1)
     lower = F.translate(host, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
     return lower, F.substring(rest, F.length(host) + 1, 1 << 30)
@@ -59,10 +58,10 @@ def _shrunk(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     p, n = F.col("prior"), F.col("n")
     binomial = p * (1 - p)
     spread = F.sum(n * (F.col("good") / n - p) ** 2 - binomial) / F.sum((n - 1) * binomial)
-    within = joined.agg(F.greatest(F.lit(0.001), F.least(F.lit(0.33), F.coalesce(spread, F.lit(0.1)))).alias("rho"))
-    return joined.crossJoin(F.broadcast(within)).withColumn("k", F.least(1 / F.col("rho") - 1, "most")) \
+    rho = joined.agg(F.greatest(F.lit(0.001), F.least(F.lit(0.33), F.coalesce(spread, F.lit(0.1))))).scalar()
+    return joined.withColumn("k", F.least(1 / rho - 1, "most")) \
         .withColumn("mean", (F.col("good") + F.col("k") * p) / (n + F.col("k"))) \
-        .withColumn("strength", n + F.col("k")).drop("prior", "most", "rho", "k")
+        .withColumn("strength", n + F.col("k")).drop("prior", "most", "k")
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:

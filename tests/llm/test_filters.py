@@ -69,7 +69,8 @@ def test_quality_counts(spark, odd_docs, no_docs):
 
 def test_url_rules_and_reputation(spark):
     urls = {1: "https://A.example.ORG/es/1?x#y", 2: "http://shop.example.org/en/19", 3: "http://x.org/a", 4: "http://x.org",
-            5: "no url", 6: None, 7: "http://bad.net/p#://z/q", 8: "http://fine.net?q=/x", 9: "ftp://rare.net/"}
+            5: "no url", 6: None, 7: "http://bad.net/p#://z/q", 8: "http://fine.net?q=/x", 9: "ftp://rare.net/",
+            10: "a#b://Late.net/c?d"}
     pages = spark.createDataFrame([(k, v, "h") for k, v in urls.items()], "page_id long, url string, host string")
     outcomes = spark.createDataFrame([("bad.net", 0)] * 60 + [("fine.net", 1)] * 60 + [("rare.net", 0)], "host string, good int")
     got = {r.page_id: (r.host, r.path, r.rule, r.verdict) for r in url_reputation.judge_urls(pages, outcomes).collect()}
@@ -77,7 +78,7 @@ def test_url_rules_and_reputation(spark):
         1: ("a.example.org", "/es/1", "example.org/es/", "block"), 2: ("shop.example.org", "/en/19", "example.org/en/1", "block"),
         3: ("x.org", "/a", "org/", "allow"), 4: ("x.org", "", None, "allow"), 5: ("", "", None, "allow"),
         6: ("", "", None, "allow"), 7: ("bad.net", "/p", None, "block"), 8: ("fine.net", "", None, "allow"),
-        9: ("rare.net", "/", None, "allow")}
+        9: ("rare.net", "/", None, "allow"), 10: ("late.net", "/c", None, "allow")}
     assert url_reputation.judge_urls(pages, outcomes.where("good > 1")).count() == len(urls)
 
 
@@ -87,6 +88,7 @@ def test_personal_data_patterns():
     found = [(privacy.KINDS[k], text[a:b]) for a, b, k in privacy.personal_data(text)]
     assert found == [("email", "a.b@c-d.example.com"), ("ip", "10.0.0.255"), ("card", "4111 1111 1111 1111"),
                      ("phone", "+1 (555) 010-9999")]
+    assert privacy.personal_data("0" * 5000 + "1.2.3.4")[0][:2] == (0, 5007)
     assert privacy.personal_data(None) == privacy.personal_data("") == []
     assert len(privacy.personal_data("9" * 100_000 + "@" * 1000)) == 0
 
