@@ -4,9 +4,14 @@ classifier families on shared folds."""
 
 from __future__ import annotations
 
+import json
 import uuid
+from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import (
     DecisionTreeClassifier,
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.random import uniform
+from quarry.functions.udfs import score_with_loader
 from quarry.models.scoring import register_forest_function
 from quarry.operators import features as fe
 from quarry.operators.sampling import stratified_split
@@ -113,6 +119,48 @@ def bank_model_scoring(spark: SparkSession, root: str, function_name: str = "ban
     return scored.select("call_id", "s.prob_no", "s.prob_yes", "s.predicted_class")
 
 
+def long_call_model(content: bytes) -> Callable[[pd.DataFrame], tuple[pd.Series, pd.Series]]:
+    """Label and score from a call's length and housing loan, with the weights a file holds."""
+    weights = json.loads(content)
+
+    def predict(calls: pd.DataFrame) -> tuple[pd.Series, pd.Series]:
+        total = weights["a"] + weights["b"] * calls["duration"] / 300 + weights["c"] * (calls["housing"] == "yes")
+        p = 1 / (1 + np.exp(-total))
+        return pd.Series(np.where(p > 0.5, "yes", "no")), p.where(p > 0.5, 1 - p)
+
+    return predict
+
+
+def bank_caller_model_scoring(spark: SparkSession, root: str,
+                              model_file: str = str(Path(__file__).parents[1] / "models" / "long_calls.json"),
+                              load: Callable = long_call_model, columns: Sequence[str] = ("duration", "housing"),
+                              ) -> DataFrame:
+    """Label and score every delivered call with a model that the caller brings.
+
+    ``load`` turns the content of ``model_file`` into a function from a frame of ``columns`` to
+    labels and scores; it runs once per task.  A missing column fails before any row is scored.
+    """
+    calls = read_table(spark, root, "bank_calls")
+    if missing := set(columns).difference(calls.columns):
+        raise ValueError(f"bank_calls lacks the model's columns {sorted(missing)}")
+    content = Path(model_file).read_bytes()
+
+    def score(predict: Callable, batch: pd.DataFrame) -> pd.DataFrame:
+        labels, scores = predict(batch[list(columns)])
+        return pd.DataFrame({"call_id": batch["call_id"].to_numpy(), "prediction_label": np.asarray(labels),
+                             "prediction_score": np.asarray(scores)})
+
+    return score_with_loader(calls.select("call_id", *columns), lambda: load(content), score,
+                             "call_id long, prediction_label string, prediction_score double")
+
+
+LONG_CALL_SCORES_SQL = """
+WITH p AS (SELECT call_id, 1 / (1 + exp(-(-3 + duration / 300 - 0.5 * (housing = 'yes')::INT))) AS p FROM bank_calls)
+SELECT call_id, CASE WHEN p > 0.5 THEN 'yes' ELSE 'no' END AS prediction_label, greatest(p, 1 - p) AS prediction_score
+FROM p
+"""
+
+
 def dummy_terms() -> tuple[Pipeline, list[str]]:
     return Pipeline(stages=[
         fe.VocabularyOneHotEncoder(inputCols=CATEGORIES, dropFirst=True, dropInput=False,
