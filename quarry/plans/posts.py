@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 from quarry.functions.dates import parse_post_time
 from quarry.session import scoped_name, state_dir
 from quarry.sources import json_posts as jp
+from quarry.sources.load_once import load_files_once
 from quarry.sources.tables import read_table
 
 # The characters Python's str.split() treats as whitespace, as a regex class
@@ -139,6 +140,24 @@ def posts_json_load(spark: SparkSession, root: str, pattern: str = "posts*.parqu
         "post_id", "user_id", "created_at", "lang", "n_hashtags", "place_name")
 
 
+def load_post_arrays(spark: SparkSession, folder: str, table: str, pattern: str = "*") -> DataFrame:
+    """Append the posts of new files to ``table``, where each file holds one JSON array of posts.
+
+    Files loaded before are skipped.  One row per element, repeats kept; ``raw`` is the element's
+    JSON text.  A file is read by one task, since an array may span lines.
+    """
+    def elements(files: DataFrame) -> DataFrame:
+        raw = files.select(F.explode(F.from_json("value", "array<string>")).alias("raw"))
+        return raw.withColumn("v", F.try_parse_json("raw")).select(
+            jp.field("$.id", "bigint").alias("post_id"), jp.field("$.user.id", "string").alias("user_id"),
+            jp.field("$.text", "string").alias("text"), "raw")
+
+    return load_files_once(spark, folder, pattern, T.StructType([T.StructField("value", T.StringType())]), table,
+                           state_dir(spark, "tables", table), fmt="text", options={"wholetext": True,
+                                                                                "recursiveFileLookup": True},
+                           transform=elements)
+
+
 # ----------------------------------------------- the same results stated in SQL
 
 _VALID = """SELECT DISTINCT raw FROM posts

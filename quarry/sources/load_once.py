@@ -14,6 +14,7 @@ what makes dropping the table reset the loader.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -24,10 +25,12 @@ from quarry.store.tables import point_table, table_location
 def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                     table: str, base: str, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None,
-                    options: dict | None = None) -> DataFrame:
+                    options: dict | None = None,
+                    transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Append not yet loaded files matching ``pattern`` in ``source_dir`` to ``table``.
 
-    Files are read with the declared ``schema``.  The table is created on the
+    Files are read with the declared ``schema``; ``transform`` turns their rows into the
+    table's, without aggregating.  The table is created on the
     first run below ``base``.  Returns the table.
     """
     location = table_location(spark, table)
@@ -42,7 +45,7 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    stream = reader.load(source_dir)
+    stream = transform(reader.load(source_dir))
     query = (stream.writeStream.format("parquet")
              .option("checkpointLocation", f"{location}/_checkpoint")
              .trigger(availableNow=True)

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["bank_calls", "campaign_spend", "card_holders", "card_transactions", "daily_prices",
+TABLES = ["passengers", "bank_calls", "campaign_spend", "card_holders", "card_transactions", "daily_prices",
           "member_sessions", "member_value", "members", "posts", "terminals", "ticks",
           "weather_readings", "embeddings", "documents"]
 

@@ -8,7 +8,7 @@ import pandas as pd
 import pytest
 from helpers import check_against_sql
 
-from quarry.plans import bank_models, passengers, trained
+from quarry.plans import bank_models, passengers, posts, trained
 
 
 def test_wine_runs_reach_the_optimum(spark, sf01):
@@ -70,3 +70,14 @@ def test_passenger_files(spark, scratch):
         got = [tuple(r) for r in passengers.load_passengers(spark, scratch, "passengers_made_up").orderBy("passenger_id").collect()]
         assert got == [(1, 3, "0", 'Doe, "Jo"\r\nJr', " f ", None, 7.25, "", "Malmö"),
                        (2, None, "1", None, "m", 0.5, None, "S", None)]
+
+
+def test_post_arrays_load_once(spark, scratch):
+    # made-up posts
+    Path(scratch, "a.json").write_text('[{"id": 1, "user": {"id": 7}, "text": " \\u00e9\\n"},\n\n {"id": 1, "user": {"id": "7"}}]')
+    Path(scratch, "b.json").write_text("[]")
+    first = posts.load_post_arrays(spark, scratch, "posts_made_up").collect()
+    assert sorted(tuple(r)[:3] for r in first if r.text) == [(1, "7", " é\n")] and len(first) == 2
+    Path(scratch, "c.json").write_text('[{"id": 2}]')
+    again = posts.load_post_arrays(spark, scratch, "posts_made_up").collect()
+    assert sorted(r.post_id for r in again) == [1, 1, 2]
