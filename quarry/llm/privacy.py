@@ -13,6 +13,8 @@ of what naming e would tell.  Terms above a threshold are sanitised wherever the
 from __future__ import annotations
 
 import re
+import zlib
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +42,8 @@ _WORD = re.compile(r"[^\W\d_]{4,}")
 _DIGITS = re.compile(r"[^0-9]+")
 #: Filter bits that stand for candidate terms; a fixed 2 MB, whatever the corpus.
 _FILTER_BITS = 1 << 24
+#: Words a task remembers or counts before it starts afresh.
+_MEMO_WORDS = 400_000
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -82,32 +86,86 @@ def personal_data(text: str | None) -> list[tuple[int, int, int]]:
 
 
 def _contexts(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, list[str]]]:
-    """Entity, hash of its surroundings and the words there."""
+    """Each entity of a text once, with a hash of its surroundings and the words there."""
+    near: dict[str, list[str]] = {}
     for start, end, _ in spans:
-        near = text[max(0, start - CONTEXT_CHARS):start] + "\n" + text[end:end + CONTEXT_CHARS]
-        words = sorted({w.lower() for w in _WORD.findall(near)})
+        near.setdefault(text[start:end].lower(), []).extend(
+            (text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]))
+    for entity, parts in near.items():
+        around = "\n".join(parts)
+        words = sorted({w.lower() for w in _WORD.findall(around)})
         if words:
-            yield text[start:end].lower(), xxhash.xxh64_intdigest(near) >> 1, words
+            yield entity, xxhash.xxh64_intdigest(around) >> 1, words
+
+
+def _term_bits(terms: DataFrame) -> np.ndarray | None:
+    """Bitmap over hashes of the column ``term``; None if there are no terms."""
+    bit = F.pmod(F.crc32("term"), F.lit(_FILTER_BITS)) + 1  # Spark's bitmaps count from 1
+    rows = terms.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")) \
+        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
+    bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
+    for r in rows:
+        bits[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(r.bits, dtype=np.uint8)
+    return bits if rows else None
+
+
+class _TermFilter:
+    """Picks a text's words whose hash is in a bitmap, so that tasks skip nearly all others."""
+
+    def __init__(self, bits: np.ndarray):
+        self.bits, self.known = bits, {}
+
+    def __call__(self, text: str | None) -> list[str]:
+        words = {w.lower() for w in set(_WORD.findall(text or ""))}
+        if len(self.known) > _MEMO_WORDS:
+            self.known.clear()
+        for w in words.difference(self.known):
+            h = zlib.crc32(w.encode()) % _FILTER_BITS
+            self.known[w] = bool(self.bits[h >> 3] >> (h & 7) & 1)
+        return [w for w in words if self.known[w]]
+
+
+def _text_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """``n_term``, the number of texts with each ``term`` in the bitmap, summed in the tasks first."""
+    shared = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chosen, n = _TermFilter(shared.value), Counter()
+
+        def counted() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64())],
+                                              names=["term", "n"])
+
+        for batch in batches:
+            for text in batch.column(0).to_pylist():
+                n.update(chosen(text))
+            if len(n) > _MEMO_WORDS:
+                yield counted()
+                n.clear()
+        yield counted()
+
+    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
 def revealing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of every term in ``docs`` that discloses an entity.
 
-    A term must stand by the entity in ``min_contexts`` different surroundings, so copies of one
-    text prove nothing.  All texts count towards the statistics.
+    A term must stand by the entity in ``min_contexts`` texts with different surroundings, so
+    copies of one text prove nothing.  All texts count towards the statistics.  An entity that
+    every text names cannot be disclosed.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r for t in batch.column(1).to_pylist() if (spans := personal_data(t)) for r in _contexts(t, spans)]
+            rows = [r for t in batch.column(0).to_pylist() if (spans := personal_data(t)) for r in _contexts(t, spans)]
             columns = list(zip(*rows)) or [(), (), ()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
                  pa.array(columns[2], pa.list_(pa.string()))], names=["entity", "context", "terms"])
 
-    seen = saved(texts.mapInArrow(surroundings, "entity string, context long, terms array<string>")
+    seen = saved(texts.select("text").mapInArrow(surroundings, "entity string, context long, terms array<string>")
                  .groupBy("entity", "context").agg(F.count("*").alias("n"), F.first("terms").alias("terms")), "contexts")
     entities = seen.groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("contexts")) \
         .where(F.col("contexts") >= min_contexts)
@@ -115,42 +173,33 @@ def revealing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosur
                      .groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
                      .where(F.col("contexts") >= min_contexts), "candidates")
 
-    # a bitmap of term hashes lets each task skip nearly all other words
-    bit = F.pmod(F.crc32("term"), F.lit(_FILTER_BITS)) + 1  # Spark's bitmaps count from 1
-    rows = together.select(bit.alias("bit")).groupBy(F.bitmap_bucket_number("bit").alias("part")) \
-        .agg(F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()
-    bits = np.zeros(_FILTER_BITS // 8, dtype=np.uint8)
-    for r in rows:
-        bits[(r.part - 1) * 4096:r.part * 4096] = np.frombuffer(r.bits, dtype=np.uint8)
-    if not rows:
-        return spark.createDataFrame([], "doc_id long, start int, end int")
+    nowhere = spark.createDataFrame([], "doc_id long, start int, end int")
+    candidates = _term_bits(together)
+    if candidates is None:
+        return nowhere
+    total = F.lit(float(docs.count()))
+    told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
+    revealing = saved(together.join(_text_counts(texts, candidates), "term").where(
+        (F.col("n_entity") < total) & (told >= disclosure * F.log(total / F.col("n_entity"))))
+        .select("term").distinct(), "revealing")
+    bits = _term_bits(revealing)
+    if bits is None:
+        return nowhere
     shared = spark.sparkContext.broadcast(bits)
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import zlib
-
-        flags, known = shared.value, {}
+        chosen = _TermFilter(shared.value)
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                lower = {w.lower() for w in set(_WORD.findall(text or ""))}
-                if len(known) > 400_000:
-                    known.clear()
-                for w in lower.difference(known):
-                    h = zlib.crc32(w.encode()) % _FILTER_BITS
-                    known[w] = bool(flags[h >> 3] >> (h & 7) & 1)
-                if wanted := {w for w in lower if known[w]}:
+                if wanted := set(chosen(text)):
                     rows += [(doc_id, w, *m.span()) for m in _WORD.finditer(text) if (w := m[0].lower()) in wanted]
             columns = list(zip(*rows)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
                 columns, (pa.int64(), pa.string(), pa.int32(), pa.int32()))], names=["doc_id", "term", "start", "end"])
 
-    found = saved(texts.mapInArrow(places, "doc_id long, term string, start int, end int"), "term_places")
-    spread = found.select("term", "doc_id").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
-    total = F.lit(float(docs.count()))
-    told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term"))) / F.log(total / F.col("n_entity"))
-    revealing = together.join(spread, "term").where(told >= disclosure).select("term").distinct()
-    return found.join(revealing, "term").select("doc_id", "start", "end")
+    return texts.mapInArrow(places, "doc_id long, term string, start int, end int") \
+        .join(revealing, "term").select("doc_id", "start", "end")
 
 
 def find_spans(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:

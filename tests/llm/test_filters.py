@@ -105,6 +105,8 @@ def test_terms_that_reveal_a_person_are_removed(spark, odd_docs, no_docs):
     assert clean[len(near + copies + rest) - 1] == "Only [term] stands here"
     assert clean[20] == rest[20 - 9]
     assert privacy.redacted(no_docs).count() == 0
+    everywhere = docs.where("doc_id < 4")  # all of these texts name the same address
+    assert privacy.revealing_terms(everywhere).count() == 0
     odd = {r.doc_id: r for r in privacy.redacted(odd_docs).collect()}
     assert odd[0].text is None and all(odd[r.doc_id].text == r.text for r in odd_docs.collect())
 
