@@ -5,10 +5,11 @@ have the value), measuring distance on the coordinates both rows have, scaled
 as ``sqrt(n_coords / n_shared * sum of squared differences)``.  Ties in
 distance go to the smaller id.
 
-Rows have at most one missing coordinate in the use this is built for, so a
-recipient has every coordinate but the missing one, and a donor shares either
-all of them or all but one.  Each sharing pattern is a plain Euclidean space
-(of 1 or more dimensions) with a fixed scale, searched on a grid of levels:
+A row may miss several coordinates.  Each is filled from what the row itself
+has, never from filled values.  Recipients are grouped by the coordinates they
+know, and their donors by which of those they share.  Each sharing pattern is a
+plain Euclidean space (of 1 or more dimensions) with a fixed scale and its own
+cell size, searched on a grid of levels:
 
 * at level L the cells have side ``base * 2**L``; the recipient is copied to
   the 3 x 3 (x 3...) block of cells around its own and equi-joined with the
@@ -30,8 +31,10 @@ from __future__ import annotations
 import itertools
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -56,127 +59,95 @@ def _candidates(recip: DataFrame, donors: DataFrame, shared: Sequence[str], n_co
     return j.select("_rid", "_did", "_val", (F.lit(scale) * F.sqrt(sq)).alias("_dist"))
 
 
-def _donor_classes(df: DataFrame, target: str, others: Sequence[str]):
-    donors = df.filter(F.col(target).isNotNull())
-    classes = [list(others)] + [[c for c in others if c != miss] for miss in others]
-    out = []
-    for shared in [s for s in classes if s]:
-        cond = F.lit(True)
-        for c in others:
-            cond = cond & (F.col(c).isNotNull() if c in shared else F.col(c).isNull())
-        out.append((shared, donors.filter(cond)))
-    return out
+def _knows(all_of: Sequence[str], known: Sequence[str]) -> Column:
+    """Whether exactly the ``known`` ones among the columns ``all_of`` are not null."""
+    return reduce(and_, (F.col(c).isNotNull() if c in known else F.col(c).isNull() for c in all_of))
+
+
+def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
+    return [s for size in range(len(columns), 0, -1) for s in itertools.combinations(columns, size)]
 
 
 def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5,
                     per_cell: float = 32.0) -> DataFrame:
-    """``(id_col, target, fill)`` for every null of every coordinate.
+    """``(id_col, target, fill)`` for every null whose row shares a coordinate with a donor.
 
-    Each level searches every target's unsettled recipients at once, so the
+    Each level searches the unsettled recipients of all targets at once, so the
     number of Spark jobs grows with the number of levels, not the number of
     coordinates: one checkpoint of the settled rows and one small count per
-    level.  The column mean fills a value that has no donor at all.
+    level.
     """
     n = len(coords)
-    others_of = {t: [c for c in coords if c != t] for t in coords}
-
-    def is_recipient(t):
-        cond = F.col(t).isNull()
-        for c in others_of[t]:
-            cond = cond & F.col(c).isNotNull()
-        return cond
-
-    probs = [0.01, 0.99]
-    stats = df.agg(*[F.min(c).alias(f"lo_{c}") for c in coords],
-                   *[F.max(c).alias(f"hi_{c}") for c in coords],
-                   *[F.percentile_approx(c, probs, 10_000).alias(f"q_{c}") for c in coords],
-                   *[F.count(c).alias(f"n_{c}") for c in coords],
-                   *[F.avg(c).alias(f"mean_{c}") for c in coords],
-                   *[F.count_if(is_recipient(c)).alias(f"r_{c}") for c in coords]).first()
-
-    def spans(cols, robust):
-        out = []
-        for c in cols:
-            if robust and stats[f"q_{c}"] is not None:
-                lo, hi = stats[f"q_{c}"]
-            else:
-                lo, hi = stats[f"lo_{c}"], stats[f"hi_{c}"]
-            out.append(max((hi or 0.0) - (lo or 0.0), 0.0))
-        return out
-
-    plans, pending, left = {}, {}, {}
-    for t in coords:
-        others = others_of[t]
-        full = max(spans(others, False) + [0.0])
-        robust = spans(others, True)
+    groups = [(t, known) for t in coords for known in _subsets([c for c in coords if c != t])]
+    donors = {(t, known, shared): F.col(t).isNotNull() & _knows(known, shared)
+              for t, known in groups for shared in _subsets(known)}
+    counts = df.agg(*[F.count_if(_knows(coords, known)) for _, known in groups],
+                    *[F.count_if(fits) for fits in donors.values()]).first()
+    left = {g: c for g, c in zip(groups, counts) if c}
+    n_donors = dict(zip(donors, counts[len(groups):]))
+    ranges = df.agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in coords],
+                    *[F.percentile_approx(c, [0.01, 0.99], 10_000).alias(f"{c}_most") for c in coords]).first()
+
+    def cells(shared: Sequence[str], donors_there: int) -> tuple[float, int]:
+        """First cell side, and the level at which a cell spans everything."""
+        full = max(ranges[c][1] - ranges[c][0] for c in shared)
         floor = max(full, 1.0) * 1e-9
-        area = math.prod(max(s, floor) for s in robust)
-        base = (area * per_cell / max(stats[f"n_{t}"], 1)) ** (1.0 / len(others))
-        base = max(base, floor)
-        top = 0 if full <= base else int(math.ceil(math.log2(full / base)))
-        plans[t] = (_donor_classes(df, t, others), base, top)
-        if stats[f"r_{t}"] and stats[f"n_{t}"]:
-            pending[t] = df.filter(is_recipient(t)).select(id_col, *others)
-            left[t] = stats[f"r_{t}"]
-
-    done_parts = []
-    level = 0
+        area = math.prod(max(ranges[f"{c}_most"][1] - ranges[f"{c}_most"][0], floor) for c in shared)
+        base = max((area * per_cell / donors_there) ** (1.0 / len(shared)), floor)
+        return base, 0 if full <= base else math.ceil(math.log2(full / base))
+
+    classes = {g: [(shared, df.filter(donors[*g, shared]), *cells(shared, n_donors[*g, shared]))
+                   for shared in _subsets(g[1]) if n_donors[*g, shared]] for g in left}
+    pending = {g: df.filter(_knows(coords, g[1])).select(id_col, *g[1]) for g in left if classes[g]}
+
+    done, level = [], 0
     while pending:
-        cands, bounds = [], {}
-        for target in pending:
-            donor_sets, base, top = plans[target]
-            cell = base * 2 ** min(level, top)
-            for shared, dset in donor_sets:
-                cands.append(_candidates(pending[target], dset, shared, n, cell, id_col, target)
-                             .withColumn("_target", F.lit(target)))
-            bounds[target] = (None if level >= top
-                              else min(math.sqrt(n / len(sh)) * cell for sh, _ in donor_sets))
-        cand = cands[0]
-        for c in cands[1:]:
-            cand = cand.unionByName(c)
-        w = Window.partitionBy("_target", "_rid").orderBy("_dist", "_did")
-        best = cand.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= k)
-        agg = best.groupBy("_target", "_rid").agg(F.avg("_val").alias("_fill"),
-                                                  F.count(F.lit(1)).alias("_n"),
-                                                  F.max("_dist").alias("_kth"))
-        bound = F.lit(None).cast("double")
-        for target, b in bounds.items():
-            if b is not None:
-                bound = F.when(F.col("_target") == target, F.lit(b)).otherwise(bound)
-        finals = [tg for tg, b in bounds.items() if b is None]
-        settled = agg.filter(((F.col("_n") >= k) & (F.col("_kth") < bound))
-                             | F.col("_target").isin(finals))
-        settled = settled.select(F.col("_rid").alias(id_col), F.col("_target").alias("target"),
-                                 F.col("_fill").alias("fill")).checkpoint(eager=True)
-        done_parts.append(settled)
-        got = {r["target"]: r["count"] for r in settled.groupBy("target").count().collect()}
-        nxt = {}
-        for target, rows in pending.items():
-            left[target] -= got.get(target, 0)
-            if target in finals or left[target] <= 0:
-                continue
-            nxt[target] = rows.join(settled.filter(F.col("target") == target).select(id_col),
-                                    id_col, "left_anti")
-        pending = nxt
+        found, bound, last = [], F.lit(None).cast("double"), []
+        for g, rows in pending.items():
+            number, open_ = groups.index(g), []
+            for shared, there, base, top in classes[g]:
+                cell = base * 2 ** min(level, top)
+                found.append(_candidates(rows, there, shared, n, cell, id_col, g[0])
+                             .withColumn("_group", F.lit(number)))
+                if level < top:
+                    open_.append(math.sqrt(n / len(shared)) * cell)
+            if open_:
+                bound = F.when(F.col("_group") == number, F.lit(min(open_))).otherwise(bound)
+            else:
+                last.append(number)
+        w = Window.partitionBy("_group", "_rid").orderBy("_dist", "_did")
+        nearest = reduce(DataFrame.unionByName, found).withColumn("_rn", F.row_number().over(w)) \
+            .filter(F.col("_rn") <= k).groupBy("_group", "_rid") \
+            .agg(F.avg("_val").alias("fill"), F.count("*").alias("_n"), F.max("_dist").alias("_kth"))
+        settled = nearest.filter(((F.col("_n") >= k) & (F.col("_kth") < bound)) | F.col("_group").isin(last)) \
+            .select(F.col("_rid").alias(id_col), "_group", "fill").checkpoint(eager=True)
+        done.append(settled)
+        got = {r["_group"]: r["count"] for r in settled.groupBy("_group").count().collect()}
+        for g in list(pending):
+            number = groups.index(g)
+            left[g] -= got.get(number, 0)
+            if number in last or left[g] <= 0:
+                del pending[g]
+            else:
+                pending[g] = pending[g].join(settled.filter(F.col("_group") == number).select(id_col),
+                                             id_col, "left_anti")
         level += 1
 
-    out = done_parts[0] if done_parts else df.sparkSession.createDataFrame(
-        [], f"{id_col} {df.schema[id_col].dataType.simpleString()}, target string, fill double")
-    for d in done_parts[1:]:
-        out = out.unionByName(d)
-    for target in coords:
-        if stats[f"r_{target}"] and not stats[f"n_{target}"]:
-            out = out.unionByName(df.filter(is_recipient(target)).select(
-                id_col, F.lit(target).alias("target"),
-                F.lit(stats[f"mean_{target}"]).cast("double").alias("fill")))
-    return out
+    if not done:
+        return df.select(id_col, F.lit("").alias("target"), F.lit(0.0).alias("fill")).limit(0)
+    target = F.array(*[F.lit(t) for t, _ in groups])[F.col("_group")]
+    return reduce(DataFrame.unionByName, done).select(id_col, target.alias("target"), "fill")
 
 
 def knn_impute(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5) -> DataFrame:
-    """``df`` with every null of ``coords`` filled from its k nearest donors."""
+    """``df`` with every null of ``coords`` filled from its k nearest donors.
+
+    A value whose row shares no coordinate with any donor gets the column mean.
+    """
+    means = df.agg(*[F.avg(c).alias(c) for c in coords]).first()
     fills = knn_fill_values(df, id_col, coords, k)
     wide = fills.groupBy(id_col).pivot("target", list(coords)).agg(F.first("fill"))
     wide = wide.select(id_col, *[F.col(c).alias(f"_fill_{c}") for c in coords])
     out = df.join(wide, id_col, "left")
-    return out.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}")).alias(c) if c in coords
+    return out.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(means[c])).alias(c) if c in coords
                         else F.col(c) for c in df.columns])

@@ -14,7 +14,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,6 +28,7 @@ from quarry.plans.members import (
     STATUS_ORDER,
     ltv_training_dataset,
     member_feature_lookup,
+    new_version,
     store_for,
 )
 from quarry.session import fresh_dir, materialize, scoped_name, state_dir
@@ -78,8 +79,9 @@ def feature_names(prep: PipelineModel) -> list[str]:
     return NUMERIC + ["membership_status"] + onehot.output_columns()
 
 
-def labelled_rows(spark: SparkSession, root: str) -> DataFrame:
-    return ltv_training_dataset(spark, root).filter(F.col(LABEL).isNotNull())
+def labelled_rows(spark: SparkSession, root: str, version: str | None = None) -> DataFrame:
+    """Rows with a label of a new training snapshot, named ``version``."""
+    return ltv_training_dataset(spark, root, version).filter(F.col(LABEL).isNotNull())
 
 
 def signature(df: DataFrame) -> T.StructType:
@@ -124,7 +126,8 @@ def ltv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     best candidate is refitted on the whole 90 percent, scored on the 10
     percent, and saved with its preprocessing as a model version.
     """
-    rows = labelled_rows(spark, root)
+    dataset = new_version()
+    rows = labelled_rows(spark, root, dataset)
     split = random_split(rows, ["email"], [0.9, 0.1], SEED, ["train", "holdout"])
     prep = Pipeline(stages=preprocessing_stages()).fit(split.filter(F.col("split") == "train"))
     data = materialize(prep.transform(split).select(
@@ -162,7 +165,7 @@ def ltv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     pipeline = PipelineModel(stages=list(prep.stages) + [final])
     reg = registry_for(spark, root)
     reg.log_model(MODEL_NAME, f"gbt-{uuid.uuid4().hex[:8]}", pipeline, signature(rows),
-                  params={"n_trees": best[0], "learning_rate": best[1], "max_depth": TREE_DEPTH,
+                  params={"dataset": dataset, "n_trees": best[0], "learning_rate": best[1], "max_depth": TREE_DEPTH,
                           "cv_folds": CV_FOLDS},
                   metrics={"cv_mape": table[best], "holdout_mape": holdout_mape,
                            "holdout_mape_of_mean": baseline_mape})
@@ -177,7 +180,8 @@ def ltv_random_forest(spark: SparkSession, root: str) -> DataFrame:
 
     The fitted preprocessing and forest are saved as a model version.
     """
-    rows = labelled_rows(spark, root)
+    dataset = new_version()
+    rows = labelled_rows(spark, root, dataset)
     split = random_split(rows, ["email"], [0.8, 0.2], SEED, ["train", "test"])
     train = split.filter(F.col("split") == "train")
     test = split.filter(F.col("split") == "test")
@@ -188,7 +192,7 @@ def ltv_random_forest(spark: SparkSession, root: str) -> DataFrame:
     m = metrics.first()
     registry_for(spark, root).log_model(
         MODEL_NAME, f"rf-{uuid.uuid4().hex[:8]}", model, signature(rows),
-        params={"model": "random_forest", "num_trees": 100, "max_depth": 6},
+        params={"dataset": dataset, "model": "random_forest", "num_trees": 100, "max_depth": 6},
         metrics={k: m[k] for k in ("rmse", "mae", "r2", "mape")})
     return metrics.select(F.col("n").alias("n_test"), "rmse", "mae", "r2", "mape")
 
@@ -247,9 +251,9 @@ def score_members(spark: SparkSession, root: str, rows: DataFrame, version: str
     reg = registry_for(spark, root)
     model, sig = reg.load(MODEL_NAME, version)
     reg.check_signature(rows, sig)
-    scored = model.transform(rows).select(
+    scored = materialize(model.transform(rows).select(
         *rows.columns, F.col("prediction").alias("life_time_value_prediction"),
-        F.current_timestamp().alias("prediction_timestamp"))
+        F.current_timestamp().alias("prediction_timestamp")))
     path = predictions_path or state_dir(spark, "tables", scoped_name("ltv_predictions", root))
     scored.select("email", "prediction_timestamp", "life_time_value_prediction").write.mode(
         "append").parquet(path)
@@ -328,9 +332,9 @@ def ltv_explanations(spark: SparkSession, root: str) -> DataFrame:
             yield pd.DataFrame({"email": np.repeat(pdf["email"].to_numpy(), len(names)),
                                 "feature": np.tile(names, len(pdf)), "shap": phi.reshape(-1)})
 
-    shap = data.mapInPandas(run, "email string, feature string, shap double")
-    w = Window.partitionBy("feature")
-    return shap.withColumn("importance", F.avg(F.abs("shap")).over(w))
+    shap = materialize(data.mapInPandas(run, "email string, feature string, shap double"))
+    importance = shap.groupBy("feature").agg(F.avg(F.abs("shap")).alias("importance"))
+    return shap.join(F.broadcast(importance), "feature").select("email", "feature", "shap", "importance")
 
 
 def run_metrics_history(spark: SparkSession, root: str) -> DataFrame:
@@ -355,15 +359,11 @@ def run_metrics_history(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
     """(source, target) edges: tables to feature views to data sets to model versions."""
-    store = store_for(spark, root)
-    edges = store.lineage_edges()
-    reg = registry_for(spark, root)
-    ds = store.registry().filter(F.col("kind") == "dataset").orderBy(F.desc("created_at")).first()
-    models = reg.versions().select(F.concat_ws(":", F.lit("model"), "name", "version").alias("target"))
-    if ds is not None:
-        src = f"dataset:{ds['name']}:{ds['version']}"
-        edges = edges.unionByName(models.select(F.lit(src).alias("source"), "target"))
-    return edges.distinct()
+    dataset = F.get_json_object("params", "$.dataset")
+    models = registry_for(spark, root).versions().where(dataset.isNotNull()).select(
+        F.concat(F.lit("dataset:ltv_training:"), dataset).alias("source"),
+        F.concat_ws(":", F.lit("model"), "name", "version").alias("target"))
+    return store_for(spark, root).lineage_edges().unionByName(models).distinct()
 
 
 def upstream(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
@@ -386,7 +386,6 @@ def upstream(edges: DataFrame, start: str, max_hops: int) -> DataFrame:
 def lineage_upstream(spark: SparkSession, root: str, max_hops: int = 3) -> DataFrame:
     """What the latest customer-value model version was built from, within ``max_hops``."""
     ensure_model(spark, root, "rf")
-    ltv_training_dataset(spark, root)
     reg = registry_for(spark, root)
     latest = reg.versions().orderBy(F.desc("created_at")).first()
     start = f"model:{latest['name']}:{latest['version']}"

@@ -5,6 +5,7 @@ set and its drift between periods."""
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.ml.feature import Imputer
 from pyspark.sql import DataFrame, SparkSession
@@ -14,9 +15,9 @@ from quarry.operators import features as fe
 from quarry.operators import profiling as pf
 from quarry.operators.drift import feature_drift
 from quarry.operators.knn import knn_impute
-from quarry.session import scoped_name, work_dir
+from quarry.session import scoped_name, state_dir
 from quarry.sources.tables import collapse_repeats, read_table
-from quarry.store.features import FeatureStore, VersionExists
+from quarry.store.features import FeatureStore
 
 # Membership tiers in ascending order.
 STATUS_ORDER = ["BASIC", "BRONZE", "SILVER", "GOLD", "PLATIN", "DIAMOND"]
@@ -92,21 +93,22 @@ def behaviour_features(s: DataFrame) -> DataFrame:
 
 
 def store_for(spark: SparkSession, root: str) -> FeatureStore:
-    return FeatureStore(spark, work_dir(spark, "store", scoped_name("members", root)))
+    return FeatureStore(spark, state_dir(spark, "store", scoped_name("members", root)))
 
 
-def register_member_views(spark: SparkSession, root: str, version: str = "v1",
+def new_version() -> str:
+    return f"v-{uuid.uuid4().hex[:12]}"
+
+
+def register_member_views(spark: SparkSession, root: str, version: str,
                           as_of: dt.date = AS_OF, overwrite: bool = False) -> FeatureStore:
-    """Materialize the profile and behaviour views at ``version`` (reusing existing ones)."""
+    """Materialize the profile and behaviour views at ``version``, which must be new unless ``overwrite``."""
     store = store_for(spark, root)
-    views = [(PROFILE_VIEW, lambda: profile_features(members(spark, root), as_of), "members"),
-             (SESSION_VIEW, lambda: behaviour_features(sessions(spark, root)), "member_sessions")]
-    for name, build, source in views:
-        try:
-            store.register_view(name, version, build(), ["email"], DESCRIPTIONS,
-                                sources=[f"table:{source}"], overwrite=overwrite)
-        except VersionExists:
-            pass
+    for name, features, source in (
+            (PROFILE_VIEW, profile_features(members(spark, root), as_of), "members"),
+            (SESSION_VIEW, behaviour_features(sessions(spark, root)), "member_sessions")):
+        store.register_view(name, version, features, ["email"], DESCRIPTIONS,
+                            sources=[f"table:{source}"], overwrite=overwrite)
     return store
 
 
@@ -117,37 +119,45 @@ def member_features(store: FeatureStore, version: str | None = None) -> DataFram
     return p.join(b, "email", "full").select("email", *FEATURES)
 
 
-def member_feature_table(spark: SparkSession, root: str, version: str = "v1",
-                         as_of: dt.date = AS_OF) -> DataFrame:
-    """Register the member feature views (versioned, described) and return them joined."""
-    return member_features(register_member_views(spark, root, version, as_of), version)
+def member_feature_table(spark: SparkSession, root: str, version: str | None = None,
+                         as_of: dt.date = AS_OF, overwrite: bool = False) -> DataFrame:
+    """Register the member feature views (versioned, described) and return them joined.
+
+    Without a name the version is a new one; a name that exists fails unless ``overwrite``.
+    """
+    version = version or new_version()
+    return member_features(register_member_views(spark, root, version, as_of, overwrite), version)
+
+
+def _views(spark: SparkSession, root: str, version: str | None) -> tuple[FeatureStore, list[tuple[str, str]]]:
+    """The views of a version; without one, those of the tables as they are now."""
+    store = store_for(spark, root) if version else register_member_views(spark, root, version := new_version())
+    return store, [(PROFILE_VIEW, version), (SESSION_VIEW, version)]
 
 
 def member_feature_lookup(spark: SparkSession, root: str, spine: DataFrame | None = None,
-                          version: str = "v1") -> DataFrame:
-    """Current member features for a list of emails; emails without features are kept."""
-    store = register_member_views(spark, root, version)
+                          version: str | None = None) -> DataFrame:
+    """Member features for a list of emails; emails without features are kept.
+
+    The features are the current ones, or those of a named version.
+    """
+    store, views = _views(spark, root, version)
     if spine is None:
         spine = read_table(spark, root, "member_value").select("email").distinct()
-    out = store.retrieve(spine.select("email"), [(PROFILE_VIEW, version), (SESSION_VIEW, version)])
-    return out.select("email", *FEATURES)
+    return store.retrieve(spine.select("email"), views).select("email", *FEATURES)
 
 
-def ltv_training_dataset(spark: SparkSession, root: str, version: str = "v1") -> DataFrame:
+def ltv_training_dataset(spark: SparkSession, root: str, version: str | None = None,
+                         features: str | None = None) -> DataFrame:
     """Immutable training snapshot: the value spine joined to the member features.
 
-    A version is written once; asking again for an existing version returns
-    the recorded snapshot unchanged.
+    Without a name the version is a new one; a name that exists fails.  The features are the
+    current ones, or those of the version that ``features`` names.
     """
-    store = register_member_views(spark, root, version)
+    store, views = _views(spark, root, features)
     spine = read_table(spark, root, "member_value").select("email", "life_time_value", "year_month")
-    try:
-        ds = store.generate_dataset("ltv_training", version, spine,
-                                    [(PROFILE_VIEW, version), (SESSION_VIEW, version)],
-                                    ["life_time_value"])
-    except VersionExists:
-        ds = store.read_dataset("ltv_training", version)
-    return ds.select("email", "life_time_value", "year_month", *FEATURES)
+    return store.generate_dataset("ltv_training", version or new_version(), spine, views, ["life_time_value"]) \
+        .select("email", "life_time_value", "year_month", *FEATURES)
 
 
 def member_value_by_month(spark: SparkSession, root: str) -> DataFrame:

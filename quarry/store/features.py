@@ -118,7 +118,7 @@ class FeatureStore:
             row = self._latest("view", vname, vversion)
             resolved.append(f"view:{vname}:{row['version']}")
         df = self.retrieve(spine, views)
-        location = f"{self.root}/datasets/{name}/{version}"
+        location = f"{self.root}/datasets/{name}/{version}/{uuid.uuid4().hex[:12]}"
         df.write.mode("errorifexists").parquet(location)
         self._record(kind="dataset", name=name, version=version, entity_keys=json.dumps([]),
                      columns=json.dumps({c: "" for c in df.columns}), location=location,

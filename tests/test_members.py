@@ -27,7 +27,7 @@ def brute_force_knn(rows, k=5):
     """Brute-force nan-euclidean kNN imputation over all pairs (small input only)."""
     out = {}
     for e, *v in rows:
-        v = list(v)
+        filled = list(v)
         for m in range(3):
             if v[m] is not None:
                 continue
@@ -41,8 +41,9 @@ def brute_force_knn(rows, k=5):
                 d = math.sqrt(3 / len(shared) * sum((v[i] - w[i]) ** 2 for i in shared))
                 cands.append((d, e2, w[m]))
             cands.sort()
-            v[m] = float(np.mean([c[2] for c in cands[:k]]))
-        out[e] = tuple(v)
+            near = [c[2] for c in cands[:k]] or [r[m + 1] for r in rows if r[m + 1] is not None]
+            filled[m] = float(np.mean(near))
+        out[e] = tuple(filled)
     return out
 
 
@@ -68,6 +69,7 @@ def test_knn_small_cells_still_exact(spark):
         rows.append((f"m{i:03d}", *v))
     rows.append(("far", 1000.0, None, 1000.0))  # an outlier far from every donor
     rows += [("huge1", 1e6, 3.0, None), ("huge2", -1e6, None, 2.0), ("huge3", 5e5, 1e6, 7.0)]
+    rows += [("two1", None, None, 20.0), ("two2", None, 4.0, None), ("two3", 0.5, None, None), ("all", None, None, None)]
     df = spark.createDataFrame(rows, "email string, a double, b double, c double")
     got = {r[0]: tuple(r[1:]) for r in knn_impute(df, "email", ["a", "b", "c"]).collect()}
     want = brute_force_knn(rows)
@@ -106,6 +108,15 @@ def test_feature_view_versions(spark, sf01):
         store.register_view(mb.PROFILE_VIEW, "v7", mb.profile_features(mb.members(spark, sf01)),
                             ["email"])
     assert store.describe_view(mb.PROFILE_VIEW, "v7")["membership_length_days"]
+    with pytest.raises(VersionExists):
+        mb.member_feature_table(spark, sf01, "v7")
+    year = mb.AS_OF.replace(year=mb.AS_OF.year + 1)
+    days = [mb.member_feature_table(spark, sf01, as_of=d).agg({"membership_length_days": "max"}).first()[0]
+            for d in (mb.AS_OF, year)]
+    assert days[1] - days[0] == (year - mb.AS_OF).days
+    mb.ltv_training_dataset(spark, sf01, "first", features="v7")
+    with pytest.raises(VersionExists):
+        mb.ltv_training_dataset(spark, sf01, "first")
     dupes = mb.read_table(spark, sf01, "members")
     with pytest.raises(ValueError):
         store.register_view("dupes", "v1", dupes, ["email"])
