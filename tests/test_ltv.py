@@ -109,7 +109,9 @@ def test_monitor_daily(spark, sf01):
 def test_history_and_lineage(spark, sf01):
     h = ltv.run_metrics_history(spark, sf01).collect()
     assert {"rmse", "mae", "r2"} <= {r["metric"] for r in h}
+    ltv.ltv_training_dataset(spark, sf01)  # a later data set that no model has learned from
     up = {r["object"]: r["distance"] for r in ltv.lineage_upstream(spark, sf01).collect()}
     assert any(o.startswith("dataset:") and d == 1 for o, d in up.items())
     assert any(o.startswith("view:") and d == 2 for o, d in up.items())
     assert any(o.startswith("table:") and d == 3 for o, d in up.items())
+    assert sum(o.startswith("dataset:") for o in up) == 1
