@@ -7,11 +7,13 @@ n(t) texts with a term t and n(e, t) texts with both, t discloses the share
 
     PMI(e; t) / IC(e) = log(n(e, t) N / (n(e) n(t))) / log(N / n(e))
 
-of what naming e would tell.  Terms above a threshold are sanitised wherever they occur.
+of what naming e would tell.  Terms above a threshold are sanitised wherever they occur, unless
+chance explains that they share texts with e.
 """
 
 from __future__ import annotations
 
+import math
 import re
 import zlib
 from collections import Counter
@@ -28,17 +30,15 @@ from quarry.llm.shared import saved
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
-#: Characters around an entity whose words count as its context.
-CONTEXT_CHARS = 60
-#: Different contexts in which a term must stand by an entity, and the share it must disclose.
-MIN_CONTEXTS, DISCLOSURE = 3, 0.9
+#: The share a term must disclose, and how probable its texts with the entity may be by chance.
+DISCLOSURE, CHANCE = 0.9, 0.01
 
 _LOCAL = re.compile(r"[A-Za-z0-9._%+-]+\Z")
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\W\d_]{4,}")
+_WORD = re.compile(r"[^\W\d_]+")
 _DIGITS = re.compile(r"[^0-9]+")
 #: Filter bits that stand for candidate terms; a fixed 2 MB, whatever the corpus.
 _FILTER_BITS = 1 << 24
@@ -85,17 +85,14 @@ def personal_data(text: str | None) -> list[tuple[int, int, int]]:
     return sorted(found, key=lambda span: (span[0], span[2]))
 
 
-def _contexts(text: str, spans: list[tuple[int, int, int]]) -> Iterator[tuple[str, int, list[str]]]:
-    """Each entity of a text once, with a hash of its surroundings and the words there."""
-    near: dict[str, list[str]] = {}
+def _entities_and_words(text: str, spans: list[tuple[int, int, int]]) -> tuple[list[str], list[str]]:
+    """The different entities of a text, and the different words outside of them."""
+    done, outside = 0, []
     for start, end, _ in spans:
-        near.setdefault(text[start:end].lower(), []).extend(
-            (text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS]))
-    for entity, parts in near.items():
-        around = "\n".join(parts)
-        words = sorted({w.lower() for w in _WORD.findall(around)})
-        if words:
-            yield entity, xxhash.xxh64_intdigest(around) >> 1, words
+        outside.append(text[done:start])
+        done = max(done, end)
+    words = _WORD.findall("\n".join([*outside, text[done:]]))
+    return sorted({text[a:b].lower() for a, b, _ in spans}), sorted({w.lower() for w in words})
 
 
 def _term_bits(terms: DataFrame) -> np.ndarray | None:
@@ -147,40 +144,56 @@ def _text_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
     return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
 
 
-def revealing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def _surprise(n: Column, k: Column, rate: Column) -> Column:
+    """-log of a bound on the chance that ``k`` or more of ``n`` texts hold what a share ``rate`` of all texts holds.
+
+    Chernoff's bound; it holds for any counts, also for a single text.
+    """
+    rest = F.when(k < n, (n - k) * F.log((n - k) / (n * (1 - rate)))).otherwise(0.0)
+    return F.when(k > n * rate, k * F.log(k / (n * rate)) + rest).otherwise(0.0)
+
+
+def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """``doc_id``, ``start`` and ``end`` of every term in ``docs`` that discloses an entity.
 
-    A term must stand by the entity in ``min_contexts`` texts with different surroundings, so
-    copies of one text prove nothing.  All texts count towards the statistics.  An entity that
-    every text names cannot be disclosed.
+    All words of a text count, wherever they stand.  A term is left alone if it would share as many
+    different texts with the entity by chance with a probability above ``chance``; copies of one text
+    are one text there, so they prove nothing.  For the share disclosed, all texts count.  An entity
+    that every text names cannot be disclosed.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
-    def surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def with_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = [r for t in batch.column(0).to_pylist() if (spans := personal_data(t)) for r in _contexts(t, spans)]
+            rows = [(xxhash.xxh64_intdigest(t) >> 1, *_entities_and_words(t, spans))
+                    for t in batch.column(0).to_pylist() if (spans := personal_data(t))]
             columns = list(zip(*rows)) or [(), (), ()]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(columns[0], pa.string()), pa.array(columns[1], pa.int64()),
-                 pa.array(columns[2], pa.list_(pa.string()))], names=["entity", "context", "terms"])
-
-    seen = saved(texts.select("text").mapInArrow(surroundings, "entity string, context long, terms array<string>")
-                 .groupBy("entity", "context").agg(F.count("*").alias("n"), F.first("terms").alias("terms")), "contexts")
-    entities = seen.groupBy("entity").agg(F.sum("n").alias("n_entity"), F.count("*").alias("contexts")) \
-        .where(F.col("contexts") >= min_contexts)
-    together = saved(seen.join(entities, "entity").select("entity", "n_entity", "n", F.explode("terms").alias("term"))
-                     .groupBy("entity", "n_entity", "term").agg(F.sum("n").alias("n_both"), F.count("*").alias("contexts"))
-                     .where(F.col("contexts") >= min_contexts), "candidates")
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(
+                columns, (pa.int64(), pa.list_(pa.string()), pa.list_(pa.string())))], names=["copy", "entities", "terms"])
 
+    seen = saved(texts.select("text").mapInArrow(with_entities, "copy long, entities array<string>, terms array<string>")
+                 .groupBy("copy").agg(F.count("*").alias("n"), F.first("entities").alias("entities"),
+                                      F.first("terms").alias("terms")), "with_entities")
     nowhere = spark.createDataFrame([], "doc_id long, start int, end int")
-    candidates = _term_bits(together)
+    candidates = _term_bits(seen.select(F.explode("terms").alias("term")))
     if candidates is None:
         return nowhere
-    total = F.lit(float(docs.count()))
+    total, different = map(float, texts.agg(F.count("*"), F.count_distinct(F.xxhash64("text"))).first())
+    entities = saved(seen.select("n", F.explode("entities").alias("entity")).groupBy("entity")
+                     .agg(F.sum("n").alias("n_entity"), F.count("*").alias("entity_texts"))
+                     .where(F.col("n_entity") < total), "entities")
+    # n(e, t) is at most n(e), so a term in more texts than this discloses too little of any entity
+    most = entities.agg(F.max("n_entity")).first()[0] or 0
+    rare = _text_counts(texts, candidates).where(F.col("n_term") <= 1.001 * most ** disclosure * total ** (1 - disclosure))
+    together = seen.select("n", "entities", F.explode("terms").alias("term")).join(rare, "term") \
+        .select("n", "term", "n_term", F.explode("entities").alias("entity")).groupBy("entity", "term") \
+        .agg(F.first("n_term").alias("n_term"), F.sum("n").alias("n_both"), F.count("*").alias("both_texts"))
     told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
-    revealing = saved(together.join(_text_counts(texts, candidates), "term").where(
-        (F.col("n_entity") < total) & (told >= disclosure * F.log(total / F.col("n_entity"))))
+    term_texts = F.col("n_term") - F.col("n_both") + F.col("both_texts")
+    revealing = saved(together.join(entities, "entity").where(
+        (told >= disclosure * F.log(total / F.col("n_entity")))
+        & (_surprise(term_texts, F.col("both_texts"), F.col("entity_texts") / different) >= -math.log(chance)))
         .select("term").distinct(), "revealing")
     bits = _term_bits(revealing)
     if bits is None:
@@ -202,7 +215,7 @@ def revealing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosur
         .join(revealing, "term").select("doc_id", "start", "end")
 
 
-def find_spans(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def find_spans(docs: DataFrame, disclosure: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """``doc_id``, ``spans`` (personal data) and ``terms`` (revealing terms), as (start, end, kind).
 
     ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored.  Positions count
@@ -215,13 +228,13 @@ def find_spans(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: fl
             yield pd.Series([[{"start": a, "end": b, "kind": KINDS[k]} for a, b, k in personal_data(t)] for t in part],
                             dtype=object)
 
-    terms = revealing_terms(docs, min_contexts, disclosure).groupBy("doc_id").agg(
+    terms = revealing_terms(docs, disclosure, chance).groupBy("doc_id").agg(
         F.array_sort(F.collect_set(F.struct("start", "end", F.lit("term").alias("kind")))).alias("terms"))
     return docs.select(F.col("doc_id").cast("long"), F.pandas_udf(scan, kind)(F.col("text").cast("string")).alias("spans")) \
         .join(terms, "doc_id", "left").withColumn("terms", F.coalesce("terms", F.array().cast(kind)))
 
 
-def redacted(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: float = DISCLOSURE) -> DataFrame:
+def redacted(docs: DataFrame, disclosure: float = DISCLOSURE, chance: float = CHANCE) -> DataFrame:
     """``docs`` with personal data replaced by its kind (``[email]``) and revealing terms by ``[term]``.
 
     All columns stay; only ``text`` changes, and stays null where it is null.
@@ -240,7 +253,7 @@ def redacted(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, disclosure: floa
                 out.append("".join([*pieces, text[done:]]) if spans else text)
             yield pd.Series(out, dtype=object)
 
-    places = revealing_terms(docs, min_contexts, disclosure).groupBy("doc_id").agg(
+    places = revealing_terms(docs, disclosure, chance).groupBy("doc_id").agg(
         F.collect_set(F.struct("start", "end")).alias("terms"))
     text = F.pandas_udf(replace, "string")(F.col("doc.text").cast("string"), F.col("found.terms")).alias("text")
     return docs.alias("doc").join(places.alias("found"), F.col("doc.doc_id") == F.col("found.doc_id"), "left") \

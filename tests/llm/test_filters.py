@@ -111,6 +111,23 @@ def test_terms_that_reveal_a_person_are_removed(spark, odd_docs, no_docs):
     assert odd[0].text is None and all(odd[r.doc_id].text == r.text for r in odd_docs.collect())
 
 
+def test_names_in_one_or_two_texts_are_removed(spark):
+    # names and addresses made up for this test
+    far = " people write about gardens" * 20
+    footer = ". Sent by Kvist, office@kvi.example.com"
+    texts = [f"Bo was here.{far} jo@zor.example.com", f"Then{far} as Bo said to jo@zor.example.com",
+             f"Quibble{far} ed@far.example.com"]
+    texts += [f"people write about gardens then here as to was said by number {'abcdefghij'[i % 10] * (i // 10 + 1)}"
+              + footer * (i % 10 == 0) for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in privacy.redacted(docs).collect()}
+    assert clean[0] == f"[term] was here.{far} [email]"
+    assert clean[1] == f"Then{far} as [term] said to [email]"
+    assert clean[2] == f"[term]{far} [email]"
+    assert clean[3].endswith(". [term] by [term], [email]")
+    assert clean[4] == texts[4]
+
+
 def test_pipeline_keeps_clean_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     labels = spark.read.parquet(f"{sf001}/labels.parquet")
