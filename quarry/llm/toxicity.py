@@ -7,7 +7,8 @@ insult aimed at somebody, a threat.  The last two are composed into one table.
 score is a logistic sum over its matched clauses, with weights fitted on labelled texts.
 
 Insults differ by community and language, so labelled texts also extend the list of insult
-stems: word beginnings that are common in toxic texts and practically absent elsewhere.
+stems: word beginnings that are more common in a language's toxic texts than in its others, and
+practically absent from texts that are not toxic.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from dataclasses import dataclass, field
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.shared import saved
@@ -28,6 +29,8 @@ from quarry.sources.tables import read_table
 
 #: Labelled texts used to fit stems and weights, at most about this many.
 FIT_DOCUMENTS = 20_000
+#: Letters of the longest stem; standard errors that tell a stem's counts from chance.
+STEM_LETTERS, SURE = 12, 3.0
 
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting",
            "trash", "clown", "retard", "bastard", "asshole", "bitch", "dumbass")
@@ -153,30 +156,55 @@ class ToxicityModel:
 
 
 def _stem_counts(sample: DataFrame) -> DataFrame:
-    """In how many toxic and other texts each word beginning of 4 to 8 letters occurs."""
+    """In how many toxic and other texts of each language each word beginning of 4 letters or more occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = Counter(), Counter()
         for batch in batches:
-            for text, toxic in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            for text, toxic, lang in zip(*(c.to_pylist() for c in batch.columns)):
                 words = set(_LETTERS.findall((text or "").lower()))
-                counts[toxic].update({w[:n] for w in words for n in range(4, 9) if len(w) >= n})
+                counts[toxic].update({(lang, w[:n]) for w in words for n in range(4, min(len(w), STEM_LETTERS) + 1)})
         stems = list(counts[1])  # the others cannot be chosen, but their totals need every partition
         stems += [s for s in counts[0] if s not in counts[1]]
-        yield pa.RecordBatch.from_pydict({"stem": pa.array(stems, pa.string()), "toxic": pa.array(
-            [counts[1][s] for s in stems], pa.int64()), "other": pa.array([counts[0][s] for s in stems], pa.int64())})
+        yield pa.RecordBatch.from_pydict({
+            "lang": pa.array([s[0] for s in stems], pa.string()), "stem": pa.array([s[1] for s in stems], pa.string()),
+            "toxic": pa.array([counts[1][s] for s in stems], pa.int64()),
+            "other": pa.array([counts[0][s] for s in stems], pa.int64())})
 
-    return sample.select("text", "toxic").mapInArrow(count, "stem string, toxic long, other long") \
-        .groupBy("stem").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+    return sample.select("text", "toxic", "lang").mapInArrow(count, "lang string, stem string, toxic long, other long") \
+        .repartition("stem").groupBy("stem", "lang").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
+
+
+def _insult_stems(sample: DataFrame) -> DataFrame:
+    """``stem`` and ``toxic``, its number of toxic texts, of the stems that mark toxic texts.
+
+    In some language the smoothed log-odds of a stem must be higher in toxic texts than in the others
+    by :data:`SURE` standard errors.  Over all languages, the texts with it that are not toxic must not
+    exceed one in 50 toxic ones by more than chance allows, so that a few wrong labels rule nothing out.
+    """
+    sizes = sample.groupBy("lang").agg(F.sum("toxic").alias("all_toxic"), F.sum(1 - F.col("toxic")).alias("all_other"))
+    every = Window.partitionBy("stem")
+    counts = _stem_counts(sample).withColumns({"toxic_texts": F.sum("toxic").over(every),
+                                               "other_texts": F.sum("other").over(every)})
+    allowed = F.col("toxic_texts") / 50
+    cells = [F.col("toxic") + 0.5, F.col("all_toxic") - F.col("toxic") + 0.5,
+             F.col("other") + 0.5, F.col("all_other") - F.col("other") + 0.5]
+    log_odds = F.log(cells[0] / cells[1]) - F.log(cells[2] / cells[3])
+    error = F.sqrt(sum((1 / c for c in cells[1:]), 1 / cells[0]))
+    return counts.where((F.col("toxic") > 1) & (F.col("other_texts") <= allowed + SURE * F.sqrt(allowed))) \
+        .join(F.broadcast(sizes), "lang").where(log_odds >= SURE * error) \
+        .select("stem", F.col("toxic_texts").alias("toxic")).distinct()
 
 
 def _choose_stems(counts: dict[str, int]) -> set[str]:
     """The shortest stems, each lengthened while that loses no text."""
+    longer_by_one: dict[str, list[str]] = {}
+    for stem in counts:
+        longer_by_one.setdefault(stem[:-1], []).append(stem)
     chosen: set[str] = set()
     for stem in sorted(counts, key=lambda s: (len(s), s)):
         if any(stem[:n] in chosen for n in range(4, len(stem))):
             continue
-        while longer := next((s for s in counts if len(s) == len(stem) + 1 and s.startswith(stem)
-                              and counts[s] == counts[stem]), None):
+        while longer := next((s for s in longer_by_one.get(stem, ()) if counts[s] == counts[stem]), None):
             stem = longer
         chosen.add(stem)
     return chosen
@@ -185,20 +213,20 @@ def _choose_stems(counts: dict[str, int]) -> set[str]:
 def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
     """Learn insult stems and pattern weights from labelled texts.
 
-    ``docs`` needs ``doc_id`` and ``text``; ``labels`` ``doc_id`` and ``toxic`` (1 or 0, null is
-    ignored).  About ``fit_documents`` labelled texts at most are used, drawn by a hash of
+    ``docs`` needs ``doc_id`` and ``text``, and may have ``lang``; ``labels`` ``doc_id`` and ``toxic``
+    (1 or 0, null is ignored).  About ``fit_documents`` labelled texts at most are used, drawn by a hash of
     ``doc_id``.  Without labels the model keeps its own insults and weights.
     """
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, fit_documents / max(1, known.count()))
     drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1e6))
-    sample = saved(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id").select("text", "toxic")
+    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
+    sample = saved(docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(drawn), "doc_id")
+                   .select("text", "toxic", "lang")
                    .dropDuplicates(["text"]), "labelled")
-    toxic = sample.where("toxic = 1").count()
-    if not toxic:
+    if sample.where("toxic = 1").isEmpty():
         return ToxicityModel()
-    common = _stem_counts(sample).where((F.col("toxic") >= max(5, toxic // 50)) & (F.col("other") * 50 <= F.col("toxic")))
-    model = ToxicityModel(frozenset(INSULTS) | _choose_stems({r.stem: r.toxic for r in common.collect()}))
+    model = ToxicityModel(frozenset(INSULTS) | _choose_stems({r.stem: r.toxic for r in _insult_stems(sample).collect()}))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -206,7 +234,7 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.int32())), batch.column(1)],
                                              names=["found", "toxic"])
 
-    rows = sample.mapInArrow(match, "found array<int>, toxic int").groupBy("found", "toxic").count().collect()
+    rows = sample.select("text", "toxic").mapInArrow(match, "found array<int>, toxic int").groupBy("found", "toxic").count().collect()
     x = np.array([[1, *r.found] for r in rows], dtype=float)
     y, n = np.array([r.toxic for r in rows], dtype=float), np.array([r["count"] for r in rows], dtype=float)
     prior = np.array([_BIAS, *PATTERNS.values()])

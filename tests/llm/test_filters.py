@@ -31,6 +31,17 @@ def test_toxicity_on_held_out_labels(spark, sf01, odd_docs, no_docs):
     assert len(scores) == 10 and all(0 <= s < 0.5 for s in scores)
 
 
+def test_toxic_texts_are_found_in_every_language(spark, sf01):
+    root = sf01.replace("sf0.01", "sf0.1")
+    rows = toxicity.document_toxicity(spark, root).where("held_out") \
+        .join(spark.read.parquet(f"{root}/labels.parquet"), "doc_id") \
+        .join(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "lang"), "doc_id") \
+        .groupBy("lang", "toxic").agg(F.avg("predicted").alias("share")).collect()
+    found = {(r.lang, r.toxic): r.share for r in rows}
+    assert {lang for lang, _ in found} == {"de", "en", "es", "fr"}
+    assert all(share >= 0.8 if toxic else share <= 0.05 for (_, toxic), share in found.items()), found
+
+
 def test_quality_model_agrees_with_labels_it_never_saw(spark, sf01, odd_docs, no_docs):
     rows = quality_model.document_quality_scores(spark, sf01) \
         .join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
