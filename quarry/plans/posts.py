@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from quarry.functions.dates import parse_post_time
 from quarry.session import scoped_name, state_dir
 from quarry.sources import json_posts as jp
-from quarry.sources.load_once import load_files_once
+from quarry.sources.load_once import delivered, load_files_once
 from quarry.sources.tables import read_table
 
 # The characters Python's str.split() treats as whitespace, as a regex class
@@ -121,8 +121,7 @@ def load_posts_once(spark: SparkSession, source_dir: str, pattern: str, base: st
         parsed.filter("is_object").select(*jp.post_columns(), "raw_hash").write.mode(
             "overwrite").parquet(target)
 
-    stream = (spark.readStream.schema(schema).format("parquet").option("pathGlobFilter", pattern)
-              .load(source_dir))
+    stream = spark.readStream.schema(schema).parquet(delivered(source_dir, pattern))
     unique = (stream.withColumn("raw_hash", F.sha2(F.col("raw"), 256))
               .dropDuplicates(["raw_hash"]))
     q = (unique.writeStream.foreachBatch(write_batch)

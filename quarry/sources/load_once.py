@@ -22,6 +22,14 @@ from pyspark.sql.types import StructType
 from quarry.store.tables import point_table, table_location
 
 
+def delivered(source_dir: str, pattern: str) -> str:
+    """Path for a file stream over what matches ``pattern`` in ``source_dir``.
+
+    A matching file stands for itself, a matching folder for the part files in it.
+    """
+    return f"{source_dir.rstrip('/')}/{pattern}"
+
+
 def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema: StructType,
                     table: str, base: str, fmt: str = "parquet",
                     max_files_per_trigger: int | None = None,
@@ -29,6 +37,8 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
                     transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
     """Append not yet loaded files matching ``pattern`` in ``source_dir`` to ``table``.
 
+    A folder that matches is a table in part files; each of them counts as a file.  With the
+    option ``recursiveFileLookup``, ``pattern`` is for file names at any depth instead.
     Files are read with the declared ``schema``; ``transform`` turns their rows into the
     table's, without aggregating.  The table is created on the
     first run below ``base``.  Returns the table.
@@ -40,12 +50,16 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
     else:
         # The table points at the data folder; its checkpoint sits beside it.
         location = location.removeprefix("file:").rstrip("/").removesuffix("/data")
-    reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", pattern)
+    reader = spark.readStream.schema(schema).format(fmt)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     for k, v in (options or {}).items():
         reader = reader.option(k, v)
-    stream = transform(reader.load(source_dir))
+    if (options or {}).get("recursiveFileLookup"):
+        files = reader.option("pathGlobFilter", pattern).load(source_dir)
+    else:
+        files = reader.load(delivered(source_dir, pattern))
+    stream = transform(files)
     query = (stream.writeStream.format("parquet")
              .option("checkpointLocation", f"{location}/_checkpoint")
              .trigger(availableNow=True)

@@ -20,6 +20,7 @@ from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.timeseries import daily_close
+from quarry.sources.load_once import delivered
 
 TICK_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("last_date", T.LongType()),
@@ -98,8 +99,8 @@ def refresh_daily_closes(spark: SparkSession, source_dir: str, pattern: str, bas
                                 .select("ticker", "closing_price", "closing_time", "trade_date"),
                                 table, "trade_date")
 
-    stream = (spark.readStream.schema(TICK_SCHEMA).option("pathGlobFilter", pattern)
-              .options(**_limit(max_files_per_trigger)).parquet(source_dir))
+    stream = (spark.readStream.schema(TICK_SCHEMA).options(**_limit(max_files_per_trigger))
+              .parquet(delivered(source_dir, pattern)))
     _run(stream, merge, f"{base}/_checkpoint")
     return spark.read.schema(CLOSE_SCHEMA).parquet(table)
 
@@ -130,8 +131,8 @@ def refresh_member_features(spark: SparkSession, source_dir: str, members_patter
 
     def src(pattern: str, kind: str, cols: list[str]) -> DataFrame:
         schema = T.StructType([f for f in MEMBER_ROW.fields if f.name in ["email"] + cols])
-        s = (spark.readStream.schema(schema).option("pathGlobFilter", pattern)
-             .options(**_limit(max_files_per_trigger)).parquet(source_dir))
+        s = (spark.readStream.schema(schema).options(**_limit(max_files_per_trigger))
+             .parquet(delivered(source_dir, pattern)))
         return s.select(F.lit(kind).alias("source"), *[
             (F.col(f.name) if f.name in ["email"] + cols else F.lit(None).cast(f.dataType)).alias(f.name)
             for f in MEMBER_ROW.fields if f.name != "source"])

@@ -83,3 +83,17 @@ def test_stream_jobs_run(spark, sf01):
     assert streams.daily_close_stream(spark, sf01).count() > 0
     assert streams.member_feature_refresh_stream(spark, sf01).count() > 0
     assert streams.ltv_monitor_stream(spark, sf01).count() == 1
+
+
+def test_tables_in_part_files_are_loaded_whole(spark, sf001, tmp_path):
+    from quarry.plans import cards, posts, streams
+
+    land = str(tmp_path / "parts")
+    for table, parts in (("card_transactions", 200), ("posts", 5), ("ticks", 5), ("members", 3), ("member_sessions", 3)):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(parts).write.parquet(f"{land}/{table}.parquet")
+    for job in (cards.card_transactions_load_once, posts.posts_json_load, streams.daily_close_stream,
+                streams.member_feature_refresh_stream):
+        whole, in_parts = job(spark, sf001), job(spark, land)
+        assert in_parts.count() == whole.count() > 0
+        assert in_parts.exceptAll(whole).isEmpty()
+        assert job(spark, land).count() == whole.count()
