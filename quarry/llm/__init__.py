@@ -13,4 +13,7 @@ applies it to the raw tables:
 * :mod:`~quarry.llm.byte_bpe` - byte-level BPE encoding and decoding
 * :mod:`~quarry.llm.token_shards` - token ids as wavelet matrices
 * :mod:`~quarry.llm.packing` - fixed-length training sequences
+* :mod:`~quarry.llm.top_products` - exact search for the highest inner products
+* :mod:`~quarry.llm.merkle_manifest` - one digest for a data set, with a proof per row
+* :mod:`~quarry.llm.target_sampling` - documents drawn towards a target collection
 """
