@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 
 from quarry.functions.dates import timestamp_from_codes
 from quarry.operators import timeseries as ts
+from quarry.operators.moves import significant_moves
 from quarry.session import fresh_dir, work_dir
 from quarry.sources.tables import collapse_repeats, read_table
 from quarry.store.tables import save_table
@@ -26,6 +27,18 @@ def tick_time_parse(spark: SparkSession, root: str) -> DataFrame:
                     "last_price", "msg_type")
 
 
+def tick_price_moves(spark: SparkSession, root: str, share: float = 0.02) -> DataFrame:
+    """Each ticker's equity trades thinned to those that moved the price by more than ``share``.
+
+    A short history for charts and alerts: first and last trade, and every trade whose price
+    differs enough from the one reported before it.
+    """
+    trades = read_table(spark, root, "ticks").where("msg_type = 0 and security_type = 1").select(
+        "ticker", timestamp_from_codes("last_date", "last_time").alias("tick_ts"), F.col("last_price").alias("price"))
+    return significant_moves(trades, "ticker", "tick_ts", "price", share) \
+        .withColumnRenamed("previous", "previous_price")
+
+
 def daily_closes(spark: SparkSession, root: str) -> DataFrame:
     """Closing price per equity ticker and trading day (not saved)."""
     return ts.daily_close(read_table(spark, root, "ticks"))
