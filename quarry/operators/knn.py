@@ -32,11 +32,25 @@ import itertools
 import math
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_
-
+from operator import and_, or_
+
+from pyspark import keyword_only
+from pyspark.ml import Estimator, Model
+from pyspark.ml.param import Param, Params, TypeConverters
+from pyspark.ml.param.shared import HasInputCols
+from pyspark.ml.util import (
+    DefaultParamsReadable,
+    DefaultParamsReader,
+    DefaultParamsWritable,
+    DefaultParamsWriter,
+    MLReadable,
+    MLWritable,
+)
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import materialize
+
 
 def _candidates(recip: DataFrame, donors: DataFrame, shared: Sequence[str], n_coords: int,
                 cell: float, id_col: str, target: str) -> DataFrame:
@@ -69,9 +83,10 @@ def _subsets(columns: Sequence[str]) -> list[tuple[str, ...]]:
 
 
 def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5,
-                    per_cell: float = 32.0) -> DataFrame:
+                    per_cell: float = 32.0, donor_rows: DataFrame | None = None) -> DataFrame:
     """``(id_col, target, fill)`` for every null whose row shares a coordinate with a donor.
 
+    Donors are the rows of ``df``, or those of ``donor_rows`` (with the same columns) if it is given.
     Each level searches the unsettled recipients of all targets at once, so the
     number of Spark jobs grows with the number of levels, not the number of
     coordinates: one checkpoint of the settled rows and one small count per
@@ -81,11 +96,17 @@ def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int =
     groups = [(t, known) for t in coords for known in _subsets([c for c in coords if c != t])]
     donors = {(t, known, shared): F.col(t).isNotNull() & _knows(known, shared)
               for t, known in groups for shared in _subsets(known)}
-    counts = df.agg(*[F.count_if(_knows(coords, known)) for _, known in groups],
-                    *[F.count_if(fits) for fits in donors.values()]).first()
+    recipients = [F.count_if(_knows(coords, known)) for _, known in groups]
+    fitting = [F.count_if(fits) for fits in donors.values()]
+    if donor_rows is None:
+        donor_rows = everything = df
+        counts = df.agg(*recipients, *fitting).first()
+    else:
+        everything = df.select(*coords).unionAll(donor_rows.select(*coords))
+        counts = (*df.agg(*recipients).first(), *donor_rows.agg(*fitting).first())
     left = {g: c for g, c in zip(groups, counts) if c}
     n_donors = dict(zip(donors, counts[len(groups):]))
-    ranges = df.agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in coords],
+    ranges = everything.agg(*[F.array(F.min(c), F.max(c)).alias(c) for c in coords],
                     *[F.percentile_approx(c, [0.01, 0.99], 10_000).alias(f"{c}_most") for c in coords]).first()
 
     def cells(shared: Sequence[str], donors_there: int) -> tuple[float, int]:
@@ -96,7 +117,7 @@ def knn_fill_values(df: DataFrame, id_col: str, coords: Sequence[str], k: int =
         base = max((area * per_cell / donors_there) ** (1.0 / len(shared)), floor)
         return base, 0 if full <= base else math.ceil(math.log2(full / base))
 
-    classes = {g: [(shared, df.filter(donors[*g, shared]), *cells(shared, n_donors[*g, shared]))
+    classes = {g: [(shared, donor_rows.filter(donors[*g, shared]), *cells(shared, n_donors[*g, shared]))
                    for shared in _subsets(g[1]) if n_donors[*g, shared]] for g in left}
     pending = {g: df.filter(_knows(coords, g[1])).select(id_col, *g[1]) for g in left if classes[g]}
 
@@ -151,3 +172,80 @@ def knn_impute(df: DataFrame, id_col: str, coords: Sequence[str], k: int = 5) ->
     out = df.join(wide, id_col, "left")
     return out.select(*[F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(means[c])).alias(c) if c in coords
                         else F.col(c) for c in df.columns])
+
+
+class NearestRowsImputer(Estimator, HasInputCols, DefaultParamsReadable, DefaultParamsWritable):
+    """Fills nulls with the mean of the ``k`` nearest rows it was fitted on.
+
+    The fitted rows stay with the model, so it fills rows it never saw, and only from those.  ``idCol``
+    breaks ties in distance.
+    """
+
+    idCol = Param(Params._dummy(), "idCol", "unique id of the fitted rows", TypeConverters.toString)
+    k = Param(Params._dummy(), "k", "rows that a fill is the mean of", TypeConverters.toInt)
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, idCol=None, k=5):
+        super().__init__()
+        self._setDefault(k=5)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def _fit(self, dataset: DataFrame):
+        columns = self.getInputCols()
+        known = dataset.select(F.col(self.getOrDefault("idCol")).alias("id"), *[F.col(c).cast("double") for c in columns]) \
+            .where(F.coalesce(*columns).isNotNull())
+        model = NearestRowsModel(inputCols=columns, k=self.getOrDefault("k"))
+        model.donors = materialize(known)
+        return model
+
+
+class _DonorWriter(DefaultParamsWriter):
+    def saveImpl(self, path: str) -> None:
+        super().saveImpl(path)
+        self.instance.donors.write.parquet(f"{path}/donors")
+
+
+class _DonorReader(DefaultParamsReader):
+    def load(self, path: str):
+        model = super().load(path)
+        model.donors = self.sparkSession.read.parquet(f"{path}/donors")
+        return model
+
+
+class NearestRowsModel(Model, HasInputCols, MLWritable, MLReadable):
+    """Fills the nulls of its columns from ``donors``; saved together with them.
+
+    ``transform`` searches at once, in jobs of its own, and only for combinations of known values that
+    differ.  A row that shares no value with any donor gets the donors' mean.
+    """
+
+    k = Param(Params._dummy(), "k", "rows that a fill is the mean of", TypeConverters.toInt)
+    donors: DataFrame
+
+    @keyword_only
+    def __init__(self, *, inputCols=None, k=5):
+        super().__init__()
+        self._setDefault(k=5)
+        self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
+
+    def write(self) -> DefaultParamsWriter:
+        return _DonorWriter(self)
+
+    @classmethod
+    def read(cls) -> DefaultParamsReader:
+        return _DonorReader(cls)
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        columns = self.getInputCols()
+        # the values as text name a combination exactly; rows without nulls have names that no fill has
+        name = F.concat_ws("|", *[F.coalesce((F.col(c) + 0.0).cast("string"), F.lit("")) for c in columns])
+        gaps = materialize(dataset.select(*[F.col(c).cast("double") for c in columns])
+                           .where(reduce(or_, (F.col(c).isNull() for c in columns))).distinct().withColumn("id", name))
+        fills = knn_fill_values(gaps, "id", columns, self.getOrDefault("k"), donor_rows=self.donors) \
+            .groupBy("id").pivot("target", columns).agg(F.first("fill")) \
+            .select(F.col("id").alias("_gap"), *[F.col(c).alias(f"_fill_{c}") for c in columns])
+        means = self.donors.agg(*[F.avg(c).alias(c) for c in columns]).first()
+        typed = dataset.withColumns({c: F.col(c).cast("double") for c in columns}).withColumn("_gap", name)
+        return typed.join(fills, "_gap", "left") \
+            .withColumns({c: F.coalesce(F.col(c), F.col(f"_fill_{c}"), F.lit(means[c])) for c in columns}) \
+            .select(*dataset.columns)

@@ -168,3 +168,15 @@ def global_row_number(df: DataFrame, order_cols: Sequence[str], name: str = "row
     out = ranged.join(F.broadcast(offsets), "_p").withColumn(
         name, F.col("_off") + F.col("_pos") + 1)
     return out.drop("_p", "_m", "_pos", "_off")
+
+
+def in_fixed_order(df: DataFrame, id_col: str, rows_per_partition: int = 200_000) -> DataFrame:
+    """``df`` computed once, with the same rows in the same partitions and order on every run.
+
+    Seeded fits that draw rows by their place, such as forests, repeat only on such an input.
+    """
+    from quarry.session import materialize
+
+    stored = materialize(df)
+    parts = max(1, -(-stored.count() // rows_per_partition))
+    return materialize(stored.repartition(parts, id_col).sortWithinPartitions(id_col))

@@ -1,4 +1,4 @@
-"""Models of wine quality and diamond prices, kept as versions with the runs that led to them."""
+"""Models of wine quality, diamond prices and passenger survival, kept as versions with the runs that led to them."""
 
 from __future__ import annotations
 
@@ -8,15 +8,18 @@ from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.operators import features as fe
-from quarry.operators.metrics import mape_term, regression_metrics
-from quarry.operators.sampling import random_split
+from quarry.operators.knn import NearestRowsImputer
+from quarry.operators.metrics import classification_metrics, mape_term, regression_metrics
+from quarry.operators.sampling import in_fixed_order, random_split
 from quarry.plans.ltv import elastic_net_params
 from quarry.session import materialize, scoped_name, state_dir
 from quarry.sources.tables import collapse_repeats, read_table
@@ -33,6 +36,8 @@ DIAMOND_GRADES = {"cut": ["Ideal", "Premium", "Very Good", "Good", "Fair"],
                   "color": ["D", "E", "F", "G", "H", "I", "J"],
                   "clarity": ["IF", "VVS1", "VVS2", "VS1", "VS2", "SI1", "SI2", "I1", "I2", "I3"]}
 
+PASSENGER_CATEGORIES, PASSENGER_MEASURES = ["sex", "embarked", "pclass"], ["age", "fare"]
+
 
 def registry_for(spark: SparkSession, subject: str, root: str) -> ModelRegistry:
     return ModelRegistry(spark, state_dir(spark, "registry", scoped_name(subject, root)))
@@ -98,3 +103,47 @@ def diamond_price_training(spark: SparkSession, root: str, seed: int = SEED) ->
     return registry.score(split, "diamond_price", version).select(
         "stone_id", "price", "split", F.col("prediction").alias("predicted_price"),
         F.lit(error).cast("double").alias("test_mape"))
+
+
+def survival_preparation() -> Pipeline:
+    """Fills the gaps of passenger rows and turns them into one vector of numbers.
+
+    Categories take the most frequent value, measures the mean of the five nearest fitted passengers.
+    """
+    scaled = [f"{c}_scaled" for c in PASSENGER_MEASURES]
+    return Pipeline(stages=[
+        fe.ModeImputer(inputCols=PASSENGER_CATEGORIES),
+        fe.VocabularyOneHotEncoder(inputCols=PASSENGER_CATEGORIES, dropInput=False, vectorCol="categories"),
+        NearestRowsImputer(inputCols=PASSENGER_MEASURES, idCol="passenger_id", k=5),
+        fe.ExactRobustScaler(inputCols=PASSENGER_MEASURES, outputCols=scaled),
+        VectorAssembler(inputCols=["categories", *scaled], outputCol="features", handleInvalid="keep"),
+    ])
+
+
+def passenger_survival_training(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """Probability that each passenger survived, from a random forest that learned from four fifths of them.
+
+    Everything is learned from the training part alone.  Preparation and forest are saved as one version
+    with accuracy and macro precision, recall and F1 on the other fifth, and the probabilities come from
+    that version, loaded by name.
+    """
+    people = collapse_repeats(read_table(spark, root, "passengers"), ["passenger_id"])
+    split = materialize(random_split(people, ["passenger_id"], [0.8, 0.2], seed, ["train", "test"]))
+    train = split.where("split = 'train'").withColumn("label", (F.col("survived") == "1").cast("double"))
+    preparation = survival_preparation().fit(train)
+    forest = RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed).fit(
+        in_fixed_order(preparation.transform(train).select("passenger_id", "label", "features"), "passenger_id"))
+    model = PipelineModel(stages=[*preparation.stages, forest])
+
+    def scored(rows: DataFrame) -> DataFrame:
+        p = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
+        return rows.withColumn("prob_survived", p).withColumn("predicted", F.when(p > 0.5, "1").otherwise("0"))
+
+    tested = scored(model.transform(split.where("split = 'test'")))
+    report = classification_metrics(tested, "survived", "predicted", ["0", "1"]).where("class = 'macro'").first()
+    registry, version = registry_for(spark, "passengers", root), f"forest-{uuid.uuid4().hex[:8]}"
+    inputs = T.StructType([people.schema[c] for c in PASSENGER_CATEGORIES + PASSENGER_MEASURES])
+    registry.log_model("passenger_survival", version, model, inputs, params={"seed": seed},
+                       metrics={m: report[m] for m in ("accuracy", "precision", "recall", "f1")})
+    return scored(registry.score(split, "passenger_survival", version)).select(
+        "passenger_id", "survived", "split", "prob_survived", "predicted")

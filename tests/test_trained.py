@@ -42,6 +42,45 @@ def test_diamond_prices(spark, sf01):
     assert error(test.predicted_price) < error(train.price.median()) / 2
 
 
+def nearest_mean(row, donors, target, other, k=5):
+    """Plain search: the mean of the k donors nearest to the row in the other measure."""
+    known = [d for d in donors if d[target] is not None]
+    near = [d for d in known if d[other] is not None]
+    if row[other] is not None and near:
+        known = sorted(near, key=lambda d: (abs(d[other] - row[other]), d.passenger_id))[:k]
+    return sum(d[target] for d in known) / len(known)
+
+
+def test_passenger_survival(spark, sf01):
+    root = sf01.replace("sf0.01", "sf0.1")
+    rows = trained.passenger_survival_training(spark, root).toPandas().set_index("passenger_id").sort_index()
+    test = rows[rows.split == "test"]
+    assert rows.index.is_unique and rows.prob_survived.between(0, 1).all() and 0.17 < len(test) / len(rows) < 0.23
+    right = (test.predicted == test.survived).mean()
+    assert right > test.survived.value_counts(normalize=True).max() + 0.02
+    registry = trained.registry_for(spark, "passengers", root)
+    logged = {r.key: r.value for r in registry.metrics_by_version(["passenger_survival"]).collect()}
+    assert logged["accuracy"] == pytest.approx(right) and {"precision", "recall", "f1"} < set(logged)
+    again = trained.passenger_survival_training(spark, root).toPandas().set_index("passenger_id").sort_index()
+    pd.testing.assert_frame_equal(rows, again)
+
+    # the saved model fills gaps of rows it never saw, from training rows only
+    model, inputs = registry.load("passenger_survival")
+    people = trained.collapse_repeats(trained.read_table(spark, root, "passengers"), ["passenger_id"]).collect()
+    donors = [p for p in people if rows.split[p.passenger_id] == "train"]
+    new = [(10**9, 3, None, None, 7.5, None), (10**9, None, "male", 30.25, None, "?"), (10**9, 1, "female", None, None, "S"),
+           (10**9, 1, "female", None, 1e6, "S")]  # made-up passengers
+    frame = spark.createDataFrame(new, "passenger_id long, pclass int, sex string, age double, fare double, embarked string")
+    filled = model.transform(frame).toPandas()
+    assert set(inputs.names) < set(frame.columns) and len(filled) == 4 and filled.prediction.isin([0, 1]).all()
+    gaps = {(r.age, r.fare) for r in filled.itertuples()}
+    want = set()
+    for r in frame.collect():
+        values = [r[t] if r[t] is not None else nearest_mean(r, donors, t, o) for t, o in (("age", "fare"), ("fare", "age"))]
+        want.add(tuple(values))
+    assert np.allclose(sorted(gaps), sorted(want))
+
+
 def test_long_call_model(spark, sf01):
     check_against_sql(spark, sf01, bank_models.bank_caller_model_scoring, bank_models.LONG_CALL_SCORES_SQL)
 
