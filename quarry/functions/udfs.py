@@ -1,6 +1,5 @@
-"""User-defined functions: scalar and batch functions callable by name, functions
-from a module file, functions with a side file, table functions, SQL functions,
-JSON documents with an outer array, and scoring with a caller's model.
+"""User-defined functions: functions from a code file, functions with a side file,
+table functions, JSON documents with an outer array, and scoring with a caller's model.
 
 Built-in column expressions are always preferred; these are for logic that
 Spark cannot express.  Batch (Arrow) functions process column batches and
@@ -9,10 +8,12 @@ beat row-at-a-time functions by a wide margin.
 
 from __future__ import annotations
 
-import importlib.util
+import hashlib
 import json
 import os
 from collections.abc import Callable, Iterator
+from pathlib import Path
+from types import ModuleType
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,33 +21,23 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def register_scalar(spark: SparkSession, name: str, fn: Callable, return_type) -> Callable:
-    """A row-at-a-time Python function callable from SQL as ``name``; nulls arrive as None."""
-    return spark.udf.register(name, F.udf(fn, return_type))
+def function_from_file(path: str, name: str) -> Callable:
+    """The function ``name`` of the code file ``path``, as the file is now.
 
-
-def register_batch(spark: SparkSession, name: str, fn: Callable[..., pd.Series], return_type) -> Callable:
-    """A batch function: pandas Series in, Series out, over Arrow batches.
-
-    The batch size is ``spark.sql.execution.arrow.maxRecordsPerBatch``; results
-    must not depend on it.
+    The function travels to the executors with its code, not as an import.  So two versions of a file
+    can be used side by side, and a changed file takes effect the next time this is called.  The file may
+    import what is installed on the executors, but not its neighbours.
     """
-    return spark.udf.register(name, F.pandas_udf(fn, return_type))
+    source = Path(path).read_bytes()
+    # a module name that nobody can import makes Spark send the code itself
+    module = ModuleType(f"{Path(path).stem}_{hashlib.sha256(source).hexdigest()[:16]}")
+    exec(compile(source, path, "exec"), module.__dict__)
+    return getattr(module, name)
 
 
-def register_from_file(spark: SparkSession, path: str, func_name: str, name: str,
-                       return_type) -> Callable:
-    """Register ``func_name`` from the module file ``path`` as SQL function ``name``.
-
-    The file is shipped to every executor.  A changed file should be
-    registered under a new name, since executors keep the first import.
-    """
-    spark.sparkContext.addPyFile(path)
-    mod_name = os.path.splitext(os.path.basename(path))[0]
-    spec = importlib.util.spec_from_file_location(mod_name, path)
-    mod = importlib.util.module_from_spec(spec)
-    spec.loader.exec_module(mod)
-    return spark.udf.register(name, F.udf(getattr(mod, func_name), return_type))
+def register_from_file(spark: SparkSession, path: str, func_name: str, name: str, return_type) -> Callable:
+    """Register ``func_name`` from the code file ``path`` as SQL function ``name``."""
+    return spark.udf.register(name, F.udf(function_from_file(path, func_name), return_type))
 
 
 def lookup_function(spark: SparkSession, json_path: str, default=None) -> Callable:
@@ -102,15 +93,6 @@ def word_count_table_function():
     return WordCount
 
 
-def create_sql_function(spark: SparkSession, name: str, params: str, returns: str, body: str) -> None:
-    """A temporary SQL function, e.g. ``create_sql_function(s, 'twice', 'x INT', 'INT', 'x * 2')``.
-
-    SQL functions are inlined into the plan, so they mix freely with Python
-    functions in one query and cost nothing at run time.
-    """
-    spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {name}({params}) RETURNS {returns} RETURN {body}")
-
-
 def read_json_documents(spark: SparkSession, path: str) -> DataFrame:
     """One variant per JSON document; a document that is an array gives one row per element.
 

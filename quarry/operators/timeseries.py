@@ -279,3 +279,23 @@ def running_list(df: DataFrame, key: str, order: str, value: str, name: str = "v
     w = Window.partitionBy(key).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
     wrapped = F.collect_list(F.struct(F.col(value).alias("v"))).over(w)
     return df.withColumn(name, F.transform(wrapped, lambda s: s["v"]))
+
+
+def growing_histories(df: DataFrame, key: str, order: str, value: str, history: str = "history",
+                      following: str = "next_value", block: int = 256) -> DataFrame:
+    """Each row's list of the key's values up to it, nulls kept, and the value that follows.
+
+    The lists of a long series add up to the square of its length, far more than one task should write.
+    So a key's series, which is no longer than its longest list, is dealt out in blocks of ``block``
+    rows, and each task cuts the lists of its blocks.  ``order`` must be unique within a key.
+    """
+    series = df.groupBy(key).agg(F.array_sort(F.collect_list(F.struct(order, value))).alias("s"))
+    rows = F.size("s")
+    start = F.col("b") * block
+    blocks = series.withColumn("b", F.explode(F.sequence(F.lit(0), F.floor((rows - 1) / block).cast("int")))) \
+        .select(key, "b", F.least(rows, start + block).alias("stop"), F.slice("s", F.lit(1), start + block + 1).alias("s")) \
+        .repartition(key, "b")
+    return blocks.select(key, F.col(f"s.{order}").alias("o"), F.col(f"s.{value}").alias("v"),
+                         F.explode(F.sequence(start + 1, "stop")).alias("n")) \
+        .select(key, F.get("o", F.col("n") - 1).alias(order), F.slice("v", F.lit(1), F.col("n")).alias(history),
+                F.get("v", F.col("n")).alias(following))

@@ -5,11 +5,13 @@ recency bands, cost shares, percentiles and top cost days."""
 from __future__ import annotations
 
 import datetime as dt
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import months_between_calendar
+from quarry.functions.udfs import function_from_file
 from quarry.operators.features import exact_percentiles
 from quarry.session import work_dir
 from quarry.sources.tables import collapse_repeats, read_table
@@ -20,6 +22,8 @@ SPEND_KEY = ["campaign", "channel", "date"]
 COLD, HOT, MILD = "Brrrr!", "Too hot!", "Not really"
 AS_OF = dt.date(2015, 1, 1)
 DELETE_BEFORE = dt.date(2013, 12, 1)
+# Versions of the rules that label temperatures.
+RULES = Path(__file__).parents[1] / "rules"
 
 
 def spend(spark: SparkSession, root: str) -> DataFrame:
@@ -36,6 +40,19 @@ def celsius(f) -> F.Column:
     return F.round((F.col(f) - F.lit(32)) * F.lit(5) / F.lit(9), 2)
 
 
+def weather_rule_change(spark: SparkSession, root: str, old: str = f"{RULES}/v1/weather_label.py",
+                        new: str = f"{RULES}/v2/weather_label.py", function: str = "label") -> DataFrame:
+    """Weather readings that a new version of a labelling rule labels otherwise than the old one.
+
+    ``old`` and ``new`` are code files with a ``function`` from a Celsius temperature (or None) to a label.
+    """
+    label = {name: F.udf(function_from_file(path, function), "string", useArrow=True)("temperature_c")
+             for name, path in (("old_label", old), ("new_label", new))}
+    readings = read_table(spark, root, "weather_readings").select(
+        "postal_code", "date_valid_std", celsius("avg_temperature_air_2m_f").alias("temperature_c"))
+    return readings.withColumns(label).where(~F.col("old_label").eqNullSafe(F.col("new_label")))
+
+
 def weather_daily_celsius(spark: SparkSession, root: str) -> DataFrame:
     """Mean Celsius temperature and reading count per postal code and day.
 
@@ -289,3 +306,9 @@ SELECT campaign, list(DISTINCT channel ORDER BY channel) AS channels, min(date)
        max(date) AS last_day, count(DISTINCT date) AS n_days
 FROM campaign_spend GROUP BY campaign
 """
+
+RULE_CHANGE_SQL = """
+WITH r AS (SELECT postal_code, date_valid_std, round((avg_temperature_air_2m_f - 32) * 5 / 9, 2) AS c FROM weather_readings)
+SELECT postal_code, date_valid_std, c AS temperature_c, 'Not really' AS old_label, 'Too hot!' AS new_label
+FROM r WHERE c > 25
+"""

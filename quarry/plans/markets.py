@@ -181,6 +181,12 @@ def price_long_format(spark: SparkSession, root: str) -> DataFrame:
     return wide.unpivot(["date"], cols, "variable", "value")
 
 
+def price_history_examples(spark: SparkSession, root: str) -> DataFrame:
+    """Examples for a price forecaster: all prices of a symbol known by a day, and the next one to predict."""
+    return ts.growing_histories(daily_prices(spark, root).select("symbol", "date", "adjusted"),
+                                "symbol", "date", "adjusted", following="next_price")
+
+
 # ----------------------------------------------- the same results stated in SQL
 
 DAILY_CLOSE_SQL = """
@@ -306,6 +312,13 @@ CROSS JOIN (SELECT DISTINCT symbol FROM p) s
 LEFT JOIN p ON p.date = d.date AND p.symbol = s.symbol
 """
 
+PRICE_HISTORIES_SQL = f"""
+WITH p AS ({_DISTINCT_PRICES})
+SELECT symbol, date, list(adjusted) OVER (PARTITION BY symbol ORDER BY date) AS history,
+       lead(adjusted) OVER (PARTITION BY symbol ORDER BY date) AS next_price
+FROM p
+"""
+
 PRICE_WIDE_SQL = f"""
 PIVOT ({_DISTINCT_PRICES}) ON symbol USING first(adjusted) GROUP BY date
 """

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from quarry.plans import ltv
 from quarry.plans.members import AS_OF, FEATURES, member_feature_lookup
-from quarry.session import fresh_dir, scoped_name, state_dir
-from quarry.sources.tables import read_table
+from quarry.session import scoped_name, state_dir
+from quarry.sources.tables import read_or_empty, read_table
 from quarry.streaming.refresh import refresh_daily_closes, refresh_member_features, refresh_monitor
 
+PREDICTIONS = "email string, prediction_timestamp timestamp, life_time_value_prediction double"
+
 
 def daily_close_stream(spark: SparkSession, root: str, pattern: str = "ticks*.parquet") -> DataFrame:
     """Keep the daily closing price table current as tick files arrive."""
@@ -32,23 +34,25 @@ def member_feature_refresh_stream(spark: SparkSession, root: str, as_of: dt.date
 
 
 def ltv_monitor_stream(spark: SparkSession, root: str) -> DataFrame:
-    """Score the members in two appends, then keep the daily monitor current over them.
+    """Score the members who have no prediction yet, in two appends, and keep the daily monitor current.
 
-    The predictions folder is read as a stream; the baseline is the scoring
-    of the 2024 spine rows.
+    The predictions folder is read as a stream; the baseline is the first scoring of the 2024 spine
+    rows.  Predictions, baseline and progress stay, so a later call goes on from there.
     """
     ltv.ensure_model(spark, root, "rf")
-    predictions = fresh_dir(spark, "tables", "ltv_predictions")
+    predictions, baseline, monitor = (state_dir(spark, "streams", scoped_name(f"ltv_{name}", root))
+                                      for name in ("monitored", "baseline", "monitor"))
     rows = member_feature_lookup(spark, root)
     half = ltv.uniform(1, "email") < 0.5
-    ltv.score_members(spark, root, rows.filter(half), predictions_path=predictions)
-    ltv.score_members(spark, root, rows.filter(~half), predictions_path=predictions)
+    scored = read_or_empty(spark, predictions, PREDICTIONS).select("email").distinct()
+    for part in (half, ~half):
+        waiting = rows.filter(part).join(scored, "email", "left_anti")
+        if not waiting.isEmpty():
+            ltv.score_members(spark, root, waiting, predictions_path=predictions)
     spine = read_table(spark, root, "member_value")
-    base_rows = rows.join(spine.filter(F.col("year_month").startswith("2024")).select("email"),
-                          "email")
-    baseline = fresh_dir(spark, "tables", "ltv_baseline")
-    ltv.score_members(spark, root, base_rows, predictions_path=baseline)
+    if read_or_empty(spark, baseline, PREDICTIONS).isEmpty():
+        earlier = spine.filter(F.col("year_month").startswith("2024")).select("email")
+        ltv.score_members(spark, root, rows.join(earlier, "email"), predictions_path=baseline)
     actuals = spine.select("email", ltv.LABEL)
-    mae = ltv.baseline_mae(spark.read.parquet(baseline), actuals)
-    return refresh_monitor(spark, predictions, actuals, ltv.LABEL, mae,
-                           fresh_dir(spark, "streams", "ltv_monitor"))
+    mae = ltv.baseline_mae(read_or_empty(spark, baseline, PREDICTIONS), actuals)
+    return refresh_monitor(spark, predictions, actuals, ltv.LABEL, mae, monitor)

@@ -7,9 +7,10 @@ and a run that was stopped resumes after the last committed batch.  The file
 sink's own log makes the table show only committed files, so a half-written
 batch is never visible.
 
-The checkpoint lives inside the table's folder.  A table that no longer
-exists in the catalog (it was dropped) starts over in a new folder, which is
-what makes dropping the table reset the loader.
+The checkpoint lives inside the table's folder.  A finished first load is noted
+before the table gets its name.  So a table that is missing although its load was
+finished has been dropped: all files are loaded again, into a new folder.  Without
+the note, the first load was stopped and goes on where it was.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from quarry.sources.tables import read_or_empty
 from quarry.store.tables import point_table, table_location
 
 
@@ -43,10 +45,10 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
     table's, without aggregating.  The table is created on the
     first run below ``base``.  Returns the table.
     """
+    finished = f"{base.rstrip('/')}/finished"
     location = table_location(spark, table)
     if location is None:
-        # one folder per table, so a first load that was stopped goes on where it was
-        location = f"{base.rstrip('/')}/loaded"
+        location = f"{base.rstrip('/')}/load_{read_or_empty(spark, finished, 'location string').distinct().count()}"
     else:
         # The table points at the data folder; its checkpoint sits beside it.
         location = location.removeprefix("file:").rstrip("/").removesuffix("/data")
@@ -68,6 +70,7 @@ def load_files_once(spark: SparkSession, source_dir: str, pattern: str, schema:
     if query.exception() is not None:
         raise query.exception()
     if table_location(spark, table) is None:
+        spark.createDataFrame([(location,)], "location string").coalesce(1).write.mode("append").parquet(finished)
         point_table(spark, table, f"{location}/data")
     else:
         spark.catalog.refreshTable(table)

@@ -2,12 +2,11 @@
 model monitor.
 
 Tables refreshed by ``foreachBatch`` hold their own state: each micro-batch
-reads only the partitions its rows touch, merges, and rewrites only those
-partitions whose content changed (dynamic partition overwrite).  The merge
-is idempotent -- a maximum, or a deduplication of copies -- so a batch that is
-replayed after a failure leaves the table as it was.  The merged rows are
-checkpointed to shared storage before the rewrite, so the write never reads
-the files it replaces.
+reads only the partitions its rows touch, merges, and writes new versions of
+those partitions whose content changed, which take effect in one step
+(:class:`~quarry.store.partitions.PartitionedTable`).  A stop at any point leaves
+the last complete state.  The merge is idempotent -- a maximum, or a deduplication
+of copies -- so a batch that is replayed afterwards ends in the same table.
 """
 
 from __future__ import annotations
@@ -17,10 +16,11 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.utils import AnalysisException
 
 from quarry.operators.timeseries import daily_close
 from quarry.sources.load_once import delivered
+from quarry.sources.tables import read_or_empty
+from quarry.store.partitions import PartitionedTable
 
 TICK_SCHEMA = T.StructType([
     T.StructField("ticker", T.StringType()), T.StructField("last_date", T.LongType()),
@@ -29,23 +29,6 @@ TICK_SCHEMA = T.StructType([
     T.StructField("security_type", T.IntegerType())])
 
 
-def _read_or_none(spark: SparkSession, path: str, schema: T.StructType | None = None):
-    try:
-        r = spark.read
-        if schema is not None:
-            r = r.schema(schema)
-        return r.parquet(path)
-    except AnalysisException:
-        return None
-
-
-def _rewrite_partitions(df: DataFrame, path: str, partition: str) -> None:
-    """Overwrite only the partitions present in ``df`` (after cutting its lineage)."""
-    df = df.checkpoint(eager=True)
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition).parquet(path))
-
-
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
     q = (stream.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
@@ -68,23 +51,20 @@ def _limit(max_files: int | None) -> dict[str, int]:
 
 def refresh_daily_closes(spark: SparkSession, source_dir: str, pattern: str, base: str,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``<base>/closes`` (partitioned by trade date) equal to the closes of all ticks read.
+    """Keep the closes below ``base`` (partitioned by trade date) equal to those of all ticks read.
 
     A late tick for an earlier date replaces that date's close when it is
     later in the day; dates whose closes did not change are not rewritten.
     """
-    table = f"{base}/closes"
     keys = ["ticker", "trade_date"]
 
+    def closes(session: SparkSession) -> PartitionedTable:
+        return PartitionedTable(session, f"{base}/close_versions", CLOSE_SCHEMA, "trade_date")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
+        table = closes(batch.sparkSession)
         new = daily_close(batch).checkpoint(eager=True)
-        dates = [r[0] for r in new.select("trade_date").distinct().collect()]
-        if not dates:
-            return
-        old = _read_or_none(sess, table, CLOSE_SCHEMA)
-        old = (old.filter(F.col("trade_date").isin(dates)) if old is not None
-               else sess.createDataFrame([], CLOSE_SCHEMA))
+        old = table.read([r[0] for r in new.select("trade_date").distinct().collect()])
         both = old.select("ticker", "trade_date", "closing_price", "closing_time").unionByName(
             new.select("ticker", "trade_date", "closing_price", "closing_time"))
         merged = both.groupBy(*keys).agg(
@@ -94,15 +74,12 @@ def refresh_daily_closes(spark: SparkSession, source_dir: str, pattern: str, bas
         merged = merged.checkpoint(eager=True)
         changed = merged.join(old, keys + ["closing_price", "closing_time"], "left_anti")
         changed_dates = [r[0] for r in changed.select("trade_date").distinct().collect()]
-        if changed_dates:
-            _rewrite_partitions(merged.filter(F.col("trade_date").isin(changed_dates))
-                                .select("ticker", "closing_price", "closing_time", "trade_date"),
-                                table, "trade_date")
+        table.replace(merged.filter(F.col("trade_date").isin(changed_dates)), changed_dates)
 
     stream = (spark.readStream.schema(TICK_SCHEMA).options(**_limit(max_files_per_trigger))
               .parquet(delivered(source_dir, pattern)))
-    _run(stream, merge, f"{base}/_checkpoint")
-    return spark.read.schema(CLOSE_SCHEMA).parquet(table)
+    _run(stream, merge, f"{base}/close_progress")
+    return closes(spark).read()
 
 
 # ------------------------------------------------------------- member features
@@ -121,7 +98,7 @@ SESSION_COLS = ["avg_session_length_min", "avg_time_on_app_min", "avg_time_on_we
 def refresh_member_features(spark: SparkSession, source_dir: str, members_pattern: str,
                             sessions_pattern: str, base: str, as_of: dt.date,
                             buckets: int = 16, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep ``<base>/features`` equal to the member features over all rows read.
+    """Keep the features below ``base`` equal to the member features over all rows read.
 
     Member and session rows arrive as one stream.  Rows are placed in hash
     buckets of the email; a batch rewrites the member state, session state
@@ -141,30 +118,31 @@ def refresh_member_features(spark: SparkSession, source_dir: str, members_patter
         src(sessions_pattern, "sessions", SESSION_COLS))
     bucket = F.pmod(F.xxhash64("email"), F.lit(buckets)).cast("int")
 
+    nothing = spark.createDataFrame([], MEMBER_ROW)
+    schemas = {kind: nothing.select("email", *cols).schema for kind, cols in (("members", MEMBER_COLS), ("sessions", SESSION_COLS))}
+    schemas["features"] = profile_features(nothing, as_of).join(behaviour_features(nothing), "email", "full").schema
+
+    def table(session: SparkSession, kind: str) -> PartitionedTable:
+        fields = [*schemas[kind].fields, T.StructField("bucket", T.IntegerType())]
+        return PartitionedTable(session, f"{base}/{kind}_versions", T.StructType(fields), "bucket")
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        sess = batch.sparkSession
         b = batch.withColumn("bucket", bucket).checkpoint(eager=True)
         hit = [r[0] for r in b.select("bucket").distinct().collect()]
         if not hit:
             return
         states = {}
         for kind, cols in (("members", MEMBER_COLS), ("sessions", SESSION_COLS)):
-            path = f"{base}/{kind}"
-            schema = T.StructType([MEMBER_ROW["email"]] + [MEMBER_ROW[c] for c in cols]
-                                  + [T.StructField("bucket", T.IntegerType())])
-            old = _read_or_none(sess, path, schema)
-            old = (old.filter(F.col("bucket").isin(hit)) if old is not None
-                   else sess.createDataFrame([], schema))
             new = b.filter(F.col("source") == kind).select("email", *cols, "bucket")
-            state = old.unionByName(new).dropDuplicates(["email"]).checkpoint(eager=True)
-            _rewrite_partitions(state, path, "bucket")
-            states[kind] = state
+            stored = table(batch.sparkSession, kind)
+            states[kind] = stored.read(hit).unionByName(new).dropDuplicates(["email"]).checkpoint(eager=True)
+            stored.replace(states[kind], hit)
         feats = profile_features(states["members"], as_of).join(
             behaviour_features(states["sessions"]), "email", "full")
-        _rewrite_partitions(feats.withColumn("bucket", bucket), f"{base}/features", "bucket")
+        table(batch.sparkSession, "features").replace(feats.withColumn("bucket", bucket), hit)
 
-    _run(stream, merge, f"{base}/_checkpoint")
-    return spark.read.parquet(f"{base}/features").drop("bucket")
+    _run(stream, merge, f"{base}/member_progress")
+    return table(spark, "features").read().drop("bucket")
 
 
 # --------------------------------------------------------------- model monitor
@@ -201,25 +179,24 @@ def refresh_monitor(spark: SparkSession, predictions_dir: str, actuals: DataFram
     """Daily monitor figures over a predictions folder read as a stream.
 
     The per-day sums are a streaming aggregation whose state lives in the
-    checkpoint (one row per day); each batch emits the complete, small
-    result into its own folder, and the latest folder is the answer.  A late
-    prediction updates its own day.
+    checkpoint (one row per day); each batch appends the complete, small
+    result as one file, and the last batch is the answer.  A late prediction
+    updates its own day.
     """
     stream = spark.readStream.schema(PREDICTION_SCHEMA).parquet(
         predictions_dir)
     sums = monitor_sums(stream, actuals, label)
-    out = f"{base}/sums"
+    out = f"{base}/sums_by_batch"
 
     def emit(batch: DataFrame, batch_id: int) -> None:
-        target = f"{out}/batch={batch_id}"
-        if _read_or_none(batch.sparkSession, target) is None:
-            batch.write.mode("overwrite").parquet(target)
+        batch.withColumn("batch", F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(out)
 
     q = (sums.writeStream.outputMode("complete").foreachBatch(emit)
-         .option("checkpointLocation", f"{base}/_checkpoint").trigger(availableNow=True).start())
+         .option("checkpointLocation", f"{base}/monitor_progress").trigger(availableNow=True).start())
     q.awaitTermination()
     if q.exception() is not None:
         raise q.exception()
-    all_sums = spark.read.parquet(out)
+    columns = [f"{f.name} {f.dataType.simpleString()}" for f in sums.schema]
+    all_sums = read_or_empty(spark, out, ", ".join([*columns, "batch long"]))
     last = all_sums.agg(F.max("batch")).first()[0]
-    return figures_from_sums(all_sums.filter(F.col("batch") == last).drop("batch"), baseline_mae)
+    return figures_from_sums(all_sums.filter(F.col("batch") == last).drop("batch").dropDuplicates(["day"]), baseline_mae)

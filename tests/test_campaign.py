@@ -33,3 +33,20 @@ def test_update_with_null_condition_leaves_row(spark):
     assert sorted((r["id"], r["lab"]) for r in out.collect()) == [(1, "x"), (2, "hot"), (3, "x")]
     kept = c.delete_rows(df, c.F.col("t") > 25)
     assert sorted(r["id"] for r in kept.collect()) == [1, 3]
+
+
+@pytest.mark.parametrize("folder", ["sf01", "odd"])
+def test_weather_rule_change(spark, request, folder):
+    check_against_sql(spark, request.getfixturevalue(folder), c.weather_rule_change, c.RULE_CHANGE_SQL)
+
+
+def test_a_changed_rule_file_takes_effect(spark, sf001, tmp_path):
+    old, new = tmp_path / "old.py", tmp_path / "new.py"
+    old.write_text("def mood(c):\n    return None\n")
+    new.write_text("import math\nLOW = 1\ndef mood(c):\n    return None if c is None or math.floor(c) < LOW else 'fine'\n")
+    change = lambda: {r.new_label for r in c.weather_rule_change(spark, sf001, str(old), str(new), "mood").collect()}
+    assert change() == {"fine"}
+    new.write_text(new.read_text().replace("fine", "mild"))
+    assert change() == {"mild"}
+    old.write_text(new.read_text())
+    assert change() == set()

@@ -81,8 +81,28 @@ def test_load_once(spark, tmp_path):
     more = c.load_files_once(spark, str(src), "card_transactions*.parquet", c.TRANSACTION_SCHEMA,
                              table, base).count()
     assert more == 2 * n
+    # after a drop, only the files that are there now count
+    (src / "card_transactions_1.parquet").unlink()
     spark.sql(f"DROP TABLE {table}")
     reset = c.load_files_once(spark, str(src), "card_transactions*.parquet", c.TRANSACTION_SCHEMA,
                               table, base)
-    assert reset.count() == 2 * n
+    assert reset.count() == n
     assert [f.name for f in reset.schema.fields] == [f.name for f in c.TRANSACTION_SCHEMA.fields]
+
+
+def test_a_stopped_first_load_goes_on(spark, tmp_path, monkeypatch):
+    from quarry.sources import load_once
+
+    src = tmp_path / "landing"
+    for i in range(3):
+        spark.range(10 * i, 10 * i + 10).write.parquet(str(src / f"part_{i}.parquet"))
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    load = lambda: c.load_files_once(spark, str(src), "part_*.parquet", spark.range(1).schema, "stopped_for_test",
+                                     str(tmp_path / "tables"), max_files_per_trigger=1)
+    with monkeypatch.context() as stopped, pytest.raises(KeyboardInterrupt):
+        stopped.setattr(load_once, "table_location", lambda *_, seen=[]: stop() if seen else seen.append(1))
+        load()
+    assert sorted(r.id for r in load().collect()) == list(range(30))

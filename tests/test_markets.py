@@ -25,6 +25,7 @@ from quarry.plans import markets as m
     (m.price_long_format, m.PRICE_LONG_SQL, 2),
     (m.price_wide_export, m.PRICE_WIDE_SQL, 1),
     (m.rolling_custom_function, m.ROLLING_MARKET_LINE_SQL, 2),
+    (m.price_history_examples, m.PRICE_HISTORIES_SQL, 2),
 ])
 def test_against_sql(spark, sf01, query, sql, keys):
     check_against_sql(spark, sf01, query, sql, keys, tol=1e-7)
@@ -109,3 +110,13 @@ def test_running_list_keeps_nulls(spark):
                                "k string, t int, v double")
     out = {(r["k"], r["t"]): r["values"] for r in ts.running_list(df, "k", "t", "v").collect()}
     assert out[("a", 3)] == [1.0, None, 3.0] and out[("b", 1)] == [5.0]
+
+
+def test_growing_histories_in_small_blocks(spark):
+    rows = [("a", i, None if i % 4 == 0 else float(i % 3)) for i in range(23)] + [("b", 1, 5.0), (None, 2, None)]
+    frame = spark.createDataFrame(rows, "key string, day int, price double").repartition(4)
+    got = {(r.key, r.day): (r.history, r.next_value) for r in ts.growing_histories(frame, "key", "day", "price", block=5).collect()}
+    prices = [p for k, _, p in rows if k == "a"]
+    want = {("a", i): (prices[:i + 1], prices[i + 1] if i < 22 else None) for i in range(23)}
+    assert got == want | {("b", 1): ([5.0], None), (None, 2): ([None], None)}
+    assert ts.growing_histories(frame.where("day < 0"), "key", "day", "price").count() == 0

@@ -2,10 +2,12 @@ import math
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 from helpers import assert_same_rows, duck
 
 from quarry.plans import ltv, members, streams
 from quarry.plans.markets import DAILY_CLOSE_SQL
+from quarry.store.partitions import PartitionedTable
 from quarry.streaming.refresh import refresh_daily_closes, refresh_member_features, refresh_monitor
 
 
@@ -41,6 +43,31 @@ def test_daily_close_stream_equals_batch(spark, sf01, tmp_path):
     assert_same_rows(again.select("ticker", "trade_date", "closing_price").collect(), want, 2)
 
 
+def test_streams_lose_nothing_when_stopped_within_a_write(spark, sf01, tmp_path, monkeypatch):
+    land = tmp_path / "land"
+    land.mkdir()
+    for table in ("ticks", "members", "member_sessions"):
+        split_file(Path(sf01) / f"{table}.parquet", land, table, 3)
+    closes = lambda: refresh_daily_closes(spark, str(land), "ticks*.parquet", str(tmp_path / "c"), 1)
+    features = lambda: refresh_member_features(spark, str(land), "members*.parquet", "member_sessions*.parquet",
+                                               str(tmp_path / "m"), members.AS_OF, 4, 1)
+    switch = PartitionedTable._switch
+    for job, survives in ((closes, 1), (features, 4)):
+        done = []
+
+        def stop_later(table, entries):
+            if len(done) == survives:  # new files are written, but not yet current
+                raise RuntimeError("stopped")
+            done.append(1)
+            switch(table, entries)
+
+        with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped"):
+            stopped.setattr(PartitionedTable, "_switch", stop_later)
+            job()
+    assert_same_rows(closes().select("ticker", "trade_date", "closing_price").collect(), duck(sf01, DAILY_CLOSE_SQL), 2)
+    assert_same_rows(features().select("email", *members.FEATURES).collect(), duck(sf01, members.MEMBER_FEATURES_SQL), 1)
+
+
 def test_member_feature_stream_equals_batch(spark, sf01, tmp_path):
     land = tmp_path / "land"
     land.mkdir()
@@ -82,7 +109,8 @@ def test_monitor_stream_equals_batch(spark, sf01, tmp_path):
 def test_stream_jobs_run(spark, sf01):
     assert streams.daily_close_stream(spark, sf01).count() > 0
     assert streams.member_feature_refresh_stream(spark, sf01).count() > 0
-    assert streams.ltv_monitor_stream(spark, sf01).count() == 1
+    monitor = streams.ltv_monitor_stream(spark, sf01).collect()
+    assert len(monitor) == 1 and streams.ltv_monitor_stream(spark, sf01).collect() == monitor
 
 
 def test_tables_in_part_files_are_loaded_whole(spark, sf001, tmp_path):

@@ -8,21 +8,14 @@ from quarry.functions.random import uniform, uniform_int
 from quarry.plans.posts import word_counts
 
 
-def test_scalar_and_batch_functions(spark):
-    udfs.register_scalar(spark, "hello", lambda n: f"Hello {n}!", "string")
-    rows = spark.sql("SELECT hello(x) AS h FROM VALUES ('Ada'), (NULL) AS t(x)").collect()
-    assert [r["h"] for r in rows] == ["Hello Ada!", "Hello None!"]
-    udfs.register_batch(spark, "plus_one", lambda s: s + 1, "long")
-    udfs.create_sql_function(spark, "twice", "x INT", "INT", "x * 2")
-    got = spark.sql("SELECT twice(CAST(x AS INT)) AS a, plus_one(x) AS b FROM VALUES (2L), (3L) AS t(x)")
-    assert [tuple(r) for r in got.collect()] == [(4, 3), (6, 4)]
-
-
 def test_function_from_file_and_side_file(spark, tmp_path):
     mod = tmp_path / "shout_mod.py"
     mod.write_text("def shout(s):\n    return None if s is None else s.upper()\n")
     udfs.register_from_file(spark, str(mod), "shout", "shout", "string")
     assert spark.sql("SELECT shout('abc') AS s").first()["s"] == "ABC"
+    mod.write_text("MARK = '!'\n\ndef shout(s):\n    return s + MARK\n")
+    udfs.register_from_file(spark, str(mod), "shout", "shout_more", "string")
+    assert tuple(spark.sql("SELECT shout('abc'), shout_more('abc')").first()) == ("ABC", "abc!")
     side = tmp_path / "codes.json"
     side.write_text(json.dumps({"1": "one", "2": "two"}))
     f = udfs.lookup_function(spark, str(side), default="?")
