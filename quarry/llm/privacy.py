@@ -9,6 +9,11 @@ n(t) texts with a term t and n(e, t) texts with both, t discloses the share
 
 of what naming e would tell.  Terms above a threshold are sanitised wherever they occur, unless
 chance explains that they share texts with e.
+
+Nearly every rare word of a text shares it with some entity, so more is asked before other texts lose
+a word.  Only words used like names, never in lower case and at times with a capital within a sentence,
+are removed from texts without the entity.  Everyday words go only if they never occur without it, and
+if chance is ruled out for all pairs of terms and entities together.
 """
 
 from __future__ import annotations
@@ -39,6 +44,8 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _WORD = re.compile(r"[^\W\d_]+")
+#: A word with a capital that does not start a sentence, in Latin, Greek or Cyrillic letters.
+_NAME = re.compile(r"[A-ZÀ-ÖØ-ÞΑ-ΩА-Я](?:(?<=[^\W_] .)|(?<=[^\W_], .))[^\W\d_]*")
 _DIGITS = re.compile(r"[^0-9]+")
 #: Filter bits that stand for candidate terms; a fixed 2 MB, whatever the corpus.
 _FILTER_BITS = 1 << 24
@@ -112,8 +119,7 @@ class _TermFilter:
     def __init__(self, bits: np.ndarray):
         self.bits, self.known = bits, {}
 
-    def __call__(self, text: str | None) -> list[str]:
-        words = {w.lower() for w in set(_WORD.findall(text or ""))}
+    def __call__(self, words: set[str]) -> list[str]:
         if len(self.known) > _MEMO_WORDS:
             self.known.clear()
         for w in words.difference(self.known):
@@ -123,25 +129,32 @@ class _TermFilter:
 
 
 def _text_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """``n_term``, the number of texts with each ``term`` in the bitmap, summed in the tasks first."""
+    """Per ``term`` in the bitmap: texts with it, with it in lower case, and with it as a name; tasks count first."""
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chosen, n = _TermFilter(shared.value), Counter()
+        chosen, n, plain, name = _TermFilter(shared.value), Counter(), Counter(), Counter()
 
         def counted() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(n.keys(), pa.string()), pa.array(n.values(), pa.int64())],
-                                              names=["term", "n"])
+            return pa.RecordBatch.from_arrays(
+                [pa.array(n.keys(), pa.string()), *(pa.array([c[t] for t in n], pa.int64()) for c in (n, plain, name))],
+                names=["term", "n", "plain", "name"])
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                n.update(chosen(text))
+                written = set(_WORD.findall(text or ""))
+                found = set(chosen({w.lower() for w in written}))
+                n.update(found)
+                plain.update(found & written)
+                name.update(found.intersection({w.lower() for w in _NAME.findall(text or "")}))
             if len(n) > _MEMO_WORDS:
                 yield counted()
-                n.clear()
+                for c in (n, plain, name):
+                    c.clear()
         yield counted()
 
-    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n_term"))
+    return texts.select("text").mapInArrow(count, "term string, n long, plain long, name long") \
+        .groupBy("term").agg(F.sum("n").alias("n_term"), F.sum("plain").alias("n_plain"), F.sum("name").alias("n_name"))
 
 
 def _surprise(n: Column, k: Column, rate: Column) -> Column:
@@ -158,8 +171,10 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: flo
 
     All words of a text count, wherever they stand.  A term is left alone if it would share as many
     different texts with the entity by chance with a probability above ``chance``; copies of one text
-    are one text there, so they prove nothing.  For the share disclosed, all texts count.  An entity
-    that every text names cannot be disclosed.
+    are one text there, so they prove nothing.  A word that is not used like a name must in addition be
+    absent from all texts without the entity, and pass that limit for all pairs of terms and entities
+    together.  For the share disclosed, all texts count.  An entity that every text names cannot be
+    disclosed.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
@@ -185,15 +200,21 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: flo
                      .where(F.col("n_entity") < total), "entities")
     # n(e, t) is at most n(e), so a term in more texts than this discloses too little of any entity
     most = entities.agg(F.max("n_entity")).first()[0] or 0
-    rare = _text_counts(texts, candidates).where(F.col("n_term") <= 1.001 * most ** disclosure * total ** (1 - disclosure))
+    rare = saved(_text_counts(texts, candidates).where(
+        F.col("n_term") <= 1.001 * most ** disclosure * total ** (1 - disclosure)), "rare_terms")
+    pairs = max(1, entities.count() * rare.count())
     together = seen.select("n", "entities", F.explode("terms").alias("term")).join(rare, "term") \
-        .select("n", "term", "n_term", F.explode("entities").alias("entity")).groupBy("entity", "term") \
-        .agg(F.first("n_term").alias("n_term"), F.sum("n").alias("n_both"), F.count("*").alias("both_texts"))
+        .select("n", "term", F.struct("n_term", "n_plain", "n_name").alias("use"), F.explode("entities").alias("entity")) \
+        .groupBy("entity", "term").agg(F.first("use").alias("use"), F.sum("n").alias("n_both"), F.count("*").alias("both_texts")) \
+        .select("entity", "term", "use.*", "n_both", "both_texts")
     told = F.log(F.col("n_both") * total / (F.col("n_entity") * F.col("n_term")))
     term_texts = F.col("n_term") - F.col("n_both") + F.col("both_texts")
+    surprise = _surprise(term_texts, F.col("both_texts"), F.col("entity_texts") / different)
+    only_there = F.col("n_term") == F.col("n_both")
+    like_a_name = (F.col("n_plain") == 0) & ((F.col("n_name") > 0) | only_there)
     revealing = saved(together.join(entities, "entity").where(
-        (told >= disclosure * F.log(total / F.col("n_entity")))
-        & (_surprise(term_texts, F.col("both_texts"), F.col("entity_texts") / different) >= -math.log(chance)))
+        (told >= disclosure * F.log(total / F.col("n_entity"))) & (surprise >= -math.log(chance))
+        & (like_a_name | only_there & (surprise >= math.log(pairs / chance))))
         .select("term").distinct(), "revealing")
     bits = _term_bits(revealing)
     if bits is None:
@@ -205,7 +226,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: flo
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                if wanted := set(chosen(text)):
+                if wanted := set(chosen({w.lower() for w in set(_WORD.findall(text or ""))})):
                     rows += [(doc_id, w, *m.span()) for m in _WORD.finditer(text) if (w := m[0].lower()) in wanted]
             columns = list(zip(*rows)) or [(), (), (), ()]
             yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(

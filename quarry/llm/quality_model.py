@@ -43,6 +43,9 @@ _RUN = re.compile(r"(.)\1+")
 _KINDS = {i: "A" if chr(i).isupper() else "a" if chr(i).isalpha() else "0" if chr(i).isdigit() else chr(i)
           for i in range(0x250)}
 
+#: Largest count of a word's capitals or symbols that fits beside the other; words of 8 million letters are whole.
+_MOST = (1 << 23) - 1
+
 
 class _Shapes(dict):
     """Maps a word to the bucket of its shape and, in the bits above, what the labellers count.
@@ -52,11 +55,11 @@ class _Shapes(dict):
 
     def __missing__(self, word: str) -> int:
         kinds = word.translate(_KINDS)
-        value = xxhash.xxh32_intdigest(_RUN.sub(r"\1\1", kinds)[:12]) % BUCKETS | min(255, kinds.count("A")) << 24
+        value = xxhash.xxh32_intdigest(_RUN.sub(r"\1\1", kinds)) % BUCKETS | min(_MOST, kinds.count("A")) << 39
         if not word.isalpha():
             marks = len(word) - len(word.rstrip("!?.,;:#*$%&|<>-_=+~^"))
             bare = not any(map(str.isalnum, word))
-            value |= (marks >= 2) << 14 | bare << 15 | min(255, len(_SYMBOLS.findall(word))) << 16
+            value |= (marks >= 2) << 14 | bare << 15 | min(_MOST, len(_SYMBOLS.findall(word))) << 16
         self[word] = value
         return value
 
@@ -73,7 +76,7 @@ def _measure(text: str | None, shapes: _Shapes) -> tuple[list[float], np.ndarray
     stutter = sum(map(str.__eq__, words, words[1:])) / n
     repeated = 1 - len(set(words)) / n
     expected = 0.25 + 0.1 * np.log10(max(1, n / 100))  # natural texts repeat more the longer they are
-    return [(found >> 16 & 255).sum() / len(text), (found >> 24).sum() / len(text), stutter,
+    return [(found >> 16 & _MOST).sum() / len(text), (found >> 39).sum() / len(text), stutter,
             max(0.0, repeated - expected), (found >> 14 & 1).mean(), (found >> 15 & 1).mean()], found & BUCKETS - 1
 
 

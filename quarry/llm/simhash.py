@@ -107,14 +107,16 @@ def near_copies(docs: DataFrame, max_bits: int = 3, shingle_words: int = 3) -> D
     ``docs`` needs a unique ``doc_id`` and ``text``; other columns are ignored.  Documents
     whose fingerprints differ in at most ``max_bits`` bits are linked, and a component is
     named after the smallest ``doc_id`` in it.  Null, empty and blank texts share
-    fingerprint 0.  An empty table gives an empty result.
+    fingerprint 0.  A row without ``doc_id`` links nothing; its component is that of documents with
+    the same fingerprint, or null.  An empty table gives an empty result.
     """
     prints = saved(fingerprints(docs, shingle_words), "fingerprints")
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "fingerprints")
+    distinct = saved(prints.where("doc_id is not null").groupBy("fingerprint").agg(F.min("doc_id").alias("node")),
+                     "fingerprints")
     components = connected_components(close_fingerprints(distinct, max_bits))
     named = distinct.join(components, "node", "left") \
         .select("fingerprint", F.coalesce("component", "node").alias("component_id"))
-    return prints.join(named, "fingerprint") \
+    return prints.join(named, "fingerprint", "left") \
         .select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
 
 

@@ -1,7 +1,7 @@
 """Toxicity of texts by a weighted grammar over clauses.
 
 Three transducers work in a row.  The first maps each word to a class: insult, threat,
-intent, target, negation, reporting or other.  The second reads a clause's classes and marks
+intent, target, negation, reporting or other, in English, German, French and Spanish.  The second reads a clause's classes and marks
 insults that are negated or reported.  The third matches clause patterns: an insult, an
 insult aimed at somebody, a threat.  The last two are composed into one table.  A text's
 score is a logistic sum over its matched clauses, with weights fitted on labelled texts.
@@ -34,14 +34,27 @@ STEM_LETTERS, SURE = 12, 3.0
 
 INSULTS = ("idiot", "moron", "imbecile", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting",
            "trash", "clown", "retard", "bastard", "asshole", "bitch", "dumbass")
-#: Word classes of the grammar: harm, intent, target, negation, reporting.
+#: Word classes of the grammar: harm, intent, target, target that can only suffer, negation, reporting.
 WORDS = {
-    "t": ("kill", "hurt", "beat", "stab", "shoot", "burn", "destroy", "strangle"),
-    "w": ("will", "gonna", "shall", "should", "must", "let"),
-    "y": ("you", "your", "youre", "u", "him", "her", "them", "they", "he", "she"),
-    "n": ("not", "no", "never", "isnt", "arent", "hardly", "without"),
-    "r": ("said", "says", "called", "calls", "wrote", "quoted", "reported", "alleged", "allegedly"),
+    "t": ("kill", "hurt", "beat", "stab", "shoot", "burn", "destroy", "strangle",
+          "töten", "umbringen", "schlagen", "verprügeln", "erstechen", "erschießen", "verbrennen", "erwürgen",
+          "tuer", "frapper", "poignarder", "étrangler", "brûler", "détruire",
+          "matar", "golpear", "apuñalar", "quemar", "destruir", "estrangular"),
+    "w": ("will", "gonna", "shall", "should", "must", "let",
+          "werde", "werden", "wird", "sollte", "muss", "vais", "va", "allons", "vont", "voy", "vamos", "van"),
+    "y": ("you", "your", "youre", "u", "him", "her", "them", "they", "he", "she",
+          "du", "ihr", "bist", "seid", "tu", "vous", "es", "eres", "usted", "ustedes", "sois"),
+    "z": ("dich", "dir", "euch", "te", "toi", "os"),
+    "n": ("not", "no", "never", "isnt", "arent", "hardly", "without", "wont",
+          "nicht", "kein", "keine", "keinen", "nie", "niemals", "pas", "jamais", "nunca", "jamás"),
+    "r": ("said", "says", "called", "calls", "wrote", "quoted", "reported", "alleged", "allegedly",
+          "sagte", "sagt", "nannte", "schrieb", "dit", "disait", "appelé", "écrit", "dijo", "dice", "llamó", "escribió"),
 }
+#: Harm with its target in one word, as Spanish writes it.
+WORDS |= {"tz": tuple(w + e for w in WORDS["t"][-6:] for e in ("te", "os"))}
+#: Very common words that tell languages apart.
+COMMON_WORDS = {"en": "the of and to that is was for with this", "de": "der die und das ist nicht ein mit auf sich",
+                "fr": "les des est une que dans pour qui sur pas", "es": "los las que una por con para como del más"}
 #: Clause patterns that the grammar reports, with their weights before fitting.
 PATTERNS = {"insult": 3.0, "aimed": 4.0, "threat": 4.0, "negated": 1.0, "reported": 1.0}
 _BIAS, _MOST = -3.0, 3  # a pattern counts up to three times
@@ -90,15 +103,19 @@ SCOPE = Transducer("plain", {
 })
 _MARKED = {"m": "negated", "q": "reported"}
 CLAUSE = Transducer("open", {
-    state: {"|": ("open", ""), "y": ("aimed", ""), "w": ("meant", ""), "i": (state, "insult"), "*": (state, ""),
+    state: {"|": ("open", ""), "y": ("aimed", ""), "z": ("faced", ""), "w": ("meant", ""), "i": (state, "insult"), "*": (state, ""),
             **{s: (state, name) for s, name in _MARKED.items()}, **more}
     for state, more in {
         "open": {},
         "aimed": {"i": ("aimed", "aimed")},
-        "meant": {"t": ("harm", ""), "y": ("meant", "")},
-        "harm": {"y": ("aimed", "threat"), "w": ("harm", "")},
+        "faced": {"i": ("faced", "aimed"), "y": ("faced", ""), "w": ("ready", "")},
+        "meant": {"t": ("harm", ""), "y": ("ready", ""), "z": ("ready", "")},
+        "ready": {"t": ("aimed", "threat"), "y": ("ready", ""), "z": ("ready", ""), "w": ("ready", "")},
+        "harm": {"y": ("aimed", "threat"), "z": ("aimed", "threat"), "w": ("harm", "")},
     }.items()})
-GRAMMAR = SCOPE.compose(CLAUSE, "itwynro|")
+GRAMMAR = SCOPE.compose(CLAUSE, "itwyznro|")
+#: Clauses that count as toxic by themselves, whatever the labelled texts hold.
+CLEAR = ("aimed", "threat")
 
 
 @dataclass
@@ -155,6 +172,14 @@ class ToxicityModel:
         return F.pandas_udf(score, "double")(F.col(text).cast("string"))
 
 
+def _own_language(text: str = "text") -> Column:
+    """The language whose commonest words a text holds most of; its own words alone decide."""
+    words = F.split(F.lower(F.col(text)), "[^\\p{L}]+")
+    found = [F.struct(F.size(F.array_intersect(words, F.array(*map(F.lit, common.split())))), F.lit(name))
+             for name, common in COMMON_WORDS.items()]
+    return F.coalesce(F.greatest(*found)["col2"], F.lit("en"))
+
+
 def _stem_counts(sample: DataFrame) -> DataFrame:
     """In how many toxic and other texts of each language each word beginning of 4 letters or more occurs."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -213,17 +238,17 @@ def _choose_stems(counts: dict[str, int]) -> set[str]:
 def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> ToxicityModel:
     """Learn insult stems and pattern weights from labelled texts.
 
-    ``docs`` needs ``doc_id`` and ``text``, and may have ``lang``; ``labels`` ``doc_id`` and ``toxic``
+    ``docs`` needs ``doc_id`` and ``text``; ``labels`` ``doc_id`` and ``toxic``
     (1 or 0, null is ignored).  About ``fit_documents`` labelled texts at most are used, drawn by a hash of
-    ``doc_id``.  Without labels the model keeps its own insults and weights.
+    ``doc_id``; equal texts count once, by the label that most of them have.  A single aimed insult or threat is
+    always toxic.  Without labels the model keeps its own insults and weights.
     """
     known = labels.where(F.col("toxic").isNotNull()).select(F.col("doc_id"), F.col("toxic").cast("int").alias("toxic"))
     share = min(1.0, fit_documents / max(1, known.count()))
-    drawn = known.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(share * 1e6))
-    lang = F.coalesce(F.col("lang").cast("string"), F.lit("")) if "lang" in docs.columns else F.lit("")
-    sample = saved(docs.select("doc_id", "text", lang.alias("lang")).join(F.broadcast(drawn), "doc_id")
-                   .select("text", "toxic", "lang")
-                   .dropDuplicates(["text"]), "labelled")
+    drawn = known.where(F.shiftrightunsigned(F.xxhash64("doc_id"), 2) < int(share * (1 << 62)))
+    sample = saved(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+                   .groupBy("text").agg(F.round(F.avg("toxic")).cast("int").alias("toxic"))
+                   .withColumn("lang", _own_language()), "labelled")
     if sample.where("toxic = 1").isEmpty():
         return ToxicityModel()
     model = ToxicityModel(frozenset(INSULTS) | _choose_stems({r.stem: r.toxic for r in _insult_stems(sample).collect()}))
@@ -244,7 +269,9 @@ def fit(docs: DataFrame, labels: DataFrame, fit_documents: int = FIT_DOCUMENTS)
         curve = (x * (n * p * (1 - p))[:, None]).T @ x + np.eye(len(w))
         move = np.linalg.solve(curve, x.T @ (n * (y - p)) - (w - prior))
         w += np.clip(move, -2, 2)
-    return ToxicityModel(model.stems, dict(zip(["bias", *PATTERNS], w.tolist())))
+    weights = dict(zip(["bias", *PATTERNS], w.tolist()))
+    weights |= {p: max(weights[p], 0.1 - weights["bias"]) for p in CLEAR}
+    return ToxicityModel(model.stems, weights)
 
 
 def in_fifth(doc_id: str = "doc_id") -> Column:

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -145,6 +146,21 @@ def _links(visits: DataFrame, threshold: float) -> DataFrame:
         .mapInArrow(compare, "node long, links long, other long")
 
 
+def _near_of_one_length(distinct: DataFrame, threshold: float) -> DataFrame:
+    """``embedding``, ``n_links`` and ``component_id`` of different vectors that all have one length."""
+    n = distinct.count()
+    share = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1e6 * min(1, FIT_VECTORS / n)) + 1
+    sample = distinct.where(share).select("embedding").limit(2 * FIT_VECTORS).toArrow().column(0).combine_chunks()
+    centres = fit_centres(_matrix(sample), min(MAX_CELLS, 1 + n // CELL_VECTORS)) if len(sample) \
+        else np.eye(1, len(distinct.first().embedding))
+    found = saved(_links(_cells(distinct, centres, threshold), threshold), "vector_links")
+    components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
+    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
+    return distinct.join(counts, "node", "left").join(components, "node", "left").select(
+        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+        F.coalesce("component", "node").alias("component_id"))
+
+
 def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     """Links and components of vectors whose cosine is at least ``threshold``.
 
@@ -152,30 +168,19 @@ def near_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     Returns every ``vec_id`` with ``n_links`` (other vectors linked directly),
     ``component_id`` (smallest ``vec_id`` reachable) and ``kept`` (one per component).
     Vectors that are null, empty, zero or hold null or non-finite components link with
-    nothing, nor do those whose length differs from that of most.  Equal vectors are
-    compared once.  An empty table gives an empty result.
+    nothing.  Vectors link only with others of their length; each length is searched by
+    itself.  Equal vectors are compared once.  An empty table gives an empty result.
     """
     rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = rows.where(F.size("embedding") > 0).where(finite & F.exists("embedding", lambda x: x != 0))
-    lengths = usable.groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
-    plain = rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
-                        F.lit(True).alias("kept"))
-    if lengths is None:
-        return plain
-    distinct = saved(usable.where(F.size("embedding") == lengths.n).groupBy("embedding")
-                     .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
-    n = distinct.count()
-    share = F.pmod(F.xxhash64("node"), F.lit(1_000_000)) < int(1e6 * min(1, FIT_VECTORS / n)) + 1
-    sample = distinct.where(share).select("embedding").limit(2 * FIT_VECTORS).toArrow().column(0).combine_chunks()
-    centres = fit_centres(_matrix(sample), min(MAX_CELLS, 1 + n // CELL_VECTORS)) if len(sample) \
-        else np.eye(1, lengths.n)
-    found = saved(_links(_cells(distinct, centres, threshold), threshold), "vector_links")
-    components = connected_components(found.select(F.col("node").alias("a"), F.col("other").alias("b")))
-    counts = found.groupBy("node").agg(F.sum("links").alias("links"))
-    named = distinct.join(counts, "node", "left").join(components, "node", "left").select(
-        "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-        F.coalesce("component", "node").alias("component_id"))
+    distinct = saved(usable.groupBy("embedding").agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")), "vectors")
+    lengths = [r[0] for r in distinct.select(F.size("embedding")).distinct().collect()]
+    if not lengths:
+        return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"),
+                           F.lit(True).alias("kept"))
+    named = reduce(DataFrame.unionAll, (_near_of_one_length(distinct.where(F.size("embedding") == n), threshold)
+                                        for n in sorted(lengths)))
     return rows.join(named, "embedding", "left").select(
         "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
         F.coalesce("component_id", "vec_id").alias("component_id")) \

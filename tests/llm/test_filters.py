@@ -22,6 +22,22 @@ def test_grammar_tells_clauses_apart():
     assert model.score("You idiot") > model.score("not an idiot") > model.score(None) == model.score("")
 
 
+# made up for this test: a threat, its negation and a harmless sentence in four languages
+THREATS = [("I will kill you.", "I will not kill you.", "You will kill time."),
+           ("Ich werde dich töten.", "Ich werde dich nicht töten.", "Du wirst Zeit haben."),
+           ("Je vais te tuer.", "Je ne vais pas te tuer.", "Tu vas tuer le temps."),
+           ("Voy a matarte.", "No voy a matarte.", "Vas a tener tiempo.")]
+
+
+def test_one_clear_clause_is_enough(spark, sf01):
+    root = sf01.replace("sf0.01", "sf0.1")
+    docs, labels = (spark.read.parquet(f"{root}/{t}.parquet") for t in ("documents", "labels"))
+    for model in (toxicity.ToxicityModel(), toxicity.fit(docs, labels)):
+        for threat, negated, harmless in THREATS:
+            assert model.score(threat) >= 0.5 > max(model.score(negated), model.score(harmless)), threat
+        assert model.score("You are an idiot.") >= 0.5 > model.score("You are not an idiot.")
+
+
 def test_toxicity_on_held_out_labels(spark, sf01, odd_docs, no_docs):
     rows = toxicity.document_toxicity(spark, sf01).where("held_out") \
         .join(spark.read.parquet(f"{sf01}/labels.parquet"), "doc_id").collect()
@@ -104,6 +120,31 @@ def test_personal_data_patterns():
     assert len(privacy.personal_data("9" * 100_000 + "@" * 1000)) == 0
 
 
+def test_personal_data_equals_the_plain_patterns():
+    kinds = [(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda d, m: True),
+             (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda d, m: all(int(p) <= 255 for p in m.split("."))),
+             (r"[0-9]([\x20-]?[0-9])+", lambda d, m: 14 <= len(d) <= 19 and luhn(d)),
+             (r"\+[0-9][\x20().0-9-]+[0-9]", lambda d, m: 10 <= len(d) <= 15)]
+
+    def luhn(digits):
+        values = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(v - 9 * (v > 9) for v in values) % 10 == 0
+
+    draw = random.Random(6)
+    for _ in range(4000):
+        text = "".join(draw.choice(["1", "0", "42", "255", "4111111111111111", ".", "-", " ", "+", "@", "a", "é", "(", "\n"])
+                       for _ in range(draw.randrange(40)))
+        want = sorted((m.start(), k, m.end()) for k, (pattern, holds) in enumerate(kinds) for m in re.finditer(pattern, text)
+                      if holds(re.sub("[^0-9]", "", m[0]), m[0]))
+        assert [(a, k, b) for a, b, k in privacy.personal_data(text)] == want, text
+
+
+def test_texts_without_personal_data_stay(spark, sf01):
+    for root in (sf01, sf01.replace("sf0.01", "sf0.1")):
+        found = privacy.find_spans(spark.read.parquet(f"{root}/documents.parquet")).where(F.size("spans") == 0)
+        assert found.where(F.size("terms") > 0).count() <= 0.005 * found.count()
+
+
 def test_terms_that_reveal_a_person_are_removed(spark, odd_docs, no_docs):
     # names and addresses made up for this test
     near = ["{} asks Zorblatt about gardens, write to jo@zor.example.com now".format(w) for w in ("Anna", "Bert", "Carl", "Dora")]
@@ -151,3 +192,17 @@ def test_pipeline_keeps_clean_documents(spark, sf001):
     pieces = corpus_pipeline.run(spark, sf001)
     assert 0 < pieces.select("doc_id").distinct().count() <= kept.count()
     assert pieces.agg(F.max("length")).first()[0] <= 2048
+
+
+def test_later_stages_on_odd_tables(spark, sf001, odd_docs, no_docs):
+    stages = dict(corpus_pipeline.STAGES)
+    docs = odd_docs.withColumn("doc_id", F.when(F.col("doc_id") != 9, F.col("doc_id")))
+    kept = stages["near copies"](spark, docs.union(docs.where("doc_id = 7")), sf001)
+    assert kept.columns == docs.columns
+    # null, empty and blank texts are copies of each other, as are 5 and 6; 9 lost its id
+    assert sorted(r.doc_id or -1 for r in kept.collect()) == [-1, -1, 3, 4, 5, 7, 8]
+    clean = stages["personal data"](spark, kept, sf001)
+    assert sorted(r.text or "" for r in clean.collect()) == sorted(r.text or "" for r in kept.collect())
+    assert {r.doc_id for r in stages["packing"](spark, clean, sf001).collect()} >= {3, 4, 5, 7, 8}
+    for stage in stages.values():
+        assert stage(spark, no_docs, sf001).count() == 0

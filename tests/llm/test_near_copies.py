@@ -77,3 +77,7 @@ def test_near_vectors(spark, monkeypatch):
     assert [got[i].component_id for i in range(300)] == [want[i] for i in range(300)]
     assert all((got[1000 + i].n_links, got[1000 + i].kept) == (0, True) for i in range(len(odd)))
     assert vector_dedup.near_vectors(frame.where("vec_id < 0")).count() == 0
+    rarer = [(2000, [1.0, 2.0], None), (2001, [2.0, 4.1], None), (2002, [1.0, 2.0], None), (2003, [2.0, -1.0], None)]
+    found = vector_dedup.near_vectors(frame.where("vec_id < 300").union(spark.createDataFrame(rarer, frame.schema)))
+    assert {r.vec_id: (r.n_links, r.component_id) for r in found.where("vec_id >= 2000").collect()} == {
+        2000: (2, 2000), 2001: (2, 2000), 2002: (2, 2000), 2003: (0, 2003)}
