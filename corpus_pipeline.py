@@ -27,9 +27,15 @@ def drop_poor(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The first document of each group of near copies."""
-    groups = simhash.near_copies(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """The first document of each group of near copies; of rows that repeat a ``doc_id``, one stays.
+
+    A document without ``doc_id`` belongs to no group and stays.
+    """
+    groups = saved(simhash.near_copies(docs).select("doc_id", "component_id"), "groups")
+    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    kept = docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti")
+    return kept.join(repeated, "doc_id", "left_anti") \
+        .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

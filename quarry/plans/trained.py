@@ -129,17 +129,18 @@ def passenger_survival_training(spark: SparkSession, root: str, seed: int = SEED
     """
     people = collapse_repeats(read_table(spark, root, "passengers"), ["passenger_id"])
     split = materialize(random_split(people, ["passenger_id"], [0.8, 0.2], seed, ["train", "test"]))
-    train = split.where("split = 'train'").withColumn("label", (F.col("survived") == "1").cast("double"))
-    preparation = survival_preparation().fit(train)
-    forest = RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed).fit(
-        in_fixed_order(preparation.transform(train).select("passenger_id", "label", "features"), "passenger_id"))
+    label = (F.col("survived") == "1").cast("double")
+    preparation = survival_preparation().fit(split.where("split = 'train'"))
+    prepared = materialize(preparation.transform(split).select("passenger_id", "split", "survived", "features"))
+    forest = RandomForestClassifier(numTrees=100, maxDepth=6, seed=seed).fit(in_fixed_order(
+        prepared.where("split = 'train'").withColumn("label", label), "passenger_id"))
     model = PipelineModel(stages=[*preparation.stages, forest])
 
     def scored(rows: DataFrame) -> DataFrame:
         p = F.coalesce(F.try_element_at(vector_to_array("probability"), F.lit(2)), F.lit(0.0))
         return rows.withColumn("prob_survived", p).withColumn("predicted", F.when(p > 0.5, "1").otherwise("0"))
 
-    tested = scored(model.transform(split.where("split = 'test'")))
+    tested = scored(forest.transform(prepared.where("split = 'test'")))
     report = classification_metrics(tested, "survived", "predicted", ["0", "1"]).where("class = 'macro'").first()
     registry, version = registry_for(spark, "passengers", root), f"forest-{uuid.uuid4().hex[:8]}"
     inputs = T.StructType([people.schema[c] for c in PASSENGER_CATEGORIES + PASSENGER_MEASURES])
