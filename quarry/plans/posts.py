@@ -143,10 +143,12 @@ def load_post_arrays(spark: SparkSession, folder: str, table: str, pattern: str
     """Append the posts of new files to ``table``, where each file holds one JSON array of posts.
 
     Files loaded before are skipped.  One row per element, repeats kept; ``raw`` is the element's
-    JSON text.  A file is read by one task, since an array may span lines.
+    JSON text.  A file that is not a valid array gives one row with its whole text in ``raw`` and nulls
+    beside it, so that nothing is lost unseen.  A file is read by one task, since an array may span lines.
     """
     def elements(files: DataFrame) -> DataFrame:
-        raw = files.select(F.explode(F.from_json("value", "array<string>")).alias("raw"))
+        posts = F.coalesce(F.from_json("value", "array<string>"), F.array("value"))
+        raw = files.where(F.col("value").rlike(r"\S")).select(F.explode(posts).alias("raw"))
         return raw.withColumn("v", F.try_parse_json("raw")).select(
             jp.field("$.id", "bigint").alias("post_id"), jp.field("$.user.id", "string").alias("user_id"),
             jp.field("$.text", "string").alias("text"), "raw")

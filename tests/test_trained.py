@@ -120,3 +120,8 @@ def test_post_arrays_load_once(spark, scratch):
     Path(scratch, "c.json").write_text('[{"id": 2}]')
     again = posts.load_post_arrays(spark, scratch, "posts_made_up").collect()
     assert sorted(r.post_id for r in again) == [1, 1, 2]
+    damaged = '[{"id": 3}, {"id": 4, "text": "cut o'
+    Path(scratch, "d.json").write_text(damaged)
+    Path(scratch, "e.json").write_text(" \n")
+    rest = [r for r in posts.load_post_arrays(spark, scratch, "posts_made_up").collect() if r.post_id not in (1, 2)]
+    assert [tuple(r) for r in rest] == [(None, None, None, damaged)]
