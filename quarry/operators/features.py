@@ -22,6 +22,8 @@ from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.operators.percentiles import exact_percentiles
+
 
 def _nan_to_none(xs):
     return [None if (x is None or (isinstance(x, float) and math.isnan(x))) else x for x in xs]
@@ -99,24 +101,6 @@ class PopulationStandardScalerModel(Model, HasInputCols, HasOutputCols, _Columns
 # ------------------------------------------------------------- robust scaling
 
 
-def exact_percentiles(df: DataFrame, column: str, probs: Sequence[float],
-                      group_cols: Sequence[str] = ()) -> DataFrame:
-    """Exact, linearly interpolated percentiles (position p*(n-1)).
-
-    Values are first counted per distinct value -- a combinable, distributed
-    aggregation -- and the percentile is then taken over the weighted
-    distinct values, so memory grows with the number of distinct values, not
-    the number of rows.
-    """
-    x = F.col(column)
-    counted = df.filter(x.isNotNull()).groupBy(*group_cols, column).agg(
-        F.count(F.lit(1)).alias("_f"))
-    arr = F.array(*[F.lit(float(p)) for p in probs])
-    return counted.groupBy(*group_cols).agg(
-        F.percentile(F.col(column).cast("double"), arr, F.col("_f")).alias("_p")).select(
-        *group_cols, *[F.col("_p")[i].alias(f"p{i}") for i in range(len(probs))])
-
-
 class ExactRobustScaler(Estimator, HasInputCols, HasOutputCols, _ColumnsStage,
                         DefaultParamsReadable, DefaultParamsWritable):
     """``(x - median) / (q75 - q25)`` with exact percentiles; null when the range is 0.
@@ -130,12 +114,10 @@ class ExactRobustScaler(Estimator, HasInputCols, HasOutputCols, _ColumnsStage,
         self._set(**{k: v for k, v in self._input_kwargs.items() if v is not None})
 
     def _fit(self, dataset: DataFrame):
-        med, lo, hi = [], [], []
-        for c, _ in self._pairs():
-            r = exact_percentiles(dataset, c, [0.25, 0.5, 0.75]).first()
-            lo.append(r["p0"] if r else None)
-            med.append(r["p1"] if r else None)
-            hi.append(r["p2"] if r else None)
+        long = dataset.select(F.posexplode(F.array(*[F.col(c).cast("double") for c, _ in self._pairs()])))
+        found = {r["pos"]: r for r in exact_percentiles(long, "col", [0.25, 0.5, 0.75], ["pos"]).collect()}
+        lo, med, hi = ([found[i][p] if i in found else None for i in range(len(self._pairs()))]
+                       for p in ("p0", "p1", "p2"))
         return ExactRobustScalerModel(inputCols=[c for c, _ in self._pairs()],
                                       outputCols=[o for _, o in self._pairs()],
                                       medians=_none_to_nan(med), q25=_none_to_nan(lo),

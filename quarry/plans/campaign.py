@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.dates import months_between_calendar
 from quarry.functions.udfs import function_from_file
-from quarry.operators.features import exact_percentiles
+from quarry.operators.percentiles import exact_percentiles
 from quarry.session import work_dir
 from quarry.sources.tables import collapse_repeats, read_table
 from quarry.store.tables import save_table, write_new_version
