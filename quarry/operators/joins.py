@@ -86,18 +86,3 @@ def interval_join(points: DataFrame, intervals: DataFrame, keys: Sequence[str],
     cond += [F.col(start) <= F.col(point), F.col(point) < F.col(start) + ln]
     out = points.join(iv, cond, how)
     return out.drop(*names.values())
-
-
-def covered_points(points: DataFrame, intervals: DataFrame, keys: Sequence[str], point: str,
-                   start: str, length: str | int) -> DataFrame:
-    """The points that some interval of their key covers, each point once.
-
-    A semi-join existence test: overlapping intervals never duplicate a point.
-    """
-    ln = F.lit(length) if isinstance(length, int) else F.col(length)
-    iv = intervals.select(*[F.col(k).alias(f"_iv_{k}") for k in keys],
-                          F.col(start).alias("_iv_start"), ln.alias("_iv_len"))
-    cond = [F.col(k) == F.col(f"_iv_{k}") for k in keys]
-    cond += [F.col("_iv_start") <= F.col(point),
-             F.col(point) < F.col("_iv_start") + F.col("_iv_len")]
-    return points.join(iv, cond, "left_semi")
