@@ -2,9 +2,9 @@
 
 A shard holds some millions of ids as bit-planes, most significant bit first.  Each
 plane lists one bit of every id in the order left by stably moving the ids whose
-previous bit is 1 behind those whose bit is 0.  With counts of ones before every 512
-bits, one shard answers which id stands at a position, how often an id occurs in a
-range and where its k-th occurrence is, without unpacking the rest.
+previous bit is 1 behind those whose bit is 0.  With the stored counts of ones before
+every 512 bits, one shard answers which id stands at a position, how often an id occurs
+in a range and where its k-th occurrence is, without unpacking or counting the rest.
 
 Shards are rows of a Parquet table, so Spark writes them atomically to any storage and
 recovers lost tasks; :class:`WaveletMatrix` reads a shard on its own.
@@ -26,42 +26,44 @@ from quarry.llm.word_tokens import read_definition, word_tokens
 from quarry.session import fresh_dir
 from quarry.sources.tables import read_table
 
-_MAGIC = b"WVM1"
+_MAGIC = b"WVM2"
 _BLOCK = 512  # bits between two stored counts
 
 
 class WaveletMatrix:
     """Succinct sequence of unsigned integers: planes of bits with rank directories."""
 
-    def __init__(self, n: int, planes: list[np.ndarray]):
-        self.n, self.planes = n, planes  # planes: packed bits, padded to whole blocks
-        self.before = [np.concatenate(([0], np.cumsum(
-            np.bitwise_count(p.view("<u8")).reshape(-1, _BLOCK // 64).sum(axis=1, dtype=np.int64)))) for p in planes]
-        self.zeros = [n - int(b[-1]) for b in self.before]
+    def __init__(self, n: int, planes: np.ndarray, before: np.ndarray):
+        # A row a plane: packed bits, padded to whole blocks, and the ones before each block and in all.
+        self.n, self.planes, self.before = n, planes, before
+        self.zeros = [n - int(b[-1]) for b in before]
 
     @classmethod
     def build(cls, values: np.ndarray) -> WaveletMatrix:
         bits = max(1, int(values.max()).bit_length()) if values.size else 1
         values = values.astype(np.uint16 if bits <= 16 else np.uint32)
         size = -(-max(values.size, 1) // _BLOCK) * _BLOCK // 8
-        planes = []
-        for level in reversed(range(bits)):
+        planes = np.zeros((bits, size), dtype=np.uint8)
+        for plane, level in zip(planes, reversed(range(bits))):
             ones = (values >> level & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
-            planes.append(np.pad(packed, (0, size - packed.size)))
+            plane[:packed.size] = packed
             values = np.concatenate((values[~ones], values[ones]))
-        return cls(values.size, planes)
+        ones = np.bitwise_count(planes.view("<u8")).reshape(bits, -1, _BLOCK // 64).sum(axis=2, dtype=np.uint64)
+        return cls(values.size, planes, np.pad(np.cumsum(ones, axis=1), ((0, 0), (1, 0))).astype("<u4"))
 
     def to_bytes(self) -> bytes:
-        return _MAGIC + struct.pack("<QI", self.n, len(self.planes)) + b"".join(p.tobytes() for p in self.planes)
+        return _MAGIC + struct.pack("<QI", self.n, len(self.planes)) + self.before.tobytes() + self.planes.tobytes()
 
     @classmethod
     def from_bytes(cls, data: bytes) -> WaveletMatrix:
         if data[:4] != _MAGIC:
             raise ValueError("not a wavelet matrix")
         n, levels = struct.unpack_from("<QI", data, 4)
-        planes = np.frombuffer(data, dtype=np.uint8, offset=16).reshape(levels, -1)
-        return cls(n, [np.ascontiguousarray(p) for p in planes])
+        blocks = -(-max(n, 1) // _BLOCK)
+        before = np.frombuffer(data, dtype="<u4", count=levels * (blocks + 1), offset=16).reshape(levels, -1)
+        planes = np.frombuffer(data, dtype=np.uint8, offset=16 + before.nbytes).reshape(levels, -1)
+        return cls(n, planes, before)
 
     def _rank1(self, level: int, at: int) -> int:
         block, plane = at // _BLOCK, self.planes[level]
@@ -108,7 +110,7 @@ class WaveletMatrix:
         return at
 
     def _select(self, level: int, bit: int, k: int) -> int:
-        ones = self.before[level]
+        ones = self.before[level].astype(np.int64)
         counts = ones if bit else np.arange(ones.size) * _BLOCK - ones
         block = int(np.searchsorted(counts, k, side="right")) - 1
         bits = np.unpackbits(self.planes[level][block * _BLOCK // 8:(block + 1) * _BLOCK // 8], bitorder="little")
@@ -126,7 +128,7 @@ class WaveletMatrix:
         return out
 
 
-_SHARD = "partition int, shard int, doc_ids array<long>, doc_tokens array<long>, n_tokens long, tokens binary"
+_SHARD = "partition int, before long, doc_ids array<long>, doc_tokens array<long>, n_tokens long, tokens binary"
 
 
 def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard_tokens: int = 1 << 20) -> None:
@@ -141,7 +143,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = word_tokens(shared.value)
-        partition, shard = TaskContext.get().partitionId(), 0
+        partition, before = TaskContext.get().partitionId(), 0
         doc_ids: list[int] = []
         ids: list[bytes] = []
         held = 0
@@ -149,10 +151,10 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard
         def close() -> pa.RecordBatch:
             values = np.frombuffer(b"".join(ids), dtype="<u4")
             return pa.RecordBatch.from_pydict(
-                {"partition": [partition], "shard": [shard], "doc_ids": [doc_ids],
+                {"partition": [partition], "before": [before], "doc_ids": [doc_ids],
                  "doc_tokens": [[len(x) // 4 for x in ids]], "n_tokens": [values.size],
                  "tokens": [WaveletMatrix.build(values).to_bytes()]},
-                schema=pa.schema([("partition", pa.int32()), ("shard", pa.int32()), ("doc_ids", pa.list_(pa.int64())),
+                schema=pa.schema([("partition", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
                                   ("doc_tokens", pa.list_(pa.int64())), ("n_tokens", pa.int64()),
                                   ("tokens", pa.binary())]))
 
@@ -165,7 +167,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard
                     held += len(x) // 4 + 1
                     if held >= shard_tokens:
                         yield close()
-                        doc_ids, ids, held, shard = [], [], 0, shard + 1
+                        doc_ids, ids, held, before = [], [], 0, before + held
         if ids:
             yield close()
 
@@ -177,23 +179,18 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard
 def read_shards(spark: SparkSession, path: str) -> DataFrame:
     """The shards at ``path`` with ``start``, the ids in all shards before.
 
-    Totals are summed per written partition, whose number the cluster bounds, and only
-    these totals pass through the driver.
+    A shard holds the number of ids before it in its written partition.  Only the totals
+    of these partitions, whose number the cluster bounds, pass through the driver, and the
+    shards themselves are not shuffled.
     """
     shards = spark.read.schema(_SHARD).parquet(path)
-    sizes = shards.groupBy("partition").agg(F.sum("n_tokens").alias("n"), F.array_sort(
-        F.collect_list(F.struct("shard", "n_tokens"))).alias("shards"))
-    totals = sizes.select("partition", "n").orderBy("partition").collect()
+    totals = shards.groupBy("partition").agg(F.sum("n_tokens").alias("n")).orderBy("partition").collect()
     bases, total = [], 0
     for row in totals:
         bases.append((row.partition, total))
         total += row.n
     base = spark.createDataFrame(bases, "partition int, base long")
-    starts = sizes.join(F.broadcast(base), "partition").select("partition", "base", F.posexplode("shards"), "shards") \
-        .select("partition", F.col("col.shard").alias("shard"), (F.col("base") + F.aggregate(
-            F.slice("shards", F.lit(1), F.col("pos")), F.lit(0).cast("long"), lambda n, s: n + s["n_tokens"]))
-            .alias("start"))
-    return shards.join(starts, ["partition", "shard"])
+    return shards.join(F.broadcast(base), "partition").withColumn("start", F.col("base") + F.col("before"))
 
 
 def shard_documents(shards: DataFrame) -> DataFrame:
