@@ -23,6 +23,8 @@ from quarry.store.features import FeatureStore
 STATUS_ORDER = ["BASIC", "BRONZE", "SILVER", "GOLD", "PLATIN", "DIAMOND"]
 MEASURES = ["avg_session_length_min", "avg_time_on_app_min", "avg_time_on_website_min"]
 AS_OF = dt.date(2025, 1, 1)
+# Raise this when a feature is computed differently, so that stored features are not reused.
+DEFINITIONS = 1
 PROFILE_VIEW, SESSION_VIEW = "member_profile", "member_behaviour"
 FEATURES = ["membership_length_days", "gender", "membership_status", "avg_session_length_min",
             "avg_time_on_app_min", "avg_time_on_website_min", "app_primary"]
@@ -100,13 +102,27 @@ def new_version() -> str:
     return f"v-{uuid.uuid4().hex[:12]}"
 
 
+def version_of_sources(spark: SparkSession, root: str, as_of: dt.date) -> str:
+    """A version name that stays the same until a member or session file is added, changed or removed."""
+    files = [read_table(spark, root, table).select(F.struct(
+        F.lit(table), "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("file"))
+        for table in ("members", "member_sessions")]
+    state = files[0].union(files[1]).distinct().agg(F.hex(F.bit_xor(F.xxhash64("file")))).first()[0]
+    return f"of-{as_of}-{DEFINITIONS}-{state}"
+
+
 def register_member_views(spark: SparkSession, root: str, version: str,
-                          as_of: dt.date = AS_OF, overwrite: bool = False) -> FeatureStore:
-    """Materialize the profile and behaviour views at ``version``, which must be new unless ``overwrite``."""
+                          as_of: dt.date = AS_OF, overwrite: bool = False, reuse: bool = False) -> FeatureStore:
+    """Materialize the profile and behaviour views at ``version``.
+
+    The version must be new unless ``overwrite`` writes it anew or ``reuse`` keeps what it has.
+    """
     store = store_for(spark, root)
     for name, features, source in (
             (PROFILE_VIEW, profile_features(members(spark, root), as_of), "members"),
             (SESSION_VIEW, behaviour_features(sessions(spark, root)), "member_sessions")):
+        if reuse and store.has_view(name, version):
+            continue
         store.register_view(name, version, features, ["email"], DESCRIPTIONS,
                             sources=[f"table:{source}"], overwrite=overwrite)
     return store
@@ -130,8 +146,12 @@ def member_feature_table(spark: SparkSession, root: str, version: str | None = N
 
 
 def _views(spark: SparkSession, root: str, version: str | None) -> tuple[FeatureStore, list[tuple[str, str]]]:
-    """The views of a version; without one, those of the tables as they are now."""
-    store = store_for(spark, root) if version else register_member_views(spark, root, version := new_version())
+    """The views of a version; without one, those of the tables as they are now, written once per state."""
+    if version:
+        store = store_for(spark, root)
+    else:
+        version = version_of_sources(spark, root, AS_OF)
+        store = register_member_views(spark, root, version, reuse=True)
     return store, [(PROFILE_VIEW, version), (SESSION_VIEW, version)]
 
 

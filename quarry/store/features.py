@@ -77,6 +77,9 @@ class FeatureStore:
                      columns=json.dumps(cols), location=location, sources=json.dumps(list(sources)))
         return self.spark.read.parquet(location)
 
+    def has_view(self, name: str, version: str) -> bool:
+        return self._latest("view", name, version) is not None
+
     def read_view(self, name: str, version: str | None = None) -> DataFrame:
         row = self._latest("view", name, version)
         if row is None:

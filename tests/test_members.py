@@ -122,6 +122,23 @@ def test_feature_view_versions(spark, sf01):
         store.register_view("dupes", "v1", dupes, ["email"])
 
 
+def test_features_are_written_once_until_a_source_file_changes(spark, sf001, tmp_path):
+    for table in ("members", "member_sessions", "member_value"):
+        mb.read_table(spark, sf001, table).write.parquet(f"{tmp_path}/{table}.parquet")
+    root = str(tmp_path)
+    first = mb.member_feature_lookup(spark, root).collect()
+    versions = lambda: mb.store_for(spark, root).list().count()
+    assert versions() == 2
+    mb.ltv_training_dataset(spark, root)
+    assert sorted(mb.member_feature_lookup(spark, root).collect()) == sorted(first) and versions() == 2
+    joiner = spark.sql("SELECT 'new@example.org' AS email, 'F' AS gender, DATE'2024-01-01' AS member_join_date")
+    members = mb.read_table(spark, root, "members")
+    spark.createDataFrame([], members.schema).unionByName(joiner, allowMissingColumns=True) \
+        .write.mode("append").parquet(f"{root}/members.parquet")
+    found = mb.member_feature_lookup(spark, root, joiner.select("email")).first()
+    assert found["gender"] is not None and versions() == 4
+
+
 def test_odd_tables(spark, odd):
     for q in (mb.member_null_counts, mb.member_mode_imputer, mb.member_feature_table,
               mb.ltv_training_dataset):
