@@ -48,7 +48,7 @@ class WaveletMatrix:
             ones = (values >> level & 1).astype(bool)
             packed = np.packbits(ones, bitorder="little")
             plane[:packed.size] = packed
-            values = np.concatenate((values[~ones], values[ones]))
+            values = np.concatenate((values.compress(~ones), values.compress(ones)))
         ones = np.bitwise_count(planes.view("<u8")).reshape(bits, -1, _BLOCK // 64).sum(axis=2, dtype=np.uint64)
         return cls(values.size, planes, np.pad(np.cumsum(ones, axis=1), ((0, 0), (1, 0))).astype("<u4"))
 
@@ -122,8 +122,8 @@ class WaveletMatrix:
         for level in reversed(range(len(self.planes))):
             ones = np.unpackbits(self.planes[level], count=self.n, bitorder="little").view(bool)
             back, zeros = np.empty_like(out), self.zeros[level]
-            back[~ones] = out[:zeros]
-            back[ones] = out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - level))
+            back[np.flatnonzero(~ones)] = out[:zeros]
+            back[np.flatnonzero(ones)] = out[zeros:] | out.dtype.type(1 << (len(self.planes) - 1 - level))
             out = back
         return out
 

@@ -45,8 +45,9 @@ class WordTokens:
         vocabulary = self.full.get_vocab(with_added_tokens=True)
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self.ends_word[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        special = "".join({re.escape(t.content[0]) for t in self.full.get_added_tokens_decoder().values()})
-        self.plain = re.compile(rf"(?:(?![{special}])[{_PLAIN}])+" if special else f"[{_PLAIN}]+")
+        special = {t.content[0] for t in self.full.get_added_tokens_decoder().values()}
+        letters = [c for c in map(chr, range(0x100)) if re.match(f"[{_PLAIN}]", c) and c not in special]
+        self.plain = re.compile(f"[{re.escape(''.join(letters))}]+")
         self.words: dict[str, bytes] = {}
         self.pieces: dict[str, bytes] = {}
 
@@ -67,12 +68,14 @@ class WordTokens:
                 ids = self.full.encode(word, add_special_tokens=False).ids
                 self.words[word] = np.array(ids, dtype="<u4").tobytes()
                 continue
-            plain.append(word)
             lower = word.lower()
             if lower.isalpha():
+                plain.append((word, lower, None))
                 new.add(lower)
             else:
-                new.update(_PIECES.findall(lower))
+                pieces = _PIECES.findall(lower)
+                plain.append((word, lower, pieces))
+                new.update(pieces)
         new = list(new.difference(self.pieces))
         lines = [" ".join(new[i:i + 64]).translate(self.letters) for i in range(0, len(new), 64)]
         for i, line in enumerate(self.model.encode_batch_fast(lines, add_special_tokens=False)):
@@ -81,10 +84,8 @@ class WordTokens:
             data = ids.tobytes()
             for piece, start, stop in zip(new[64 * i:64 * i + 64], [0, *stops], stops, strict=False):
                 self.pieces[piece] = data[start:stop]
-        for word in plain:
-            lower = word.lower()
-            self.words[word] = self.pieces[lower] if lower in self.pieces \
-                else b"".join(map(self.pieces.__getitem__, _PIECES.findall(lower)))
+        for word, lower, pieces in plain:
+            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self.pieces[lower]
 
 
 _LOADED: dict[str, WordTokens] = {}
