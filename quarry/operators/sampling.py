@@ -7,11 +7,11 @@ any cluster layout and in any row order.
 Exact per-group sampling must rank rows inside each group.  A plain window
 over the group would put a hot group -- one card holder paying a third of all
 transactions -- into a single task.  :func:`mark_smallest_per_group` instead
-cuts the draw range into buckets: the number of rows per (group, bucket) is
-counted with a map-side combine, a running sum over the buckets of a group
-(a few thousand rows at most) finds the bucket holding the k-th draw, and only
-rows are ranked within their (group, bucket), which splits every group into
-many tasks.
+cuts the draw range of a large group into buckets: the number of rows per
+(group, bucket) is counted with a map-side combine, a running sum over the
+buckets of a group finds the bucket holding the k-th draw, and rows are ranked
+within their (group, bucket), which splits a large group into many tasks.  A
+small group is one bucket, so the counts stay far smaller than the data.
 """
 
 from __future__ import annotations
@@ -28,25 +28,24 @@ ROWS_PER_BUCKET = 100_000
 
 def mark_smallest_per_group(df: DataFrame, group_cols: Sequence[str], draw: Column,
                             k_of_n, tie_cols: Sequence[str], flag: str = "_selected",
-                            buckets: int | None = None, keep_unselected: bool = True) -> DataFrame:
+                            keep_unselected: bool = True) -> DataFrame:
     """Flag the ``k_of_n(n)`` rows with the smallest draws in each group.
 
     ``k_of_n`` maps the group size column to the number to keep (a Column
     expression).  Ties in the draw are broken by ``tie_cols``.  With
     ``keep_unselected=False`` only the selected rows are returned, and rows in
     buckets that contribute nothing are dropped before the ranking sort.
-    The number of draw buckets grows with the row count (at least 1024), so a
-    group holding a third of all rows still ranks in buckets of about
-    ``ROWS_PER_BUCKET`` rows.
+    A group gets as many draw buckets as it needs for about ``ROWS_PER_BUCKET``
+    rows in each.
     """
     from quarry.session import materialize
 
     g = list(group_cols)
     # The draws feed three branches (size, bucket counts, ranking): computed once.
     d = materialize(df.withColumn("_u", draw))
-    if buckets is None:
-        buckets = max(1024, -(-d.count() // ROWS_PER_BUCKET))
-    d = d.withColumn("_b", F.floor(F.col("_u") * buckets).cast("int"))
+    # Groups above one bucket: at most one for every ROWS_PER_BUCKET rows of the table.
+    large = d.groupBy(*g).agg(F.ceil(F.count("*") / ROWS_PER_BUCKET).alias("_n")).filter("_n > 1")
+    d = d.join(large, g, "left").withColumn("_b", F.floor(F.col("_u") * F.coalesce("_n", F.lit(1))).cast("int"))
     counts = d.groupBy(*g, "_b").agg(F.count(F.lit(1)).alias("_c"))
     by_bucket = Window.partitionBy(*g).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     whole = Window.partitionBy(*g)
@@ -73,14 +72,14 @@ def round_half_up(x: Column) -> Column:
 
 
 def sample_fraction_per_group(df: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str],
-                              fraction: float, seed: int, buckets: int | None = None) -> DataFrame:
+                              fraction: float, seed: int) -> DataFrame:
     """Exactly ``round(n * fraction)`` random rows of each group of n rows."""
     from quarry.functions.random import uniform
 
     draw = uniform(seed, *group_cols, *id_cols)
     return mark_smallest_per_group(
         df, group_cols, draw, lambda n: round_half_up(n * F.lit(fraction)), id_cols,
-        buckets=buckets, keep_unselected=False).drop("_selected")
+        keep_unselected=False).drop("_selected")
 
 
 def sample_n_per_group(df: DataFrame, group_cols: Sequence[str], id_cols: Sequence[str],

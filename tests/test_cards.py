@@ -63,6 +63,20 @@ def test_fraction_sample_bounds(spark, sf01):
     assert abs(ids - 0.1 * n) <= 4 * math.sqrt(n * 0.1 * 0.9)
 
 
+def test_large_groups_are_ranked_in_buckets(spark, monkeypatch):
+    from quarry.functions.random import uniform
+    from quarry.operators import sampling
+
+    monkeypatch.setattr(sampling, "ROWS_PER_BUCKET", 50)
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 > 0 THEN 0 ELSE id % 500 END AS g")
+    drawn = sampling.sample_fraction_per_group(rows, ["g"], ["id"], 0.33, 5).collect()
+    groups = {}
+    for r in rows.withColumn("u", uniform(5, "g", "id")).collect():
+        groups.setdefault(r.g, []).append((r.u, r.id))
+    want = {i for g in groups.values() for _, i in sorted(g)[:int(len(g) * 0.33 + 0.5)]}
+    assert {r.id for r in drawn} == want and len(drawn) == len(want)
+
+
 def test_load_once(spark, tmp_path):
     src = tmp_path / "landing"
     src.mkdir()
