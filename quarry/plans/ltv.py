@@ -6,23 +6,23 @@ from __future__ import annotations
 
 import json
 import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import Imputer, SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
+from pyspark.ml.regression import LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.random import uniform
 from quarry.models import trees as tr
+from quarry.models.boosting import BoostedTreesModel, Fit, fit_side_by_side
 from quarry.operators import features as fe
 from quarry.operators.metrics import mape_term, regression_metrics
-from quarry.operators.sampling import random_split
+from quarry.operators.sampling import in_fixed_order, random_split
 from quarry.plans.members import (
     FEATURES,
     STATUS_ORDER,
@@ -89,42 +89,23 @@ def signature(df: DataFrame) -> T.StructType:
 
 
 def _save_trees(spark: SparkSession, model) -> tuple[list, np.ndarray]:
+    """Trees and weights of a fitted model; those of Spark's own models are read from a saved copy."""
+    if isinstance(model, BoostedTreesModel):
+        return model.trees()
     path = fresh_dir(spark, "models", "trees")
     model.save(path)
     return tr.load_trees(spark, path)
 
 
-def _prefix_mape(spark: SparkSession, data: DataFrame, trees, weights, prefixes) -> list[float]:
-    """MAPE of the first m trees for each m, computed over ``data`` in tasks."""
-    payload = spark.sparkContext.broadcast(tr.dumps(trees, weights))
-    names = [f"p{m}" for m in prefixes]
-
-    def run(batches):
-        ts, ws = tr.loads(payload.value)
-        for pdf in batches:
-            x = np.stack(pdf["x"].to_numpy()) if len(pdf) else np.zeros((0, 1))
-            preds = tr.boosted_prefix_predictions(ts, ws, x, prefixes) if len(pdf) else \
-                np.zeros((0, len(prefixes)))
-            out = pd.DataFrame(preds, columns=names)
-            out["y"] = pdf["y"].to_numpy()
-            yield out
-
-    schema = ", ".join(f"{n} double" for n in names) + ", y double"
-    scored = data.select(vector_to_array("features").alias("x"), F.col(LABEL).alias("y")).mapInPandas(
-        run, schema)
-    row = scored.agg(*[F.avg(mape_term("y", n)).alias(n) for n in names]).first()
-    return [row[n] for n in names]
-
-
 def ltv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     """Cross-validated MAPE of boosted trees over trees x learning rate; keeps the best.
 
     The rows with a label are split 90/10 by email.  Boosting is sequential,
     so the first m trees of a 400-tree model are exactly the m-tree model: one
-    fit per (fold, learning rate) scores all four tree counts, from the
-    model's own trees.  The fits are independent and run concurrently.  The
-    best candidate is refitted on the whole 90 percent, scored on the 10
-    percent, and saved with its preprocessing as a model version.
+    fit per (fold, learning rate) scores all four tree counts.  These fits, and
+    one per learning rate on the whole 90 percent, grow side by side in the same
+    passes over the rows.  The best candidate's trees are scored on the 10
+    percent, and saved with their preprocessing as a model version.
     """
     dataset = new_version()
     rows = labelled_rows(spark, root, dataset)
@@ -136,27 +117,17 @@ def ltv_grid_search(spark: SparkSession, root: str) -> DataFrame:
     train = data.filter(F.col("split") == "train")
     holdout = data.filter(F.col("split") == "holdout")
 
-    def gbt(n, rate):
-        return GBTRegressor(featuresCol="features", labelCol=LABEL, maxIter=n, stepSize=rate,
-                            maxDepth=TREE_DEPTH, seed=SEED)
-
-    def cv(job):
-        fold, rate = job
-        model = gbt(max(GRID_TREES), rate).fit(train.filter(F.col("fold") != fold))
-        trees, weights = _save_trees(spark, model)
-        return rate, fold, _prefix_mape(spark, train.filter(F.col("fold") == fold), trees, weights,
-                                        GRID_TREES)
-
-    jobs = [(k, r) for k in range(CV_FOLDS) for r in GRID_RATES]
-    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
-        results = list(pool.map(cv, jobs))
-    scores = {(n, r): [] for n in GRID_TREES for r in GRID_RATES}
-    for rate, _, mapes in results:
-        for n, m in zip(GRID_TREES, mapes):
-            scores[(n, rate)].append(m)
-    table = {k: float(np.mean(v)) for k, v in scores.items()}
+    fits = [Fit(r, k) for r in GRID_RATES for k in range(CV_FOLDS)] + [Fit(r) for r in GRID_RATES]
+    arrays = train.select("email", vector_to_array("features").alias("x"), F.col(LABEL).cast("double").alias("y"), "fold")
+    a_core = train.count() // spark.sparkContext.defaultParallelism + 1
+    ordered = in_fixed_order(arrays, "email", min(1_000_000, max(10_000, a_core)))
+    trees, weights, errors = fit_side_by_side(ordered, fits, max(GRID_TREES), TREE_DEPTH, GRID_TREES)
+    table = {(n, r): float(np.mean([e for f, e in zip(fits, errors[n]) if f.rate == r and f.left_out >= 0]))
+             for n in GRID_TREES for r in GRID_RATES}
     best = min(table, key=lambda k: (table[k], k))
-    final = gbt(*best).fit(train)
+    chosen = fits.index(Fit(best[1]))
+    final = BoostedTreesModel()
+    final.set(final.ensemble, tr.dumps(trees[chosen][:best[0]], weights[chosen][:best[0]]))
     pred = final.transform(holdout)
     holdout_mape = pred.agg(F.avg(mape_term(LABEL, "prediction"))).first()[0]
     mean_y = train.agg(F.avg(LABEL)).first()[0]
