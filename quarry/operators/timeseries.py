@@ -11,7 +11,11 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable, Sequence
+from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -20,6 +24,9 @@ from quarry.functions.normal import norm_ppf
 from quarry.functions.random import uniform
 from quarry.session import materialize
 
+#: Keys in a block of series that one task correlates with another block.
+PAIR_BLOCK = 16
+
 
 def daily_close(ticks: DataFrame, key: str = "ticker") -> DataFrame:
     """Closing price per key and trading day from raw market messages.
@@ -195,28 +202,98 @@ def rolling_regression(df: DataFrame, key: str, order: str, y: str, x: str,
     return out
 
 
+def _trailing_sums(x: np.ndarray, n: int) -> np.ndarray:
+    """Per line of ``x``, the sums of all windows of ``n`` values, put together from windows of 1, 2, 4, ... values."""
+    total, done, width, left = np.zeros_like(x), 0, 1, n
+    while left:
+        if left & 1:
+            total[:, done:] += x[:, :x.shape[1] - done]
+            done += width
+        left >>= 1
+        if left:
+            x = np.concatenate([x[:, :width], x[:, width:] + x[:, :-width]], axis=1)
+            width *= 2
+    return total[:, n - 1:]
+
+
+def _window_correlation(x: np.ma.MaskedArray, y: np.ma.MaskedArray, n: int) -> np.ma.MaskedArray:
+    """Correlation of each row and the ``n - 1`` rows before it; null values are masked, as are undefined results."""
+    known = ~(np.ma.getmaskarray(x) | np.ma.getmaskarray(y))
+    out = np.ma.masked_all(len(known))
+    if len(known) < n:
+        return out
+    x, y = (np.where(known, np.ma.getdata(v), 0.0) for v in (x, y))
+    count, sx, sy, sxx, syy, sxy = _trailing_sums(np.stack([known, x, y, x * x, y * y, x * y]), n)
+    size = np.maximum(count, 1)
+    of_x, of_y, together = sxx - sx * sx / size, syy - sy * sy / size, sxy - sx * sy / size
+    flat = np.flatnonzero(~((of_x > 1e-6 * sxx) & (of_y > 1e-6 * syy)))
+    if len(flat):
+        # Nearly constant windows, where the sums cancel out.  Differences to a value of the window itself are
+        # exactly 0 where the series is constant.
+        inside = sliding_window_view(known, n)[flat]
+        following = np.minimum.accumulate(np.where(known, np.arange(len(known)), len(known) - 1)[::-1])[::-1][flat]
+        off = []
+        for v in (x, y):
+            d = np.where(inside, sliding_window_view(v, n)[flat] - v[following, None], 0.0)
+            off.append(np.where(inside, d - (d.sum(axis=1) / size[flat])[:, None], 0.0))
+        of_x[flat], of_y[flat], together[flat] = ((p * q).sum(axis=1) for p, q in (off[:1] * 2, off[1:] * 2, off))
+    scale = np.sqrt(of_x) * np.sqrt(of_y)
+    defined = (count > 1) & (scale != 0)
+    out[n - 1:] = np.ma.array(np.divide(together, scale, out=np.zeros(len(count)), where=defined), mask=~defined)
+    return out
+
+
 def pair_rolling_correlation(returns: DataFrame, key: str = "symbol", date: str = "date",
                              ret: str = "ret", n: int = 90) -> DataFrame:
     """Trailing n-pair-date correlation for every ordered pair of keys.
 
-    Pairs meet on dates where both keys have a row.  Only the pairs a < b are
-    joined and windowed; each result row is emitted for (a, b) and (b, a),
-    whose values are equal, so the self-join and the windows run once per
-    unordered pair.  The correlation uses the frame's dates where both returns
-    are non-null and is null when the frame has fewer than n pair-dates or
-    either series is constant in it.
+    Pairs meet on dates where both keys have a row.  The correlation uses the
+    frame's dates where both returns are non-null and is null when the frame
+    has fewer than n pair-dates or either series is constant in it.
+
+    The result has a row per pair and date, so it grows with the square of the
+    number of keys.  Only whole series are shuffled: the keys are spread over
+    blocks of about :data:`PAIR_BLOCK`, and a task correlates the series of two
+    blocks.  Each pair is computed once and emitted as (a, b) and (b, a).
     """
-    a = returns.select(F.col(key).alias("a"), F.col(date).alias("d"), F.col(ret).alias("ra"))
-    b = returns.select(F.col(key).alias("b"), F.col(date).alias("d"), F.col(ret).alias("rb"))
-    pairs = a.join(b, "d").filter(F.col("a") < F.col("b"))
-    w = Window.partitionBy("a", "b").orderBy("d").rowsBetween(-(n - 1), 0)
-    both = F.col("ra").isNotNull() & F.col("rb").isNotNull()
-    xa = F.when(both, F.col("ra"))
-    xb = F.when(both, F.col("rb"))
-    corr = F.try_divide(F.covar_samp(xa, xb).over(w),
-                        F.stddev_samp(xa).over(w) * F.stddev_samp(xb).over(w))
-    full = F.count(F.lit(1)).over(w) == n
-    scored = pairs.select("a", "b", "d", F.when(full, corr).alias("corr"))
+    series = materialize(returns.where(F.col(key).isNotNull() & F.col(date).isNotNull()).groupBy(F.col(key).alias("k")).agg(
+        F.sort_array(F.collect_list(F.struct(F.col(date).alias("d"), F.col(ret).cast("double").alias("r")))).alias("s")))
+    blocks = -(-series.count() // PAIR_BLOCK) or 1
+    own = F.pmod(F.hash("k"), F.lit(blocks))
+    met = series.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))) \
+        .select("k", "s", "own", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+
+    def correlate(block: pa.Table) -> pa.Table:
+        keys, lists = block["k"].combine_chunks(), block["s"].combine_chunks()
+        names, own, low, high = (block[c].to_pylist() for c in ("k", "own", "low", "high"))
+        rows = lists.flatten()
+        dates, values = rows.field("d"), rows.field("r")
+        days = dates.cast("int32" if pa.types.is_date32(dates.type) else "int64").to_numpy()
+        x = np.ma.array(values.fill_null(0.0).to_numpy(), mask=values.is_null().to_numpy(zero_copy_only=False))
+        ends = np.cumsum([0, *lists.value_lengths().to_pylist()])
+        first, second, at, corr = [], [], [], []
+        for i, j in combinations(range(len(names)), 2):
+            if low[i] != high[i] and own[i] == own[j]:
+                continue  # two keys of one block meet where that block meets itself
+            i, j = sorted((i, j), key=names.__getitem__)
+            a, b = slice(ends[i], ends[i + 1]), slice(ends[j], ends[j + 1])
+            start, stop = (np.searchsorted(days[b], days[a], side) for side in ("left", "right"))
+            times = stop - start
+            in_a = np.repeat(np.arange(len(times)), times)
+            in_b = np.arange(len(in_a)) + np.repeat(start - np.cumsum(times) + times, times)
+            first.append(np.full(len(in_a), i))
+            second.append(np.full(len(in_a), j))
+            at.append(in_a + ends[i])
+            corr.append(_window_correlation(x[a][in_a], x[b][in_b], n))
+        if not corr:
+            return pa.table({"a": keys[:0], "b": keys[:0], "d": dates[:0], "corr": pa.array([], "double")})
+        found = np.ma.concatenate(corr)
+        return pa.table({"a": keys.take(pa.array(np.concatenate(first))), "b": keys.take(pa.array(np.concatenate(second))),
+                         "d": dates.take(pa.array(np.concatenate(at))),
+                         "corr": pa.array(found.data, "double", mask=np.ma.getmaskarray(found))})
+
+    k, d = (returns.schema[c].dataType.simpleString() for c in (key, date))
+    scored = met.groupBy("low", "high").applyInArrow(correlate, f"a {k}, b {k}, d {d}, corr double")
     both_ways = scored.select(F.explode(F.array(
         F.struct(F.col("a").alias(key), F.col("b").alias("other_" + key), F.col("d").alias(date),
                  F.col("corr")),

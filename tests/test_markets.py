@@ -120,3 +120,31 @@ def test_growing_histories_in_small_blocks(spark):
     want = {("a", i): (prices[:i + 1], prices[i + 1] if i < 22 else None) for i in range(23)}
     assert got == want | {("b", 1): ([5.0], None), (None, 2): ([None], None)}
     assert ts.growing_histories(frame.where("day < 0"), "key", "day", "price").count() == 0
+
+
+def test_pairs_of_many_series_meet_once_without_a_row_per_pair_in_a_join(spark):
+    draw, n = np.random.default_rng(3), 5
+    rows = [(f"S{k:02d}", day, None if draw.random() < 0.1 else 0.3 if k == 7 else float(draw.normal(k)))
+            for k in range(40) for day in range(12) if draw.random() < 0.9]
+    days = spark.createDataFrame(rows, "symbol string, day int, ret double").selectExpr(
+        "symbol", "date_add(date'2024-01-01', day) AS date", "ret")
+    result = ts.pair_rolling_correlation(days, n=n)
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Window" not in plan
+    series = {}
+    for symbol, day, ret in rows:
+        series.setdefault(symbol, {})[day] = ret
+    want = {}
+    for a, of_a in series.items():
+        for b, of_b in series.items():
+            common = sorted(of_a.keys() & of_b.keys()) if a != b else []
+            for i, day in enumerate(common):
+                frame = [(of_a[d], of_b[d]) for d in common[max(0, i - n + 1):i + 1]]
+                both = [p for p in frame if None not in p]
+                varied = len(frame) == n and all(len(set(v)) > 1 for v in zip(*both)) and len(both) > 1
+                want[a, b, day] = float(np.corrcoef(np.array(both).T)[0, 1]) if varied else None
+    got = result.selectExpr("symbol", "other_symbol", "datediff(date, date'2024-01-01')", "corr").collect()
+    assert len(got) == len(want)
+    for a, b, day, corr in got:
+        assert (corr is None) == (want[a, b, day] is None)
+        assert corr is None or math.isclose(corr, want[a, b, day], abs_tol=1e-9)
