@@ -7,7 +7,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
 from quarry.models.boosting import BoostedTreesModel, Fit, fit_side_by_side
-from quarry.models.trees import dumps
+from quarry.models.trees import Tree, dumps
+from quarry.plans.ltv import _save_trees
 
 
 def test_fits_equal_single_fits_in_shared_passes(spark, tmp_path):
@@ -26,7 +27,8 @@ def test_fits_equal_single_fits_in_shared_passes(spark, tmp_path):
     vectors = data.withColumn("features", array_to_vector("x")).localCheckpoint()
     for k, fit in enumerate(fits):
         for m in (2, 6):
-            one = GBTRegressor(labelCol="y", maxIter=m, stepSize=fit.rate, maxDepth=3).fit(vectors.where(f"fold <> {fit.left_out}"))
+            learned = vectors.where(f"fold <> {fit.left_out}")
+            one = GBTRegressor(labelCol="y", maxIter=m, stepSize=fit.rate, maxDepth=3).fit(learned)
             model = BoostedTreesModel()
             model.set(model.ensemble, dumps(trees[k][:m], weights[k][:m]))
             model.save(str(tmp_path / f"{k}_{m}"))
@@ -37,3 +39,14 @@ def test_fits_equal_single_fits_in_shared_passes(spark, tmp_path):
             if fit.left_out >= 0:
                 off = [abs(r.y - r.prediction) / r.y for r in want if r.fold == fit.left_out]
                 assert np.isclose(errors[m][k], np.mean(off))
+
+
+def test_explanations_take_the_trees_from_the_model_itself(spark):
+    tree = Tree(np.array([1, -1, -1]), np.array([2, -1, -1]), np.array([0, -1, -1]), np.array([0.5, 0.0, 0.0]),
+                np.array([3.0, 2.0, 4.0]), np.array([10.0, 5.0, 5.0]))
+    model = BoostedTreesModel()
+    model.set(model.ensemble, dumps([tree], np.array([1.0])))
+    trees, weights = _save_trees(spark, model)
+    assert list(weights) == [1.0]
+    for part in ("left", "right", "feature", "threshold", "value", "cover"):
+        assert np.array_equal(getattr(trees[0], part), getattr(tree, part))
