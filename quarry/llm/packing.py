@@ -24,7 +24,7 @@ from quarry.llm.word_tokens import read_definition, word_tokens
 from quarry.sources.tables import read_table
 
 #: Texts encoded together; bounds what a task holds beside the Arrow batch.
-TEXTS_AT_ONCE = 500
+TEXTS_AT_ONCE = 2500
 
 
 def encoded_documents(docs: DataFrame, definition: str, end_id: int) -> DataFrame:
@@ -42,7 +42,7 @@ def encoded_documents(docs: DataFrame, definition: str, end_id: int) -> DataFram
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                ids = [x + end for x in encoder.encode(part.column(1).to_pylist())]
+                ids = [x + end for x in encoder.encode(part.column(1))]
                 starts = [before, *accumulate((len(x) // 4 for x in ids), initial=before)][1:]
                 before = starts.pop()
                 yield pa.RecordBatch.from_arrays(

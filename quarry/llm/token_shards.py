@@ -161,7 +161,7 @@ def write_shards(docs: DataFrame, definition: str, end_id: int, path: str, shard
         for batch in batches:
             for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 part = batch.slice(at, TEXTS_AT_ONCE)
-                for doc_id, x in zip(part.column(0).to_pylist(), encoder.encode(part.column(1).to_pylist())):
+                for doc_id, x in zip(part.column(0).to_pylist(), encoder.encode(part.column(1))):
                     doc_ids.append(doc_id)
                     ids.append(x + end)
                     held += len(x) // 4 + 1

@@ -3,31 +3,43 @@
 White space separates tokens in these vocabularies and is dropped, so a text's ids
 are those of its words, one after the other.  Most words recur: a bounded memo keeps
 the encoded words of a Python worker, and the library encodes the new ones together.
+Arrow finds the distinct words of many texts and strings their ids together again.
 """
 
 from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Words a worker remembers; the memo starts afresh beyond that.
 MEMO_WORDS = 600_000
 
 #: Visible ASCII and precomposed Latin-1 letters, which normalization only turns to lower case.
 _PLAIN = "!-~À-ÖØ-öø-ÿ"
-#: The tokenizer's own split, for lower-case words of those characters.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9]+")
-#: Characters at which ``str.split`` parts words and the tokenizers do not.
-_SEPARATORS = "\x1c\x1d\x1e\x1f"
-
-
-def _words(text: str) -> list[str]:
-    if any(c in text for c in _SEPARATORS):
-        return [w for w in re.split("[ \t-\r]", text) if w]
-    return text.split()
+#: The tokenizer's own split, for lower-case words of those characters, one a line.
+_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ÿ]+|[0-9]|[^a-zß-öø-ÿ0-9\n]+|\n")
+
+
+def _joined(parts: pa.Array, bounds: np.ndarray, memo: dict[str, bytes], learn: Callable[[list[str]], None]) -> list[bytes]:
+    """The ids of ``parts`` joined between every two ``bounds``; ``learn`` adds parts that ``memo`` lacks."""
+    coded = parts.dictionary_encode()
+    distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+    known = list(map(memo.get, distinct))
+    if None in known:
+        learn([p for p, ids in zip(distinct, known) if ids is None])
+        known = list(map(memo.get, distinct))
+    ids = pa.array(known, pa.large_binary()).take(coded.indices)
+    if not len(ids):
+        return [b""] * (len(bounds) - 1)
+    _, stops, data = ids.buffers()
+    at = np.frombuffer(stops, dtype=np.int64)[bounds].tolist()
+    data = data.to_pybytes() if data else b""
+    return [data[i:j] for i, j in zip(at, at[1:])]
 
 
 class WordTokens:
@@ -49,34 +61,32 @@ class WordTokens:
         letters = [c for c in map(chr, range(0x100)) if re.match(f"[{_PLAIN}]", c) and c not in special]
         self.plain = re.compile(f"[{re.escape(''.join(letters))}]+")
         self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self.pieces: dict[str, bytes] = {"\n": b""}
 
-    def encode(self, texts: Sequence[str | None]) -> list[bytes]:
+    def encode(self, texts: Sequence[str | None] | pa.Array) -> list[bytes]:
         """Ids of each whole text as little-endian unsigned 32-bit integers; a null text has none."""
-        split = [_words(t) if t else [] for t in texts]
+        if not len(texts):
+            return []
         if len(self.words) > MEMO_WORDS:
             self.words = {}
         if len(self.pieces) > MEMO_WORDS:
-            self.pieces = {}
-        self._learn(set().union(*split).difference(self.words))
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _learn(self, words: Iterable[str]) -> None:
-        plain, new = [], set()
-        for word in words:
-            if not self.plain.fullmatch(word):
+            self.pieces = {"\n": b""}
+        texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        return _joined(split.values, split.offsets.to_numpy(), self.words, self._learn_words)
+
+    def _learn_words(self, words: list[str]) -> None:
+        plain = list(filter(self.plain.fullmatch, words))
+        if len(plain) < len(words):
+            for word in set(words).difference(plain):
                 ids = self.full.encode(word, add_special_tokens=False).ids
                 self.words[word] = np.array(ids, dtype="<u4").tobytes()
-                continue
-            lower = word.lower()
-            if lower.isalpha():
-                plain.append((word, lower, None))
-                new.add(lower)
-            else:
-                pieces = _PIECES.findall(lower)
-                plain.append((word, lower, pieces))
-                new.update(pieces)
-        new = list(new.difference(self.pieces))
+        pieces = pa.array(_PIECES.findall("\n".join(plain).lower()), pa.string())
+        ends = np.flatnonzero(pc.equal(pieces, "\n").to_numpy(zero_copy_only=False))
+        if plain:
+            self.words.update(zip(plain, _joined(pieces, np.array([0, *ends, len(pieces)]), self.pieces, self._learn_pieces)))
+
+    def _learn_pieces(self, new: list[str]) -> None:
         lines = [" ".join(new[i:i + 64]).translate(self.letters) for i in range(0, len(new), 64)]
         for i, line in enumerate(self.model.encode_batch_fast(lines, add_special_tokens=False)):
             ids = np.array(line.ids, dtype="<u4")
@@ -84,8 +94,6 @@ class WordTokens:
             data = ids.tobytes()
             for piece, start, stop in zip(new[64 * i:64 * i + 64], [0, *stops], stops, strict=False):
                 self.pieces[piece] = data[start:stop]
-        for word, lower, pieces in plain:
-            self.words[word] = b"".join(map(self.pieces.__getitem__, pieces)) if pieces else self.pieces[lower]
 
 
 _LOADED: dict[str, WordTokens] = {}

@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import byte_bpe, packing, token_shards
@@ -38,6 +39,14 @@ def test_word_tokens_equal_the_library(definition):
     assert [u4(x) for x in WordTokens(definition).encode(texts)] == [library_ids(definition, t) for t in texts]
 
 
+def test_word_tokens_of_an_arrow_column(definition):
+    texts = ["cut off", " two\n\nwords  two ", None, "", "It's 12\u00a0Two, two", "\t", "ÉCOLE école"]
+    tokens, column = WordTokens(definition), pa.array(texts).slice(1)
+    for _ in range(2):  # new words, then remembered ones
+        assert [u4(x) for x in tokens.encode(column)] == [library_ids(definition, t) for t in texts[1:]]
+    assert tokens.encode(column.slice(0, 0)) == []
+
+
 def test_byte_tokens_equal_the_library_at_any_leaf_size(ranks, monkeypatch):
     tokens, draw = byte_bpe.ByteTokens(ranks), random.Random(3)
     for leaf in (2, 7, 64):
