@@ -32,10 +32,15 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFra
     A document without ``doc_id`` belongs to no group and stays.
     """
     groups = saved(simhash.near_copies(docs).select("doc_id", "component_id"), "groups")
-    repeated = groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    kept = docs.join(groups.where("doc_id <> component_id"), "doc_id", "left_anti")
-    return kept.join(repeated, "doc_id", "left_anti") \
-        .unionByName(kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
+    # Both lists of ids are stored first: Spark then knows how short they are, and sends them to the texts
+    # instead of shuffling the texts.
+    copies = saved(groups.where("doc_id <> component_id").select("doc_id").distinct(), "copies")
+    repeated = saved(groups.where("doc_id is not null").groupBy("doc_id").count().where("count > 1").select("doc_id")
+                     .join(copies, "doc_id", "left_anti"), "repeated")
+    if repeated.isEmpty():
+        return docs.join(copies, "doc_id", "left_anti")
+    return docs.join(copies.unionByName(repeated), "doc_id", "left_anti") \
+        .unionByName(docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

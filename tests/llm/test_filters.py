@@ -206,3 +206,18 @@ def test_later_stages_on_odd_tables(spark, sf001, odd_docs, no_docs):
     assert {r.doc_id for r in stages["packing"](spark, clean, sf001).collect()} >= {3, 4, 5, 7, 8}
     for stage in stages.values():
         assert stage(spark, no_docs, sf001).count() == 0
+
+
+def test_near_copies_are_left_out_without_shuffling_texts(spark, capsys):
+    words = F.concat_ws(" ", *[F.md5(F.concat("source", F.lit(i))) for i in range(4)])
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.greatest("id", F.lit(3)).cast("string").alias("source")) \
+        .withColumn("text", words)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20000")  # less than the ids of all documents take
+    try:
+        kept = corpus_pipeline.drop_near_copies(spark, docs, "")
+        kept.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert kept.count() == 19_997 and kept.where("doc_id in (1, 2, 3)").isEmpty()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
