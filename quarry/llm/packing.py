@@ -24,7 +24,7 @@ from quarry.llm.word_tokens import read_definition, word_tokens
 from quarry.sources.tables import read_table
 
 #: Texts encoded together; bounds what a task holds beside the Arrow batch.
-TEXTS_AT_ONCE = 2500
+TEXTS_AT_ONCE = 1500
 
 
 def encoded_documents(docs: DataFrame, definition: str, end_id: int) -> DataFrame:

@@ -31,7 +31,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import saved
+from quarry.llm.shared import SLICE_ROWS, saved, sliced
 from quarry.sources.tables import read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -140,7 +140,7 @@ def _text_counts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
                 [pa.array(n.keys(), pa.string()), *(pa.array([c[t] for t in n], pa.int64()) for c in (n, plain, name))],
                 names=["term", "n", "plain", "name"])
 
-        for batch in batches:
+        for batch in sliced(batches):
             for text in batch.column(0).to_pylist():
                 written = set(_WORD.findall(text or ""))
                 found = set(chosen({w.lower() for w in written}))
@@ -180,7 +180,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: flo
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
 
     def with_entities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [(xxhash.xxh64_intdigest(t) >> 1, *_entities_and_words(t, spans))
                     for t in batch.column(0).to_pylist() if (spans := personal_data(t))]
             columns = list(zip(*rows)) or [(), (), ()]
@@ -223,7 +223,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = DISCLOSURE, chance: flo
 
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chosen = _TermFilter(shared.value)
-        for batch in batches:
+        for batch in sliced(batches):
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 if wanted := set(chosen({w.lower() for w in set(_WORD.findall(text or ""))})):
@@ -260,22 +260,26 @@ def redacted(docs: DataFrame, disclosure: float = DISCLOSURE, chance: float = CH
 
     All columns stay; only ``text`` changes, and stays null where it is null.
     """
+    def clean(text: str | None, found: list[dict] | None) -> str | None:
+        spans = [(a, b, KINDS[k]) for a, b, k in personal_data(text)]
+        spans += [(s["start"], s["end"], "term") for s in (found if found is not None else ())]
+        done, pieces = 0, []
+        for a, b, k in sorted(spans):
+            if a >= done:
+                pieces += [text[done:a], f"[{k}]"]
+            done = max(done, b)
+        return "".join([*pieces, text[done:]]) if spans else text
+
     def replace(parts: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for texts, terms in parts:
-            out = []
-            for text, found in zip(texts, terms):
-                spans = [(a, b, KINDS[k]) for a, b, k in personal_data(text)]
-                spans += [(s["start"], s["end"], "term") for s in (found if found is not None else ())]
-                done, pieces = 0, []
-                for a, b, k in sorted(spans):
-                    if a >= done:
-                        pieces += [text[done:a], f"[{k}]"]
-                    done = max(done, b)
-                out.append("".join([*pieces, text[done:]]) if spans else text)
-            yield pd.Series(out, dtype=object)
-
-    places = revealing_terms(docs, disclosure, chance).groupBy("doc_id").agg(
-        F.collect_set(F.struct("start", "end")).alias("terms"))
+            for at in range(0, len(texts), SLICE_ROWS):
+                rows = slice(at, at + SLICE_ROWS)
+                yield pd.Series(list(map(clean, texts.iloc[rows], terms.iloc[rows])), dtype=object)
+
+    # Few texts hold such terms.  Their places are stored first: Spark then knows how short the list is, and
+    # sends it to the texts instead of shuffling the texts.
+    places = saved(revealing_terms(docs, disclosure, chance).groupBy("doc_id").agg(
+        F.collect_set(F.struct("start", "end")).alias("terms")), "places")
     text = F.pandas_udf(replace, "string")(F.col("doc.text").cast("string"), F.col("found.terms")).alias("text")
     return docs.alias("doc").join(places.alias("found"), F.col("doc.doc_id") == F.col("found.doc_id"), "left") \
         .select(*(text if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns))

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.shared import saved
+from quarry.llm.shared import saved, sliced
 from quarry.sources.tables import read_table
 
 #: About this many texts at most train the scorer.
@@ -156,7 +156,7 @@ def fit(docs: DataFrame, fit_documents: int = FIT_DOCUMENTS) -> QualityModel:
     """
     def vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shapes = _Shapes()
-        for batch in batches:
+        for batch in sliced(batches):
             rows = [(_votes(m[0]), xxhash.xxh64_intdigest(t) >> 2, *_features(m)) for t in batch.column(0).to_pylist()
                     if (m := _measure(t, shapes))]
             votes, draws, index, values = zip(*rows) if rows else ((), (), (), ())

@@ -14,6 +14,8 @@ from quarry.session import fresh_dir
 
 #: Rows of a group that one task compares at once; larger groups are cut into blocks.
 BLOCK_ROWS = 2048
+#: Rows whose texts a task holds as Python objects at once.
+SLICE_ROWS = 500
 
 
 def saved(df: DataFrame, name: str) -> DataFrame:
@@ -26,6 +28,15 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches``, at most :data:`SLICE_ROWS` at once, so that long texts take little memory."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, SLICE_ROWS):
+            yield batch.slice(at, SLICE_ROWS)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.Table]:
     """Regroup sorted batches so that no group of equal ``keys`` spans two tables.
 

@@ -16,8 +16,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: Words a worker remembers; the memo starts afresh beyond that.
-MEMO_WORDS = 600_000
+#: Words a worker remembers; the memo starts afresh beyond that.  A worker keeps them after its task.
+MEMO_WORDS = 200_000
 
 #: Visible ASCII and precomposed Latin-1 letters, which normalization only turns to lower case.
 _PLAIN = "!-~À-ÖØ-öø-ÿ"
@@ -73,7 +73,10 @@ class WordTokens:
             self.pieces = {"\n": b""}
         texts = texts if isinstance(texts, pa.Array) else pa.array(texts, pa.string())
         split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
-        return _joined(split.values, split.offsets.to_numpy(), self.words, self._learn_words)
+        ids = _joined(split.values, split.offsets.to_numpy(), self.words, self._learn_words)
+        del split
+        pa.default_memory_pool().release_unused()  # else the worker keeps it through all its later tasks
+        return ids
 
     def _learn_words(self, words: list[str]) -> None:
         plain = list(filter(self.plain.fullmatch, words))

@@ -221,3 +221,21 @@ def test_near_copies_are_left_out_without_shuffling_texts(spark, capsys):
         assert kept.count() == 19_997 and kept.where("doc_id in (1, 2, 3)").isEmpty()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_personal_data_is_removed_without_shuffling_texts(spark, capsys):
+    # names and addresses made up for this test
+    texts = [f"Quibble{' people write about gardens' * 20} ed@far.example.com"]
+    texts += [f"people write about gardens by number {'abcdefghij'[i % 10] * (i // 10 + 1)}" for i in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "5000")  # less than the texts take
+    try:
+        clean = privacy.redacted(docs)
+        capsys.readouterr()
+        clean.explain()
+        assert "SortMergeJoin" not in capsys.readouterr().out
+        assert clean.where("doc_id = 0").first().text.startswith("[term] people")
+        assert clean.count() == len(texts)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
