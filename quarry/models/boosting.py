@@ -4,12 +4,17 @@ Boosting is sequential: every level of every tree needs sums over all rows.  So
 compares grow side by side, and one pass over the rows serves the next level of each of them.  The rows
 stay in their partitions as arrays of bin numbers, with each fit's predictions so far; only the sums per
 bin reach the driver, and their size does not depend on the number of rows.
+
+On partitions of few rows a pass costs more than its sums.  There the pass for a tree's root also brings sums
+per pair of bins, which foretell the splits of the second level.  The next pass then serves two levels.  The
+splits still come from each level's own sums; where they differ from the foretold ones, a further pass follows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Collection, Iterator
+from collections.abc import Callable, Collection, Iterator
 from functools import reduce
+from itertools import combinations
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +32,12 @@ from quarry.models import trees as tr
 BINS = 32
 #: Trees after which the predictions so far are saved, so that a lost executor costs few trees.
 SAVE_EVERY = 50
+#: Storing new predictions costs small partitions more time than adding the latest trees again in each pass.
+#: So up to PENDING trees wait, fewer if that makes a pass add trees to over PENDING_ROWS rows of a partition.
+PENDING = 8
+PENDING_ROWS = 40_000
+#: Rows of the largest partition up to which splits are foretold.
+FORETELL_ROWS = 100_000
 
 
 class Fit(NamedTuple):
@@ -86,6 +97,14 @@ def _reached(bins: np.ndarray, tree: tr.Tree, steps: int) -> np.ndarray:
     return node
 
 
+def _add(block: Block, grown: list[tuple[list[tr.Tree], list[float]]], depth: int) -> Block:
+    """The block with more trees in its predictions: for each step of the boosting, a tree and a weight per fit."""
+    for trees, weights in grown:
+        more = [w * t.value[_reached(block.bins, t, depth)] for t, w in zip(trees, weights)]
+        block = block._replace(predicted=block.predicted + np.stack(more))
+    return block
+
+
 def _sums(block: Block, fits: list[Fit], trees: list[tr.Tree] | None, level: int) -> np.ndarray:
     """Rows and residuals per fit, node of the level, feature and bin."""
     nodes, features = 1 << level, len(block.bins)
@@ -104,6 +123,43 @@ def _sums(block: Block, fits: list[Fit], trees: list[tr.Tree] | None, level: int
     return out
 
 
+def _pair_sums(block: Block, fits: list[Fit], widths: list[int], count: bool = False) -> np.ndarray:
+    """Residuals, or rows, per fit and pair of bins of two features; one pair of features after the other."""
+    of = [(block.fold != f.left_out) * (1.0 if count else block.y - p) for f, p in zip(fits, block.predicted)]
+    out = []
+    for i, j in combinations(range(len(widths)), 2):
+        at = block.bins[i].astype(np.int64) * widths[j] + block.bins[j]
+        out.append([np.bincount(at, x, minlength=widths[i] * widths[j]) for x in of])
+    return np.concatenate(out, axis=1)
+
+
+def _foretold(tree: tr.Tree, root: np.ndarray, rows: np.ndarray, rests: np.ndarray, widths: list[int]) -> tr.Tree:
+    """The tree with its second level split by pair sums, which can differ from the level's own sums by rounding."""
+    tree = tr.Tree(*(part.copy() for part in vars(tree).values()))
+    split, bound = tree.feature[0], int(tree.threshold[0]) + 1
+    if split < 0:
+        return tree
+    sums = np.zeros((2, *root.shape))
+    sums[0, split, :bound], sums[1, split, bound:] = root[split, :bound], root[split, bound:]
+    start = 0
+    for i, j in combinations(range(len(widths)), 2):
+        end = start + widths[i] * widths[j]
+        if split in (i, j):
+            other = i + j - split
+            for k, cells in enumerate((rows, rests)):
+                table = cells[start:end].reshape(widths[i], widths[j])
+                table = table if split == i else table.T
+                sums[0, other, :widths[other], k] = table[:bound].sum(axis=0)
+                sums[1, other, :widths[other], k] = table[bound:].sum(axis=0)
+        start = end
+    _split(tree, sums, 1)
+    return tree
+
+
+def _same_splits(a: tr.Tree, b: tr.Tree) -> bool:
+    return np.array_equal(a.feature, b.feature) and np.array_equal(a.threshold, b.threshold)
+
+
 def _split(tree: tr.Tree, sums: np.ndarray, level: int) -> None:
     """Split each node of the level where that lowers the squared error most."""
     for i, cells in enumerate(sums, (1 << level) - 1):
@@ -142,43 +198,62 @@ def fit_side_by_side(data: DataFrame, fits: list[Fit], n_trees: int, depth: int,
             yield Block(bins, np.array([r["y"] for r in rows]), np.array([r["fold"] for r in rows]),
                         np.zeros((len(fits), len(rows))))
 
-    def add(last: list[tr.Tree], weights: list[float]):
-        def run(b: Block) -> Block:
-            more = [w * t.value[_reached(b.bins, t, depth)] for t, w in zip(last, weights)]
-            return b._replace(predicted=b.predicted + np.stack(more))
-        return run
-
     def errors(b: Block) -> np.ndarray:
         off = np.abs(b.y - b.predicted) / np.maximum(np.abs(b.y), 1e-9)
         out = [b.fold == f.left_out for f in fits]
         return np.array([[o[rows].sum(), rows.sum()] for o, rows in zip(off, out)])
 
     state = data.select("x", "y", "fold").rdd.mapPartitions(block).persist(StorageLevel.MEMORY_AND_DISK)
+    most = state.map(lambda b: len(b.y)).max()
+    wait = min(PENDING, max(1, PENDING_ROWS // most))
+    widths = [len(e) + 1 for e in edges]
+    foretell = depth > 2 and size > 1 and most <= FORETELL_ROWS
+    if foretell:
+        pair_rows = state.map(lambda b: _pair_sums(b, fits, widths, count=True)).reduce(np.add)
     grown: list[list[tr.Tree]] = [[] for _ in fits]
     found = {}
+    older, pending = None, []
     for t in range(1, n_trees + 1):
         nodes = (2 << depth) - 1
         trees = [tr.Tree(*(np.full(nodes, -1) for _ in range(3)), *(np.zeros(nodes) for _ in range(3))) for _ in fits]
         scale = 1.0 if t == 1 else 2.0
+
+        def totals(make: Callable[[Block], tuple[np.ndarray, ...]], pending: list = pending) -> list[np.ndarray]:
+            return [reduce(np.add, parts) for parts in zip(*state.map(lambda b: make(_add(b, pending, depth))).collect())]
+
+        ready: dict[int, np.ndarray] = {}
         for level in range(depth):
-            parts = state.map(lambda b, level=level, trees=trees: _sums(b, fits, trees, level)).collect()
-            total = reduce(np.add, parts)
-            total[..., 1] *= scale
-            for tree, sums in zip(trees, total):
-                _split(tree, sums, level)
-        before, state = state, state.map(add(trees, [1.0 if t == 1 else f.rate for f in fits])).persist(
-            StorageLevel.MEMORY_AND_DISK)
+            if level in ready:
+                sums = ready[level]
+            elif foretell and level == 0:
+                sums, pair_rests = totals(lambda b, trees=trees: (_sums(b, fits, trees, 0), _pair_sums(b, fits, widths)))
+            elif foretell and level == 1:
+                sums, ready[2] = totals(lambda b, guess=guess: (_sums(b, fits, guess, 1), _sums(b, fits, guess, 2)))
+            else:
+                sums, = totals(lambda b, level=level, trees=trees: (_sums(b, fits, trees, level),))
+            sums[..., 1] *= scale
+            for tree, cells in zip(trees, sums):
+                _split(tree, cells, level)
+            if foretell and level == 0:  # boosting's factor 2 holds for these residuals too
+                guess = [_foretold(*x, widths) for x in zip(trees, sums[:, 0], pair_rows, pair_rests * scale)]
+            if level == 1 and ready and not all(map(_same_splits, trees, guess)):
+                ready = {}
+        pending = [*pending, (trees, [1.0 if t == 1 else f.rate for f in fits])]
+        if len(pending) >= wait or t % SAVE_EVERY == 0:
+            if older:
+                older.unpersist()
+            older, state = state, state.map(lambda b, pending=pending: _add(b, pending, depth)).persist(
+                StorageLevel.MEMORY_AND_DISK)
+            pending = []
         if t % SAVE_EVERY == 0:
             state.checkpoint()
         if t in prefixes or t % SAVE_EVERY == 0:
-            wrong, rows = reduce(np.add, state.map(errors).collect()).T
+            wrong, rows = reduce(np.add, state.map(lambda b, pending=pending: errors(_add(b, pending, depth))).collect()).T
             found[t] = np.divide(wrong, rows, out=np.full(len(fits), np.nan), where=rows > 0)
-        if t > 1:
-            older.unpersist()
-        older = before
         for fit_trees, tree in zip(grown, trees):
             cut = [edges[f][int(b)] if f >= 0 else 0.0 for f, b in zip(tree.feature, tree.threshold)]
             fit_trees.append(tr.Tree(tree.left, tree.right, tree.feature, np.array(cut), tree.value, tree.cover))
-    older.unpersist()
+    if older:
+        older.unpersist()
     state.unpersist()
     return grown, [np.array([1.0] + [f.rate] * (n_trees - 1)) for f in fits], found

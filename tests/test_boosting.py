@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import GBTRegressor
 
+from quarry.models import boosting
 from quarry.models.boosting import BoostedTreesModel, Fit, fit_side_by_side
 from quarry.models.trees import Tree, dumps
 from quarry.plans.ltv import _save_trees
@@ -41,6 +42,37 @@ def test_fits_equal_single_fits_in_shared_passes(spark, tmp_path):
                 assert np.isclose(errors[m][k], np.mean(off))
 
 
+def test_small_partitions_take_two_passes_a_tree_with_the_same_trees(spark, monkeypatch):
+    draw, rows = random.Random(8), []
+    for i in range(900):
+        x = [draw.random(), draw.random(), float(draw.randrange(6)), draw.choice([0.0, 1.0])]
+        rows.append((x, 20 + 9 * x[0] * x[1] + x[2] + 2 * x[3] * x[0] + draw.random(), i % 3))
+    data = spark.createDataFrame(rows, "x array<double>, y double, fold int").repartition(3).localCheckpoint()
+    fits = [Fit(0.1, 0), Fit(0.3, 2), Fit(0.2)]
+
+    def fitted(n_trees):
+        group = f"boosting {draw.random()}"
+        spark.sparkContext.setJobGroup(group, "passes")
+        try:
+            trees, weights, errors = fit_side_by_side(data, fits, n_trees, 3, [n_trees])
+        finally:
+            spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs = len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+        return jobs, [dumps(*x) for x in zip(trees, weights)], errors[n_trees].tolist()[:2]
+
+    few, many = fitted(4), fitted(16)
+    assert many[0] - few[0] < 30
+    monkeypatch.setattr(boosting, "_foretold", lambda tree, *_: tree_of_one_split(tree))
+    assert fitted(16)[1:] == many[1:]
+    monkeypatch.setattr(boosting, "FORETELL_ROWS", 0)
+    monkeypatch.setattr(boosting, "PENDING", 1)
+    assert fitted(16)[1:] == many[1:]
+
+
+def tree_of_one_split(tree):
+    return Tree(*(part.copy() for part in vars(tree).values()))
+
+
 def test_explanations_take_the_trees_from_the_model_itself(spark):
     tree = Tree(np.array([1, -1, -1]), np.array([2, -1, -1]), np.array([0, -1, -1]), np.array([0.5, 0.0, 0.0]),
                 np.array([3.0, 2.0, 4.0]), np.array([10.0, 5.0, 5.0]))
